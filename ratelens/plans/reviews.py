@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.operators import audit, clean, logit, rates, significance, subsets
+from ratelens.session import work_folder
+from ratelens.sources import ratetext
 from ratelens.sources.tables import read_table
 
 
@@ -227,3 +229,31 @@ def chi_square_p_value(spark: SparkSession, folder: str) -> DataFrame:
 def significance_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """All statistics of every count table in report formats."""
     return significance.significance_report(_counts(spark, folder))
+
+
+# ---- the rate table as text ---------------------------------------------------------
+
+def rate_table_sink(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Writes the rate table as tab-separated text and returns the lines read back.
+
+    ``out_folder`` defaults to a fresh folder under the session's checkpoint folder.
+    """
+    out = out_folder or work_folder(spark, "rate_table")
+    ratetext.rate_table_sink(rates.rate_table(_clean(spark, folder)), out)
+    return ratetext.read_rate_table_text(spark, out)
+
+
+def tests_from_rate_table(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """The overall and per-band tests computed from the written rate-table text only."""
+    out = out_folder or work_folder(spark, "rate_table")
+    ratetext.rate_table_sink(rates.rate_table(_clean(spark, folder)), out)
+    parsed = ratetext.parse_rate_lines(ratetext.read_rate_table_text(spark, out))
+    exposed = F.col("received_for_free") == "True"
+    cells = parsed.groupBy("band").agg(
+        F.sum(F.when(exposed, F.col("pos")).otherwise(0)).alias("a"),
+        F.sum(F.when(exposed, F.col("n") - F.col("pos")).otherwise(0)).alias("b"),
+        F.sum(F.when(~exposed, F.col("pos")).otherwise(0)).alias("c"),
+        F.sum(F.when(~exposed, F.col("n") - F.col("pos")).otherwise(0)).alias("d"),
+    ).withColumn("n", F.col("a") + F.col("b") + F.col("c") + F.col("d"))
+    tests = significance.with_test_columns(significance.with_overall(cells, "band"))
+    return tests.select("stratum", "a", "b", "c", "d", "n", "diff_pp", "chi2", "p", "phi")
