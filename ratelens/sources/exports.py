@@ -53,12 +53,13 @@ def write_export_files(lines: DataFrame, folder: str, file_col: str = "file_name
     )
 
 
-def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Physical lines with their file, split and a row id increasing within each split."""
-    df = spark.read.text(folder)
+def raw_lines_of(text: DataFrame) -> DataFrame:
+    """Physical lines of a text read (``value`` and ``_metadata``; ``file_name`` if the
+    folder is partitioned by it) with their file, split and a row id increasing within
+    each split. Works on a batch read and on a streaming micro-batch alike."""
     path = F.col("_metadata.file_path")
-    name = F.col("file_name") if "file_name" in df.columns else F.regexp_extract(path, r"([^/]+)$", 1)
-    return df.select(
+    name = F.col("file_name") if "file_name" in text.columns else F.regexp_extract(path, r"([^/]+)$", 1)
+    return text.select(
         path.alias("path"),
         name.cast("string").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -67,6 +68,11 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Physical lines of the exports under ``folder``; see ``raw_lines_of``."""
+    return raw_lines_of(spark.read.text(folder))
+
+
 def split_table(raw: DataFrame) -> DataFrame:
     """One row per input split: first line number, entry quote parity and first row id."""
     per_split = raw.groupBy("path", "block").agg(
@@ -97,7 +103,11 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     Columns: path, file_name, block, line_no, entry_parity, line. Line numbers come
     from the split table, so no line moves between tasks.
     """
-    raw = raw_lines(spark, folder)
+    return numbered_lines_of(raw_lines(spark, folder))
+
+
+def numbered_lines_of(raw: DataFrame) -> DataFrame:
+    """``numbered_lines`` for lines from ``raw_lines_of``."""
     joined = _join_splits(raw, split_table(raw))
     return joined.select(
         "path", "file_name", "block",
@@ -207,14 +217,19 @@ def _stitch(pieces: DataFrame) -> DataFrame:
 
 
 def export_records(spark: SparkSession, folder: str, keep_header: bool = False) -> DataFrame:
-    """Whole CSV records of the exports, read in parallel.
+    """Whole CSV records of the exports under ``folder``; see ``export_records_of``."""
+    return export_records_of(raw_lines(spark, folder), keep_header)
+
+
+def export_records_of(raw: DataFrame, keep_header: bool = False) -> DataFrame:
+    """Whole CSV records of the lines from ``raw_lines_of``, cut in parallel.
 
     Columns: path, file_name, line_no (first line), n_lines, record (exact text without
     the final newline), complete (false for a record still inside quotes at end of
     file), n_fields (null when not complete) and fields (unquoted values). Blank records
     are left out, and so is each file's header unless ``keep_header``.
     """
-    lines = numbered_lines(spark, folder).withColumn("quotes", quote_count("line"))
+    lines = numbered_lines_of(raw).withColumn("quotes", quote_count("line"))
     ordered = lines.sortWithinPartitions("path", "block", "line_no")
     pieces = ordered.mapInPandas(_cut_records, PIECE_SCHEMA)
     whole = pieces.filter(F.col("kind") == "whole").select(
