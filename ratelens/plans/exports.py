@@ -290,7 +290,7 @@ def _long_form(clean: DataFrame) -> DataFrame:
     spark = clean.sparkSession
     cells = clean.groupBy("received_for_free", "band", "steam_purchase").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("rec").cast("long")).alias("pos")
-    ).cache()
+    ).checkpoint(eager=True)
 
     def result(name, keys, frame=None):
         src = cells if frame is None else frame

@@ -91,7 +91,9 @@ def split_table(raw: DataFrame) -> DataFrame:
 
 
 def _join_splits(raw: DataFrame, splits: DataFrame) -> DataFrame:
-    splits = splits.cache()
+    # An eager checkpoint in the shared checkpoint folder, not a cache: a cached plan
+    # would be reused by a later read of the same folder under other split settings.
+    splits = splits.checkpoint(eager=True)
     if splits.count() <= SPLIT_TABLE_BROADCAST_ROWS:
         splits = F.broadcast(splits)
     return raw.join(splits, ["path", "block"])
@@ -251,10 +253,17 @@ def parallel_multiline_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def header_names(spark: SparkSession, folder: str) -> list[str]:
-    """Column names from the first line of the exports; an empty name becomes ``_c<i>``."""
-    first = numbered_lines(spark, folder).filter(F.col("line_no") == 1).select(csv_fields("line").alias("f")).first()
-    if first is None:
+    """Column names from the first line of the first export file; an empty name
+    becomes ``_c<i>``. Reads only the first split of that one file."""
+    files = sorted(spark.read.text(folder).inputFiles())
+    if not files:
         raise ValueError(f"no export files under {folder}")
+    first = (
+        spark.read.text(files[0])
+        .filter(F.col("_metadata.file_block_start") == 0)
+        .select(csv_fields("value").alias("f"))
+        .first()
+    )
     return [name if name else f"_c{i}" for i, name in enumerate(first["f"])]
 
 
