@@ -182,29 +182,28 @@ def clean_review_table_build(spark: SparkSession, folder: str, table_folder: str
 # ---- per-file inspection ------------------------------------------------------------
 
 def export_file_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: lines, records, repeated headers, wrong widths, cut-off tail, maxima."""
-    lines = X.numbered_lines(spark, folder)
-    per_file_lines = lines.groupBy("path").agg(
-        F.count(F.lit(1)).alias("physical_lines"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header"),
-    )
-    records = X.export_records(spark, folder)
-    lengths = F.transform("fields", lambda v: F.length(v))
-    per_file = records.select(
-        "path", "file_name", "record", "complete", "n_fields", "n_lines",
-        F.array_max(lengths).alias("_longest"),
-    )
-    joined = per_file.join(per_file_lines, "path", "right")
-    return joined.groupBy("path").agg(
-        F.first("file_name", ignorenulls=True).alias("file_name"),
-        F.first("physical_lines").alias("physical_lines"),
-        F.count("record").alias("records"),
-        F.count_if(F.col("record") == F.col("_header")).alias("header_repeats"),
-        F.count_if(F.col("complete") & (F.col("n_fields") < X.RECORD_WIDTH)).alias("short_records"),
-        F.count_if(F.col("complete") & (F.col("n_fields") > X.RECORD_WIDTH)).alias("wide_records"),
-        F.coalesce(F.max(~F.col("complete")), F.lit(False)).alias("cut_off"),
-        F.max("n_lines").alias("max_record_lines"),
-        F.max(F.when(F.col("complete"), F.col("_longest"))).cast("long").alias("max_field_chars"),
+    """Per file: lines, records, repeated headers, wrong widths, cut-off tail, maxima.
+
+    One pass over the cut records: every physical line belongs to exactly one record
+    (header and blank lines included), so a file's line count is where its last record
+    ends, and its header is its record at line 1.
+    """
+    cut = X.cut_records(X.raw_lines(spark, folder))
+    header = F.max(F.when(F.col("line_no") == 1, F.col("record"))).over(Window.partitionBy("path"))
+    rows = X.with_fields(cut.withColumn("_header", header).withColumn(
+        "_end", F.col("line_no") + F.col("n_lines") - 1), keep_header=True)
+    counted = (F.col("line_no") > 1)
+    longest = F.array_max(F.transform("fields", lambda v: F.length(v)))
+    return rows.groupBy("path").agg(
+        F.first("file_name").alias("file_name"),
+        F.max("_end").alias("physical_lines"),
+        F.count_if(counted).alias("records"),
+        F.count_if(counted & (F.col("record") == F.col("_header"))).alias("header_repeats"),
+        F.count_if(counted & F.col("complete") & (F.col("n_fields") < X.RECORD_WIDTH)).alias("short_records"),
+        F.count_if(counted & F.col("complete") & (F.col("n_fields") > X.RECORD_WIDTH)).alias("wide_records"),
+        F.coalesce(F.max(counted & ~F.col("complete")), F.lit(False)).alias("cut_off"),
+        F.max(F.when(counted, F.col("n_lines"))).alias("max_record_lines"),
+        F.max(F.when(counted & F.col("complete"), longest)).cast("long").alias("max_field_chars"),
     ).drop("path")
 
 
@@ -236,9 +235,13 @@ def scan_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(name).alias("mode"), "records"
         )
 
-    complete = X.multiline_scan(spark, folder)
-    physical = X.numbered_lines(spark, folder).agg(
-        (F.count(F.lit(1)) - F.count_distinct("path")).alias("records")
+    cut = X.cut_records(X.raw_lines(spark, folder))
+    records = X.with_fields(cut)
+    complete = records.filter(F.col("complete") & (F.col("n_fields") == X.RECORD_WIDTH)).select(
+        X.empty_as_null(F.col("fields")).alias("fields")
+    )
+    physical = cut.groupBy("path").agg(F.max(F.col("line_no") + F.col("n_lines") - 2).alias("lines")).agg(
+        F.sum("lines").alias("records")
     ).select(F.lit("physical").alias("mode"), "records")
     rows = (
         mode_count("multiline", complete)
@@ -382,7 +385,7 @@ def subset_conclusion_job(
     Every subset is written as files with their header under ``work_folder/<n>``, then
     read back and run through the same read, clean and test as the full exports.
     """
-    lines = X.export_lines(spark, folder)
+    lines = _materialise(X.export_lines(spark, folder), f"{work_folder}/lines")
     names = X.header_names(spark, folder)
     frames = []
     for n in sizes:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.csvtext import csv_fields, empty_as_null, quote_count
+from ratelens.session import work_folder
 
 # Split tables up to this many rows are broadcast to the line scan; beyond it the join
 # shuffles. One row is a few dozen bytes, so this caps the broadcast near 100 MB.
@@ -136,9 +137,8 @@ class _SplitCutter:
 
     def _emit(self, kind, line_no, lines, closed):
         if kind == "head" and closed:
-            if len(lines) == 1 and lines[0] == "":
-                return  # a blank line between records
-            kind = "whole"
+            # A record cut inside its own split; an empty one is a blank line.
+            kind = "blank" if len(lines) == 1 and lines[0] == "" else "whole"
         self.out.append((kind, self.path, self.file_name, line_no, len(lines), "\n".join(lines), closed))
 
     def feed(self, lines, quotes, line_nos):
@@ -223,6 +223,34 @@ def export_records(spark: SparkSession, folder: str, keep_header: bool = False)
     return export_records_of(raw_lines(spark, folder), keep_header)
 
 
+def cut_records(raw: DataFrame, out_folder: str | None = None) -> DataFrame:
+    """Every record of the lines from ``raw_lines_of``, header and blank lines included.
+
+    The split pass runs once: its output is written to ``out_folder`` (by default a
+    fresh folder under the checkpoint folder), records cut inside their split under
+    ``part=whole`` and the pieces that cross splits under ``part=boundary``. Only the
+    boundary part, a few rows per split, is shuffled to stitch records together, and
+    the written table spares later steps from rerunning the scan after a lost executor.
+    Columns: path, file_name, line_no, n_lines, record, complete, blank.
+    """
+    spark = raw.sparkSession
+    out = out_folder or work_folder(spark, "records")
+    lines = numbered_lines_of(raw).withColumn("quotes", quote_count("line"))
+    ordered = lines.sortWithinPartitions("path", "block", "line_no")
+    pieces = ordered.mapInPandas(_cut_records, PIECE_SCHEMA)
+    whole = F.col("kind").isin("whole", "blank")
+    pieces.withColumn("part", F.when(whole, "whole").otherwise("boundary")).write.mode("overwrite").partitionBy(
+        "part"
+    ).parquet(out)
+    stored = spark.read.schema(PIECE_SCHEMA + ", part string").parquet(out)
+    cut_inside = stored.filter(F.col("part") == "whole").select(
+        "path", "file_name", "line_no", "n_lines", F.col("text").alias("record"),
+        F.col("closed").alias("complete"), (F.col("kind") == "blank").alias("blank"),
+    )
+    crossing = _stitch(stored.filter(F.col("part") == "boundary")).withColumn("blank", F.lit(False))
+    return cut_inside.unionByName(crossing)
+
+
 def export_records_of(raw: DataFrame, keep_header: bool = False) -> DataFrame:
     """Whole CSV records of the lines from ``raw_lines_of``, cut in parallel.
 
@@ -231,19 +259,17 @@ def export_records_of(raw: DataFrame, keep_header: bool = False) -> DataFrame:
     file), n_fields (null when not complete) and fields (unquoted values). Blank records
     are left out, and so is each file's header unless ``keep_header``.
     """
-    lines = numbered_lines_of(raw).withColumn("quotes", quote_count("line"))
-    ordered = lines.sortWithinPartitions("path", "block", "line_no")
-    pieces = ordered.mapInPandas(_cut_records, PIECE_SCHEMA)
-    whole = pieces.filter(F.col("kind") == "whole").select(
-        "path", "file_name", "line_no", "n_lines", F.col("text").alias("record"), F.col("closed").alias("complete")
-    )
-    crossing = _stitch(pieces.filter(F.col("kind") != "whole"))
-    records = whole.unionByName(crossing)
+    return with_fields(cut_records(raw), keep_header)
+
+
+def with_fields(records: DataFrame, keep_header: bool = False) -> DataFrame:
+    """Drops blank records (and headers unless ``keep_header``) and adds the fields."""
+    records = records.filter(~F.col("blank")).drop("blank")
     if not keep_header:
         records = records.filter(F.col("line_no") > 1)
     fields = F.when(F.col("complete"), csv_fields("record"))
-    return records.withColumn("fields", fields).withColumn("n_fields", F.size("fields").cast("int")).withColumn(
-        "n_fields", F.when(F.col("complete"), F.col("n_fields"))
+    return records.withColumn("fields", fields).withColumn(
+        "n_fields", F.when(F.col("complete"), F.size("fields")).cast("int")
     )
 
 
