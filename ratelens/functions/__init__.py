@@ -7,7 +7,7 @@ from ratelens.functions.bands import (
     band_left,
     band_right,
 )
-from ratelens.functions.flags import FLAG_VALUES, flag_indicator_expr, is_flag
+from ratelens.functions.flags import FLAG_VALUES, flag_filter, flag_indicator_expr, is_flag
 from ratelens.functions.playtime import minutes_expr
 from ratelens.functions.stats import (
     chi_square_expr,
@@ -31,6 +31,7 @@ __all__ = [
     "chi_square_expr",
     "erfc_expr",
     "fixed_text",
+    "flag_filter",
     "flag_indicator_expr",
     "is_flag",
     "minutes_expr",

@@ -20,6 +20,12 @@ def is_flag(c) -> Column:
     return F.coalesce(_col(c).isin(*FLAG_VALUES), F.lit(False))
 
 
+def flag_filter(c) -> Column:
+    """Filter condition for a valid flag. A null flag gives null, which a filter drops,
+    and the plain ``IN`` reaches the Parquet scan as a pushed-down filter."""
+    return _col(c).isin(*FLAG_VALUES)
+
+
 def flag_indicator_expr(c) -> Column:
     """1 for ``True``, 0 for ``False``, null for anything else."""
     col = _col(c)

@@ -8,7 +8,7 @@ down to the scan.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions import band_left, band_right, flag_indicator_expr, is_flag, minutes_expr
+from ratelens.functions import band_left, band_right, flag_filter, flag_indicator_expr, is_flag, minutes_expr
 
 OUTCOME = "recommended"
 EXPOSURE = "received_for_free"
@@ -22,15 +22,15 @@ REJECT_REASONS = ("bad_outcome", "bad_exposure", "bad_number", "negative")
 def flag_domain_filter(df: DataFrame, *cols: str) -> DataFrame:
     """Rows whose flags in ``cols`` are all exactly ``True`` or ``False``."""
     cols = cols or (OUTCOME, EXPOSURE)
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & is_flag(c)
+    cond = flag_filter(cols[0])
+    for c in cols[1:]:
+        cond = cond & flag_filter(c)
     return df.filter(cond)
 
 
 def flag_indicator(df: DataFrame, col: str = OUTCOME, out: str = "rec") -> DataFrame:
     """Rows with a valid ``col`` flag, plus ``out`` = 1 for True and 0 for False."""
-    return df.filter(is_flag(col)).withColumn(out, flag_indicator_expr(col))
+    return df.filter(flag_filter(col)).withColumn(out, flag_indicator_expr(col))
 
 
 def measure_parse_filter(df: DataFrame, col: str = MEASURE, out: str = "mins") -> DataFrame:
@@ -69,7 +69,7 @@ def clean_reviews(
     """
     return (
         df.withColumn("mins", minutes_expr(measure))
-        .filter(is_flag(outcome) & is_flag(exposure) & F.col("mins").isNotNull())
+        .filter(flag_filter(outcome) & flag_filter(exposure) & F.col("mins").isNotNull())
         .withColumn("rec", flag_indicator_expr(outcome))
         .withColumn("band", band_left(F.col("mins")))
     )

@@ -8,7 +8,7 @@ result rows are re-aggregated or windowed only after that.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelens.functions import band_right, is_flag, minutes_expr, rate_half_up
+from ratelens.functions import band_right, flag_filter, minutes_expr, rate_half_up
 from ratelens.operators.clean import EXPOSURE, OUTCOME, PURCHASE, clean_reviews
 
 # SQL text of the free-against-bought rate over the clean rows registered as `reviews`.
@@ -54,7 +54,7 @@ def rate_by_band(clean: DataFrame) -> DataFrame:
 
 def rate_by_purchase(clean: DataFrame, purchase: str = PURCHASE) -> DataFrame:
     """Rate by purchase channel over clean rows whose purchase flag is also valid."""
-    return rate_by(clean.filter(is_flag(purchase)), [purchase]).select(purchase, "n", "rate")
+    return rate_by(clean.filter(flag_filter(purchase)), [purchase]).select(purchase, "n", "rate")
 
 
 def rate_by_exposure_sql(clean: DataFrame, view: str = "reviews") -> DataFrame:
@@ -110,7 +110,7 @@ def exposure_band_mix(clean: DataFrame, exposure: str = EXPOSURE) -> DataFrame:
 
 def exposure_purchase_overlap(clean: DataFrame, exposure: str = EXPOSURE, purchase: str = PURCHASE) -> DataFrame:
     """Free copies against purchase channel: n, pos, rate and share within each exposure."""
-    cells = rate_by(clean.filter(is_flag(purchase)), [exposure, purchase])
+    cells = rate_by(clean.filter(flag_filter(purchase)), [exposure, purchase])
     total = F.sum("n").over(Window.partitionBy(exposure))
     return cells.select(
         exposure, purchase, "n", "pos", "rate", (F.col("n") / total).alias("share_of_exposure")
@@ -132,7 +132,7 @@ def rate_table_right_closed(
 ) -> DataFrame:
     """Rate table under the hour-based right-closed bands, valid flags required."""
     mins = minutes_expr(measure, allow_negative=True)
-    rows = df.filter(is_flag(outcome) & is_flag(exposure)).select(
+    rows = df.filter(flag_filter(outcome) & flag_filter(exposure)).select(
         exposure,
         band_right(mins / F.lit(60.0)).alias("band"),
         (F.col(outcome) == "True").cast("int").alias("rec"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratelens.functions import (
     chi_square_expr,
     fixed_text,
-    is_flag,
+    flag_filter,
     p_value_expr,
     p_value_text,
     phi_expr,
@@ -107,7 +107,7 @@ def stratified_test(
 
 def purchase_rows(clean: DataFrame, purchase: str = PURCHASE) -> DataFrame:
     """Clean rows whose purchase flag is also valid."""
-    return clean.filter(is_flag(purchase))
+    return clean.filter(flag_filter(purchase))
 
 
 def purchase_test(clean: DataFrame, purchase: str = PURCHASE) -> DataFrame:
