@@ -150,6 +150,17 @@ def stratified_test_by_app(clean: DataFrame, apps: DataFrame, exposure: str = EX
     return tests.select("app_id", "app_name", *CELLS, "n", "diff_pp", "chi2", "p", "phi")
 
 
+def stratified_test_by_language(clean: DataFrame, exposure: str = EXPOSURE, language: str = "language") -> DataFrame:
+    """The free-against-bought test within each review language.
+
+    Language groups differ both in how often they recommend and in how many free copies
+    they hold, so a pooled difference can hide or invert per-language effects. Cells
+    are aggregated per language in one pass; a null language is its own group.
+    """
+    cells = contingency_2x2(clean, exposure, "True", by=(language,))
+    return with_test_columns(cells).select(language, *CELLS, "n", "diff_pp", "chi2", "p", "phi")
+
+
 def rate_difference_by_year(clean: DataFrame, exposure: str = EXPOSURE, ts: str = "timestamp_created") -> DataFrame:
     """The free-against-bought test per calendar year of writing."""
     rows = clean.withColumn("year", F.year(ts).cast("int"))

@@ -257,6 +257,13 @@ RATE_DIFFERENCE_BY_YEAR_SQL = (
 )
 
 
+STRATIFIED_TEST_BY_LANGUAGE_SQL = (
+    "WITH " + _CLEAN + "," + _cells("TRUE", "received_for_free = 'True'", "language", "language")
+    + "," + _tests_from_cells("cells", "language")
+    + "\nSELECT language, a, b, c, d, n, diff_pp, chi2, p, phi FROM tests"
+)
+
+
 def _prefix_cells(by: str, by_alias: str) -> str:
     cut = " UNION ALL ".join(
         f"SELECT '{c}' AS sample, CAST({c} AS BIGINT) AS cutoff" for c in (1000000, 5000000, 10000000)
@@ -363,6 +370,7 @@ REFERENCE_SQL = {
     "test_report": TEST_REPORT_SQL,
     "stratified_test_by_app": STRATIFIED_TEST_BY_APP_SQL,
     "rate_difference_by_year": RATE_DIFFERENCE_BY_YEAR_SQL,
+    "stratified_test_by_language": STRATIFIED_TEST_BY_LANGUAGE_SQL,
     "prefix_sensitivity": PREFIX_SENSITIVITY_SQL,
     "prefix_stratified_sensitivity": PREFIX_STRATIFIED_SENSITIVITY_SQL,
     "rate_difference": RATE_DIFFERENCE_SQL,

@@ -170,6 +170,11 @@ def stratified_test_by_app(spark: SparkSession, folder: str) -> DataFrame:
     return significance.stratified_test_by_app(_clean(spark, folder), read_table(spark, folder, "apps"))
 
 
+def stratified_test_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Free-against-bought test within each review language."""
+    return significance.stratified_test_by_language(_clean(spark, folder))
+
+
 def rate_difference_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Free-against-bought test per year of writing."""
     return significance.rate_difference_by_year(_clean(spark, folder))
