@@ -1,13 +1,16 @@
 """Leading parts and random samples of the review file.
 
-The study's subsets are contiguous prefixes of the export, whose bias is itself the
-finding, so a position in file order is required. Positions are computed exactly and in
-parallel: rows are range-partitioned on the order column and sorted within partitions,
-each partition's row count gives its offset (one small row per partition), and a row's
-position is its partition offset plus its place inside the partition.
+The study's subsets are contiguous prefixes of the export, and the bias of prefixes is
+itself the finding, so samples follow file order exactly. A sample of the k first rows
+is "every row at or before the k-th in order", so only the order key of the k-th row is
+needed, not every row's rank. That key is found by histogram refinement: each round is
+one aggregation that counts the rows per bin of the current key range (at most
+``bins`` rows per cutoff come back), and the bin holding the k-th row becomes the next
+range. Once a bin holds few enough rows, those candidates are ranked exactly. No row
+moves between tasks or to the driver; the final cells are one more aggregation.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelens.operators.clean import EXPOSURE, clean_reviews
@@ -16,43 +19,86 @@ from ratelens.operators.significance import CELLS, cell_counts, with_test_column
 # Prefix sizes of the study, in rows: 1, 5 and 10 million.
 DEFAULT_CUTOFFS = (1_000_000, 5_000_000, 10_000_000)
 
+# Bins per cutoff and refinement round, and the most candidate rows ranked at the end.
+REFINE_BINS = 1024
+MAX_CANDIDATES = 50_000
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
+def kth_keys(df: DataFrame, key: str, tie: str, ks, bins: int = REFINE_BINS,
+             max_candidates: int = MAX_CANDIDATES) -> dict:
+    """For each 1-based k, the (key, tie) pair of the k-th row in (key, tie) order.
 
-def with_positions(df: DataFrame, order_cols, out: str = "position", num_partitions: int | None = None) -> DataFrame:
-    """Adds the exact 1-based rank of each row in ``order_cols`` order.
-
-    ``order_cols`` must order rows totally (no ties). One range shuffle; no row ever
-    passes through a single partition or the driver. The per-partition offsets table
-    has one row per partition, a number fixed by ``num_partitions``, so it is broadcast.
+    ``key`` and ``tie`` are integer columns and ``tie`` is unique, so the order is
+    total. A k beyond the row count maps to None, meaning "every row".
     """
-    order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    parts = num_partitions or _shuffle_partitions(df)
-    ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
-    pid = F.spark_partition_id()
-    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    ranged = ranged.withColumn("_pid", pid).withColumn("_local", local)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_rows").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    return (
-        ranged.join(F.broadcast(offsets), "_pid")
-        .withColumn(out, F.col("_offset") + F.col("_local") + 1)
-        .drop("_pid", "_local", "_offset")
-    )
+    slim = df.select(F.col(key).cast("long").alias("_k"), F.col(tie).cast("long").alias("_t"))
+    stats = slim.agg(F.count(F.lit(1)).alias("n"), F.min("_k").alias("lo"), F.max("_k").alias("hi")).first()
+    result = {k: None for k in ks}
+    pending = {k: (stats.lo, stats.hi, k) for k in set(ks) if k <= stats.n}
+    while pending:
+        specs = []
+        for k, (lo, hi, r) in sorted(pending.items()):
+            width = max(1, -(-(hi - lo + 1) // bins))
+            specs.append((k, lo, hi, r, width))
+        tagged = F.array(*[
+            F.when((F.col("_k") >= F.lit(lo)) & (F.col("_k") <= F.lit(hi)),
+                   F.struct(F.lit(k).alias("k"), _floor_div(F.col("_k") - F.lit(lo), width).alias("bin")))
+            for k, lo, hi, r, width in specs
+        ])
+        hist = (
+            slim.select(F.explode(tagged).alias("t")).filter(F.col("t").isNotNull())
+            .groupBy(F.col("t.k").alias("k"), F.col("t.bin").alias("bin")).count().collect()
+        )
+        by_k = {}
+        for row in hist:
+            by_k.setdefault(row.k, []).append((row.bin, row["count"]))
+        collect = {}
+        for k, lo, hi, r, width in specs:
+            seen = 0
+            for b, c in sorted(by_k.get(k, [])):
+                if seen + c >= r:
+                    new_lo, new_hi = lo + b * width, min(hi, lo + (b + 1) * width - 1)
+                    if c <= max_candidates:
+                        collect[k] = (new_lo, new_hi, r - seen)
+                        del pending[k]
+                    elif new_lo == new_hi:
+                        # One key value holds too many rows: rank them by the tie column.
+                        inner = kth_keys(slim.filter(F.col("_k") == new_lo), "_t", "_t", [r - seen], bins, max_candidates)
+                        result[k] = (new_lo, inner[r - seen][1])
+                        del pending[k]
+                    else:
+                        pending[k] = (new_lo, new_hi, r - seen)
+                    break
+                seen += c
+        if collect:
+            cond = None
+            for lo, hi, _ in collect.values():
+                c = (F.col("_k") >= F.lit(lo)) & (F.col("_k") <= F.lit(hi))
+                cond = c if cond is None else cond | c
+            rows = sorted((row._k, row._t) for row in slim.filter(cond).collect())
+            for k, (lo, hi, r) in collect.items():
+                inside = [x for x in rows if lo <= x[0] <= hi]
+                result[k] = inside[r - 1]
+    return result
+
+
+def _floor_div(value: Column, width: int) -> Column:
+    """Exact floor division of a non-negative long column by a positive constant.
+
+    ``value - pmod(value, width)`` is an exact multiple of ``width``, and the quotient is
+    at most ``bins``, so rounding the double quotient recovers it exactly.
+    """
+    multiple = value - F.pmod(value, F.lit(width))
+    return F.round(multiple / F.lit(width)).cast("long")
 
 
-def _bucket_of(position, cutoffs) -> F.Column:
-    """Index of the first cutoff that covers the position, or len(cutoffs) beyond all."""
+def _bucket_of(key: Column, tie: Column, thresholds) -> Column:
+    """Index of the first threshold at or after the row in (key, tie) order; None covers all."""
     expr = None
-    for i, c in enumerate(cutoffs):
-        cond = position <= F.lit(c)
+    for i, t in enumerate(thresholds):
+        cond = F.lit(True) if t is None else (key < F.lit(t[0])) | ((key == F.lit(t[0])) & (tie <= F.lit(t[1])))
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr.otherwise(F.lit(len(cutoffs))) if expr is not None else F.lit(0)
+    return expr.otherwise(F.lit(len(thresholds))) if expr is not None else F.lit(0)
 
 
 def _nested_cells(cells_by_bucket: DataFrame, cutoffs, by=()) -> DataFrame:
@@ -75,11 +121,12 @@ def _nested_cells(cells_by_bucket: DataFrame, cutoffs, by=()) -> DataFrame:
     return out
 
 
-def _bucketed_cells(reviews: DataFrame, order_cols, cutoffs, by=(), exposure: str = EXPOSURE) -> DataFrame:
+def _bucketed_cells(reviews: DataFrame, key: Column, tie: Column, cutoffs, by=(), exposure: str = EXPOSURE):
     cutoffs = sorted(int(c) for c in cutoffs)
-    slim = reviews.select(*order_cols, "recommended", exposure, "author_playtime_at_review")
-    ranked = with_positions(slim, order_cols)
-    bucketed = clean_reviews(ranked.withColumn("_bucket", _bucket_of(F.col("position"), cutoffs)))
+    keyed = reviews.withColumn("_key", key).withColumn("_tie", tie)
+    found = kth_keys(keyed, "_key", "_tie", cutoffs)
+    bucket = _bucket_of(F.col("_key"), F.col("_tie"), [found[c] for c in cutoffs])
+    bucketed = clean_reviews(keyed.withColumn("_bucket", bucket))
     cells = cell_counts(bucketed, F.col(exposure) == "True", F.col("rec") == 1, by=("_bucket", *by))
     return _nested_cells(cells, cutoffs, by), cutoffs
 
@@ -89,7 +136,8 @@ def prefix_sensitivity(reviews: DataFrame, cutoffs=DEFAULT_CUTOFFS, order_col: s
 
     sign_reversed flags samples whose difference has another sign than the full file's.
     """
-    nested, _ = _bucketed_cells(reviews, [order_col], cutoffs)
+    order = F.col(order_col)
+    nested, _ = _bucketed_cells(reviews, order, order, cutoffs)
     tests = with_test_columns(nested)
     full_sign = F.max(F.when(F.col("sample") == "full", F.signum("diff_pp"))).over(Window.partitionBy())
     flag = F.when(F.col("sample") == "full", F.lit(False)).otherwise(F.signum("diff_pp") != full_sign)
@@ -98,7 +146,8 @@ def prefix_sensitivity(reviews: DataFrame, cutoffs=DEFAULT_CUTOFFS, order_col: s
 
 def prefix_stratified_sensitivity(reviews: DataFrame, cutoffs=DEFAULT_CUTOFFS, order_col: str = "row_index") -> DataFrame:
     """The stratified test on each leading part, with sign agreement against the full file."""
-    nested, _ = _bucketed_cells(reviews, [order_col], cutoffs, by=("band",))
+    order = F.col(order_col)
+    nested, _ = _bucketed_cells(reviews, order, order, cutoffs, by=("band",))
     per_band = nested.select("sample", F.col("band").alias("stratum"), *CELLS, "n")
     overall = nested.groupBy("sample").agg(*[F.sum(x).alias(x) for x in CELLS], F.sum("n").alias("n")).select(
         "sample", F.lit("overall").alias("stratum"), *CELLS, "n"
@@ -114,11 +163,12 @@ def random_sample_sensitivity(
 ) -> DataFrame:
     """The difference on uniform random samples without replacement of each size.
 
-    Rows are ranked by a seeded random key (ties broken by ``order_col``); a sample of
-    size k is the k lowest ranks, so every sample is exact in size and nested.
+    Rows are ordered by a seeded 62-bit hash of ``order_col`` (ties broken by
+    ``order_col`` itself); a sample of size k is the k first rows of that order, so each
+    sample is exact in size, and the samples are nested.
     """
-    keyed = reviews.withColumn("_key", F.rand(seed))
-    nested, cutoffs = _bucketed_cells(keyed, ["_key", order_col], sizes)
+    key = F.shiftrightunsigned(F.xxhash64(F.col(order_col), F.lit(int(seed))), 2)
+    nested, cutoffs = _bucketed_cells(reviews, key, F.col(order_col), sizes)
     tests = with_test_columns(nested)
     full = F.max(F.when(F.col("sample") == "full", F.col("diff_pp"))).over(Window.partitionBy())
     return tests.select(

@@ -30,12 +30,22 @@ def _rows(n, seed=3):
 SCHEMA = "row_index long, recommended string, received_for_free string, author_playtime_at_review string"
 
 
-def test_positions_are_exact_ranks_under_any_partitioning(spark):
+@pytest.mark.parametrize("bins, max_candidates", [(4, 3), (16, 10), (1024, 50_000)])
+def test_kth_keys_are_exact(spark, bins, max_candidates):
     df = spark.createDataFrame(_rows(500), SCHEMA).repartition(7)
-    for parts in (1, 3, 16):
-        got = {r.row_index: r.position for r in subsets.with_positions(df, "row_index", num_partitions=parts).collect()}
-        order = sorted(got)
-        assert [got[k] for k in order] == list(range(1, len(order) + 1))
+    ordered = sorted(r[0] for r in _rows(500))
+    ks = [1, 2, 77, 250, 499, 500, 501, 10_000]
+    found = subsets.kth_keys(df, "row_index", "row_index", ks, bins, max_candidates)
+    for k in ks:
+        assert found[k] == ((ordered[k - 1], ordered[k - 1]) if k <= len(ordered) else None)
+
+
+def test_kth_keys_break_ties_on_the_tie_column(spark):
+    rows = [(i % 3, i) for i in range(300)]  # a third of the rows on each key value
+    df = spark.createDataFrame(rows, "k long, t long")
+    ordered = sorted(rows)
+    found = subsets.kth_keys(df, "k", "t", [1, 100, 101, 250], bins=2, max_candidates=5)
+    assert [found[k] for k in (1, 100, 101, 250)] == [ordered[k - 1] for k in (1, 100, 101, 250)]
 
 
 def _brute_diff(rows):
@@ -84,6 +94,12 @@ def test_random_samples_are_exact_in_size(spark):
     assert got[1000].n == clean_total
     assert got[10].n <= got[100].n <= clean_total
     assert math.isclose(got[1000].diff_pp, got[1000].full_diff_pp)
+    # The sample of 100 is exactly the 100 rows with the lowest seeded hash.
+    keyed = df.withColumn("h", F.shiftrightunsigned(F.xxhash64("row_index", F.lit(5)), 2)).collect()
+    chosen = sorted(keyed, key=lambda r: (r.h, r.row_index))[:100]
+    assert got[100].n == len(_clean_pairs([(r.row_index, r.recommended, r.received_for_free, r.author_playtime_at_review) for r in chosen]))
+    other = {r.size: r.n for r in subsets.random_sample_sensitivity(df, (10, 100, 1000), seed=6).collect()}
+    assert other[1000] == clean_total
 
 
 def test_sampled_rate_table_within_bounds(spark, data_root):
