@@ -20,6 +20,9 @@ from ratelens.sources.ratetext import rate_table_sink, read_rate_table_text
 # Fields longer than this break CSV readers that keep their default field-size limit.
 FIELD_SIZE_LIMIT = 131_072
 
+# Files whose header rows are broadcast to the records; about 30 MB of header text.
+HEADER_BROADCAST_FILES = 100_000
+
 # Subset sizes in physical lines after the header: 1, 5 and 10 million.
 DEFAULT_SUBSET_LINES = (1_000_000, 5_000_000, 10_000_000)
 
@@ -189,9 +192,15 @@ def export_file_health(spark: SparkSession, folder: str) -> DataFrame:
     ends, and its header is its record at line 1.
     """
     cut = X.cut_records(X.raw_lines(spark, folder))
-    header = F.max(F.when(F.col("line_no") == 1, F.col("record"))).over(Window.partitionBy("path"))
-    rows = X.with_fields(cut.withColumn("_header", header).withColumn(
-        "_end", F.col("line_no") + F.col("n_lines") - 1), keep_header=True)
+    # One header row per file, joined back: broadcast while the file count (known from
+    # the listing) keeps it small, a shuffle join beyond that.
+    headers = cut.filter(F.col("line_no") == 1).select("path", F.col("record").alias("_header"))
+    if len(spark.read.text(folder).inputFiles()) <= HEADER_BROADCAST_FILES:
+        headers = F.broadcast(headers)
+    rows = X.with_fields(
+        cut.join(headers, "path", "left").withColumn("_end", F.col("line_no") + F.col("n_lines") - 1),
+        keep_header=True,
+    )
     counted = (F.col("line_no") > 1)
     longest = F.array_max(F.transform("fields", lambda v: F.length(v)))
     return rows.groupBy("path").agg(
@@ -371,7 +380,10 @@ def prefix_lines(lines: DataFrame, n: int, margin: int = 0) -> DataFrame:
 
 def prefix_subset(spark: SparkSession, folder: str, out_folder: str, n: int = 1_000_000, margin: int = 0) -> DataFrame:
     """Cuts every export to its first ``n`` data lines less ``margin`` and writes the cut
-    files, header included, to ``out_folder``. Returns the written lines."""
+    files, header included, to ``out_folder``. Returns the written lines.
+
+    Each cut file has one writer task, which holds at most ``n + 1`` lines.
+    """
     subset = prefix_lines(X.export_lines(spark, folder), n, margin)
     X.write_export_files(subset, out_folder)
     return X.export_lines(spark, out_folder)
