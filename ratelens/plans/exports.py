@@ -15,7 +15,7 @@ from ratelens.functions import band_left, flag_indicator_expr, is_flag, minutes_
 from ratelens.operators import rates, significance
 from ratelens.operators.clean import clean_reviews
 from ratelens.sources import exports as X
-from ratelens.sources.ratetext import rate_table_sink, read_rate_table_text
+from ratelens.sources.ratetext import rate_table_sink
 
 # Fields longer than this break CSV readers that keep their default field-size limit.
 FIELD_SIZE_LIMIT = 131_072
@@ -299,7 +299,6 @@ def _long_form(clean: DataFrame) -> DataFrame:
     The DataFrame results come from one aggregation to exposure-by-band-by-purchase
     cells; the SQL result is answered by Spark SQL over ``clean`` as view ``reviews``.
     """
-    spark = clean.sparkSession
     cells = clean.groupBy("received_for_free", "band", "steam_purchase").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("rec").cast("long")).alias("pos")
     ).checkpoint(eager=True)
@@ -353,10 +352,6 @@ def line_split_review_study_job(spark: SparkSession, folder: str, work_folder: s
     return _study(spark, X.line_split_scan(spark, folder), names, work_folder)
 
 
-def _overall_and_bands(clean: DataFrame) -> DataFrame:
-    return significance.stratified_test(clean)
-
-
 def free_copy_bias_study(spark: SparkSession, folder: str, report_folder: str) -> DataFrame:
     """From raw exports to the stratified free-against-bought test in one job.
 
@@ -366,7 +361,7 @@ def free_copy_bias_study(spark: SparkSession, folder: str, report_folder: str) -
     """
     names = X.header_names(spark, folder)
     clean = clean_reviews(_study_columns(X.multiline_scan(spark, folder), names))
-    tests = _materialise(_overall_and_bands(clean), f"{report_folder}/tests")
+    tests = _materialise(significance.stratified_test(clean), f"{report_folder}/tests")
     significance.test_report(tests).coalesce(1).write.mode("overwrite").json(f"{report_folder}/report")
     return tests
 
