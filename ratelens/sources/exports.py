@@ -32,7 +32,7 @@ SPLIT_TABLE_BROADCAST_ROWS = 2_000_000
 # Number of fields of a well-formed review record.
 RECORD_WIDTH = 23
 
-PIECE_SCHEMA = "kind string, path string, file_name string, line_no long, n_lines long, text string, closed boolean"
+PIECE_SCHEMA = "kind string, sid long, line_no long, n_lines long, text string, closed boolean"
 
 
 def write_export_files(lines: DataFrame, folder: str, file_col: str = "file_name",
@@ -75,8 +75,10 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_table(raw: DataFrame) -> DataFrame:
-    """One row per input split: first line number, entry quote parity and first row id."""
+    """One row per input split: its id, first line number, entry quote parity and first
+    row id."""
     per_split = raw.groupBy("path", "block").agg(
+        F.first("file_name").alias("file_name"),
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(quote_count("line")).alias("quotes"),
         F.min("rid").alias("first_rid"),
@@ -84,20 +86,32 @@ def split_table(raw: DataFrame) -> DataFrame:
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     return per_split.select(
         "path",
+        "file_name",
         "block",
         "first_rid",
         (F.coalesce(F.sum("n_lines").over(before), F.lit(0)) + 1).alias("first_line"),
         F.pmod(F.coalesce(F.sum("quotes").over(before), F.lit(0)), F.lit(2)).cast("int").alias("entry_parity"),
-    )
+    ).withColumn("sid", F.monotonically_increasing_id())
+
 
+def _numbered(raw: DataFrame):
+    """Numbered lines, the split table, and whether that table is broadcast.
 
-def _join_splits(raw: DataFrame, splits: DataFrame) -> DataFrame:
-    # An eager checkpoint in the shared checkpoint folder, not a cache: a cached plan
-    # would be reused by a later read of the same folder under other split settings.
-    splits = splits.checkpoint(eager=True)
-    if splits.count() <= SPLIT_TABLE_BROADCAST_ROWS:
-        splits = F.broadcast(splits)
-    return raw.join(splits, ["path", "block"])
+    The split table is checkpointed eagerly in the shared checkpoint folder, not cached:
+    a cached plan would be reused by a later read of the same folder under other split
+    settings. A broadcast join keeps each task's lines in file order; the shuffle join
+    used beyond the broadcast limit keeps each split within one task.
+    """
+    splits = split_table(raw).checkpoint(eager=True)
+    broadcast = splits.count() <= SPLIT_TABLE_BROADCAST_ROWS
+    side = F.broadcast(splits) if broadcast else splits
+    joined = raw.join(side.drop("file_name"), ["path", "block"])
+    lines = joined.select(
+        "sid", "path", "file_name", "block",
+        (F.col("first_line") + F.col("rid") - F.col("first_rid")).alias("line_no"),
+        "entry_parity", "line",
+    )
+    return lines, side, broadcast
 
 
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,12 +125,7 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def numbered_lines_of(raw: DataFrame) -> DataFrame:
     """``numbered_lines`` for lines from ``raw_lines_of``."""
-    joined = _join_splits(raw, split_table(raw))
-    return joined.select(
-        "path", "file_name", "block",
-        (F.col("first_line") + F.col("rid") - F.col("first_rid")).alias("line_no"),
-        "entry_parity", "line",
-    )
+    return _numbered(raw)[0].drop("sid")
 
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,8 +136,8 @@ def export_lines(spark: SparkSession, folder: str) -> DataFrame:
 class _SplitCutter:
     """Cuts one split's lines, fed in order, into records and boundary pieces."""
 
-    def __init__(self, path, file_name, entry_parity, first_line_no):
-        self.path, self.file_name = path, file_name
+    def __init__(self, sid, entry_parity, first_line_no):
+        self.sid = sid
         self.parity = int(entry_parity)
         # The open record: [kind, first line number, lines]; a split entered inside
         # quotes starts with the tail of a record begun in an earlier split.
@@ -139,7 +148,7 @@ class _SplitCutter:
         if kind == "head" and closed:
             # A record cut inside its own split; an empty one is a blank line.
             kind = "blank" if len(lines) == 1 and lines[0] == "" else "whole"
-        self.out.append((kind, self.path, self.file_name, line_no, len(lines), "\n".join(lines), closed))
+        self.out.append((kind, self.sid, line_no, len(lines), "\n".join(lines), closed))
 
     def feed(self, lines, quotes, line_nos):
         q = quotes.astype(np.int64) & 1
@@ -167,25 +176,26 @@ class _SplitCutter:
 
 
 def _cut_records(batches):
-    cutter, key = None, None
-    columns = ["kind", "path", "file_name", "line_no", "n_lines", "text", "closed"]
+    """mapInPandas body: lines in file order (sid, line_no, entry_parity, quotes, line)
+    to records and boundary pieces (kind, sid, line_no, n_lines, text, closed)."""
+    cutter, current = None, None
+    columns = ["kind", "sid", "line_no", "n_lines", "text", "closed"]
     for pdf in batches:
         done = []
-        path = pdf["path"].to_numpy(dtype=object)
-        block = pdf["block"].to_numpy()
+        sid = pdf["sid"].to_numpy()
         lines = pdf["line"].tolist()
         quotes = pdf["quotes"].to_numpy()
         line_nos = pdf["line_no"].to_numpy()
+        parity = pdf["entry_parity"].to_numpy()
         change = np.ones(len(pdf), dtype=bool)
-        change[1:] = (path[1:] != path[:-1]) | (block[1:] != block[:-1])
+        change[1:] = sid[1:] != sid[:-1]
         bounds = list(np.flatnonzero(change)) + [len(pdf)]
         for s, e in zip(bounds[:-1], bounds[1:]):
-            k = (path[s], int(block[s]))
-            if k != key:
+            if sid[s] != current:
                 if cutter is not None:
                     done.extend(cutter.finish())
-                key = k
-                cutter = _SplitCutter(path[s], pdf["file_name"].iat[s], pdf["entry_parity"].iat[s], line_nos[s])
+                current = sid[s]
+                cutter = _SplitCutter(int(sid[s]), parity[s], line_nos[s])
             cutter.feed(lines[s:e], quotes[s:e], line_nos[s:e])
         if cutter is not None and cutter.out:
             done.extend(cutter.out)
@@ -235,14 +245,19 @@ def cut_records(raw: DataFrame, out_folder: str | None = None) -> DataFrame:
     """
     spark = raw.sparkSession
     out = out_folder or work_folder(spark, "records")
-    lines = numbered_lines_of(raw).withColumn("quotes", quote_count("line"))
-    ordered = lines.sortWithinPartitions("path", "block", "line_no")
-    pieces = ordered.mapInPandas(_cut_records, PIECE_SCHEMA)
+    lines, splits, broadcast = _numbered(raw)
+    compact = lines.select("sid", "line_no", "entry_parity", quote_count("line").alias("quotes"), "line")
+    if not broadcast:
+        compact = compact.sortWithinPartitions("sid", "line_no")
+    # Only a split id crosses into Python; paths and names join back on the small table.
+    pieces = compact.mapInPandas(_cut_records, PIECE_SCHEMA).join(splits.select("sid", "path", "file_name"), "sid")
     whole = F.col("kind").isin("whole", "blank")
-    pieces.withColumn("part", F.when(whole, "whole").otherwise("boundary")).write.mode("overwrite").partitionBy(
-        "part"
+    pieces.withColumn("part", F.when(whole, "whole").otherwise("boundary")).drop("sid").write.mode(
+        "overwrite"
+    ).partitionBy("part").parquet(out)
+    stored = spark.read.schema(
+        "kind string, line_no long, n_lines long, text string, closed boolean, path string, file_name string, part string"
     ).parquet(out)
-    stored = spark.read.schema(PIECE_SCHEMA + ", part string").parquet(out)
     cut_inside = stored.filter(F.col("part") == "whole").select(
         "path", "file_name", "line_no", "n_lines", F.col("text").alias("record"),
         F.col("closed").alias("complete"), (F.col("kind") == "blank").alias("blank"),
