@@ -354,3 +354,23 @@ def positional_project(records: DataFrame, positions=None, min_fields: int = REC
     kept = records.filter(F.col("complete") & (F.col("n_fields") >= min_fields))
     cols = [F.when(F.get(F.col("fields"), i) != "", F.get(F.col("fields"), i)).alias(name) for name, i in positions.items()]
     return kept.select("path", "file_name", "line_no", "n_fields", *cols)
+
+
+def native_multiline_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's own headed multi-line CSV reader over the exports, for comparison.
+
+    Quote and escape are the double quote, nothing is trimmed, and records whose width
+    differs from the header's are dropped. Spark reads each file in one task with this
+    reader and gives no line numbers, so the study's jobs use ``multiline_scan``; this
+    is here to check them against, and for exports of many small files.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "DROPMALFORMED")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(folder)
+    )

@@ -119,3 +119,11 @@ def test_write_then_read_round_trip(spark, edge_folder, small_splits):
     X.write_export_files(lines, out)
     again = X.export_lines(spark, out)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in lines.collect())
+
+
+def test_native_multiline_reader_keeps_the_same_records(spark, edge_folder):
+    native = X.native_multiline_read(spark, edge_folder)
+    cols = [F.col(f"`{c}`") for c in native.columns if c != "file_name"]
+    got = sorted(tuple(r) for r in native.select(F.array(*cols).alias("f")).select("f").collect())
+    ours = sorted(tuple(r) for r in X.multiline_scan(spark, edge_folder).select("fields").collect())
+    assert got == ours
