@@ -161,6 +161,21 @@ def stratified_test_by_language(clean: DataFrame, exposure: str = EXPOSURE, lang
     return with_test_columns(cells).select(language, *CELLS, "n", "diff_pp", "chi2", "p", "phi")
 
 
+def early_access_stratified_test(
+    clean: DataFrame, exposure: str = EXPOSURE, flag: str = "written_during_early_access", alpha: float = 0.05
+) -> DataFrame:
+    """The free-against-bought test overall and within reviews written during early
+    access or not, a second confounder beside playtime.
+
+    Only rows whose early-access flag is exactly ``True`` or ``False`` take part, in the
+    overall row as well, so the strata add up to it.
+    """
+    rows = clean.filter(flag_filter(flag))
+    return stratified_test(rows, exposure, "True", flag, alpha).select(
+        "stratum", *CELLS, "n", "diff_pp", "chi2", "p", "phi", "reject_null", "same_sign"
+    )
+
+
 def rate_difference_by_year(clean: DataFrame, exposure: str = EXPOSURE, ts: str = "timestamp_created") -> DataFrame:
     """The free-against-bought test per calendar year of writing."""
     rows = clean.withColumn("year", F.year(ts).cast("int"))

@@ -89,9 +89,9 @@ cells AS (
 )"""
 
 
-def _stratified(where: str, exposed: str) -> str:
+def _stratified(where: str, exposed: str, strata: str = "band") -> str:
     return (
-        "WITH " + _CLEAN + "," + _cells(where, exposed, "band", "stratum") + """,
+        "WITH " + _CLEAN + "," + _cells(where, exposed, strata, "stratum") + """,
 all_cells AS (
   SELECT 'overall' AS stratum, CAST(sum(a) AS BIGINT) AS a, CAST(sum(b) AS BIGINT) AS b,
          CAST(sum(c) AS BIGINT) AS c, CAST(sum(d) AS BIGINT) AS d, CAST(sum(n) AS BIGINT) AS n FROM cells
@@ -257,6 +257,13 @@ RATE_DIFFERENCE_BY_YEAR_SQL = (
 )
 
 
+EARLY_ACCESS_STRATIFIED_TEST_SQL = (
+    "SELECT stratum, a, b, c, d, n, diff_pp, chi2, p, phi, reject_null, same_sign FROM ("
+    + _stratified("written_during_early_access IN ('True', 'False')", "received_for_free = 'True'",
+                  "written_during_early_access")
+    + ")"
+)
+
 STRATIFIED_TEST_BY_LANGUAGE_SQL = (
     "WITH " + _CLEAN + "," + _cells("TRUE", "received_for_free = 'True'", "language", "language")
     + "," + _tests_from_cells("cells", "language")
@@ -371,6 +378,7 @@ REFERENCE_SQL = {
     "stratified_test_by_app": STRATIFIED_TEST_BY_APP_SQL,
     "rate_difference_by_year": RATE_DIFFERENCE_BY_YEAR_SQL,
     "stratified_test_by_language": STRATIFIED_TEST_BY_LANGUAGE_SQL,
+    "early_access_stratified_test": EARLY_ACCESS_STRATIFIED_TEST_SQL,
     "prefix_sensitivity": PREFIX_SENSITIVITY_SQL,
     "prefix_stratified_sensitivity": PREFIX_STRATIFIED_SENSITIVITY_SQL,
     "rate_difference": RATE_DIFFERENCE_SQL,

@@ -175,6 +175,11 @@ def stratified_test_by_language(spark: SparkSession, folder: str) -> DataFrame:
     return significance.stratified_test_by_language(_clean(spark, folder))
 
 
+def early_access_stratified_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Free-against-bought test overall and by early-access writing."""
+    return significance.early_access_stratified_test(_clean(spark, folder))
+
+
 def rate_difference_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Free-against-bought test per year of writing."""
     return significance.rate_difference_by_year(_clean(spark, folder))
