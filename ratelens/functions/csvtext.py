@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # per doubled quote, not per character, so very long fields do not exhaust the stack.
 FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*(?:"|\z)|[^,]*)'
 
-_CLOSED_QUOTED = r'^"[^"]*(?:""[^"]*)*"$'
+_CLOSED_QUOTED = r'^"[^"]*(?:""[^"]*)*"\z'
 
 
 def _col(c):

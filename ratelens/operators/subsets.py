@@ -104,21 +104,21 @@ def _bucket_of(key: Column, tie: Column, thresholds) -> Column:
 def _nested_cells(cells_by_bucket: DataFrame, cutoffs, by=()) -> DataFrame:
     """Cumulative cells per cutoff (and per ``by``) plus the ``full`` sample.
 
-    Works on the few pre-aggregated bucket rows only.
+    Each pre-aggregated bucket row counts toward its own cutoff, every later one and
+    ``full``, so one explode and one aggregate over the few bucket rows give all
+    samples. Without strata every sample has its row, zero cells when empty.
     """
-    labels = [str(c) for c in cutoffs]
-    frames = []
-    for i, (label, cutoff) in enumerate(zip(labels, cutoffs)):
-        part = cells_by_bucket.filter(F.col("_bucket") <= i).groupBy(*by).agg(
-            *[F.sum(x).alias(x) for x in CELLS], F.sum("n").alias("n")
-        )
-        frames.append(part.select(F.lit(label).alias("sample"), F.lit(cutoff).cast("long").alias("cutoff"), *by, *CELLS, "n"))
-    full = cells_by_bucket.groupBy(*by).agg(*[F.sum(x).alias(x) for x in CELLS], F.sum("n").alias("n"))
-    frames.append(full.select(F.lit("full").alias("sample"), F.lit(None).cast("long").alias("cutoff"), *by, *CELLS, "n"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    last = len(cutoffs)
+    spread = cells_by_bucket.withColumn("_sample", F.explode(F.sequence(F.col("_bucket"), F.lit(last))))
+    sums = [F.sum(x).cast("long").alias(x) for x in (*CELLS, "n")]
+    nested = spread.groupBy("_sample", *by).agg(*sums)
+    labels = [(i, str(c), int(c)) for i, c in enumerate(cutoffs)] + [(last, "full", None)]
+    samples = cells_by_bucket.sparkSession.createDataFrame(labels, "_sample int, sample string, cutoff long")
+    if by:
+        out = nested.join(F.broadcast(samples), "_sample")
+    else:
+        out = F.broadcast(samples).join(nested, "_sample", "left").fillna(0, subset=[*CELLS, "n"])
+    return out.select("sample", "cutoff", *by, *CELLS, "n")
 
 
 def _bucketed_cells(reviews: DataFrame, key: Column, tie: Column, cutoffs, by=(), exposure: str = EXPOSURE):
