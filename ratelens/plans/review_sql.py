@@ -1,4 +1,4 @@
-"""Reference SQL for the review-table and count-table queries.
+"""SQL statements of what the review-table and count-table queries return.
 
 Plain SQL over the tables registered as views under their names (game_reviews, apps,
 count_tables), written for DuckDB so that a second engine can state what each query
@@ -164,13 +164,13 @@ SELECT {cols} FROM (SELECT *, {_rate('pos', 'n')} AS rate FROM g)"""
 
 
 RATE_TABLE_SQL = _rate_query("received_for_free, band")
-RATE_BY_EXPOSURE_REFERENCE_SQL = _rate_query("received_for_free", columns="received_for_free, n, pos, rate")
+RATE_BY_EXPOSURE_SQL_BY_QUERY = _rate_query("received_for_free", columns="received_for_free, n, pos, rate")
 RATE_BY_BAND_EXPOSURE_SQL = _rate_query("band, received_for_free", columns="band, received_for_free, n, rate")
 RATE_BY_BAND_SQL = _rate_query("band", columns="band, n, rate")
 RATE_BY_PURCHASE_SQL = _rate_query(
     "steam_purchase", where="steam_purchase IN ('True', 'False')", columns="steam_purchase, n, rate"
 )
-RATE_BY_EXPOSURE_SQL_REFERENCE_SQL = _rate_query("received_for_free", columns="received_for_free, n, rate")
+RATE_BY_EXPOSURE_SQL_SQL_BY_QUERY = _rate_query("received_for_free", columns="received_for_free, n, rate")
 
 CLASS_BALANCE_SQL = "WITH " + _CLEAN + """
 SELECT recommended, CAST(count(*) AS BIGINT) AS n, 100.0 * count(*) / (SELECT count(*) FROM clean) AS pct
@@ -345,8 +345,8 @@ SELECT table_id, study, stratum, a, exposed_n, c, unexposed_n, n,
        CASE WHEN phi IS NOT NULL THEN printf('%.5f', phi) END AS phi_text
 FROM tests"""
 
-# Query name -> reference SQL, for every query of ratelens.plans.reviews that has one.
-REFERENCE_SQL = {
+# Query name -> SQL of its result, for every query of ratelens.plans.reviews that has one.
+SQL_BY_QUERY = {
     "clean_reviews": CLEAN_REVIEWS_SQL,
     "flag_domain_filter": FLAG_DOMAIN_FILTER_SQL,
     "flag_indicator": FLAG_INDICATOR_SQL,
@@ -358,11 +358,11 @@ REFERENCE_SQL = {
     "band_scheme_comparison": BAND_SCHEME_COMPARISON_SQL,
     "repeated_review_audit": REPEATED_REVIEW_AUDIT_SQL,
     "rate_table": RATE_TABLE_SQL,
-    "rate_by_exposure": RATE_BY_EXPOSURE_REFERENCE_SQL,
+    "rate_by_exposure": RATE_BY_EXPOSURE_SQL_BY_QUERY,
     "rate_by_band_exposure": RATE_BY_BAND_EXPOSURE_SQL,
     "rate_by_band": RATE_BY_BAND_SQL,
     "rate_by_purchase": RATE_BY_PURCHASE_SQL,
-    "rate_by_exposure_sql": RATE_BY_EXPOSURE_SQL_REFERENCE_SQL,
+    "rate_by_exposure_sql": RATE_BY_EXPOSURE_SQL_SQL_BY_QUERY,
     "class_balance": CLASS_BALANCE_SQL,
     "ordered_result": ORDERED_RESULT_SQL,
     "rate_grouping_sets": RATE_GROUPING_SETS_SQL,
