@@ -57,3 +57,22 @@ def test_playtime_parsing_rules(spark):
     bands = {r.author_playtime_at_review: r.band for r in clean.band_right_closed(df).collect()}
     assert bands["60"] == "1_under1h" and bands["-0.5"] == "1_under1h" and bands["-5"] == "1_under1h"
     assert bands["abc"] is None and bands["inf"] is None and bands["599.99"] == "2_1to10h"
+
+
+def test_repeated_review_audit_with_one_hot_id(spark):
+    from ratelens.operators.audit import repeated_review_audit
+
+    # Made-up rows: one review id holds a third of them, in many versions and exact copies.
+    rows = []
+    for i in range(900):
+        rid = 1 if i % 3 == 0 else 1000 + i // 2
+        text = f"v{i % 40}" if rid == 1 else "same"
+        rows.append((i, rid, text, f"2020-01-0{1 + (i // 3) % 3} 00:00:00"))
+    df = spark.createDataFrame(rows, "row_index long, review_id long, review string, ts string").select(
+        "row_index", "review_id", "review", F.to_timestamp_ntz("ts").alias("timestamp_updated"))
+    got = {r.review_id: r for r in repeated_review_audit(df).collect()}
+    hot = [r for r in rows if r[1] == 1]
+    assert got[1].copies == len(hot)
+    assert got[1].versions == len({(r[2], r[3]) for r in hot})
+    assert (got[1].first_row_index, got[1].last_row_index) == (0, 897)
+    assert got[1].changed_update is True
