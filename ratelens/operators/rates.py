@@ -22,6 +22,18 @@ GROUP BY received_for_free
 """
 
 
+# The same answer with the positives as well, for results that carry pos.
+RATE_BY_EXPOSURE_WITH_POS_SQL = """
+SELECT received_for_free,
+       COUNT(*) AS n,
+       SUM(rec) AS pos,
+       CAST((SUM(rec) * 20000 + COUNT(*) - pmod(SUM(rec) * 20000 + COUNT(*), 2 * COUNT(*)))
+            / (2 * COUNT(*)) / 10000.0 AS DOUBLE) AS rate
+FROM reviews
+GROUP BY received_for_free
+"""
+
+
 def rate_by(clean: DataFrame, keys, indicator: str = "rec") -> DataFrame:
     """keys, n, pos and rate for each group of ``keys`` present in ``clean``."""
     keys = list(keys)
@@ -57,10 +69,11 @@ def rate_by_purchase(clean: DataFrame, purchase: str = PURCHASE) -> DataFrame:
     return rate_by(clean.filter(flag_filter(purchase)), [purchase]).select(purchase, "n", "rate")
 
 
-def rate_by_exposure_sql(clean: DataFrame, view: str = "reviews") -> DataFrame:
+def rate_by_exposure_sql(clean: DataFrame, view: str = "reviews", with_pos: bool = False) -> DataFrame:
     """The overall rate answered by Spark SQL over ``clean`` registered as ``view``."""
     clean.createOrReplaceTempView(view)
-    return clean.sparkSession.sql(RATE_BY_EXPOSURE_SQL.replace("FROM reviews", f"FROM {view}"))
+    sql = RATE_BY_EXPOSURE_WITH_POS_SQL if with_pos else RATE_BY_EXPOSURE_SQL
+    return clean.sparkSession.sql(sql.replace("FROM reviews", f"FROM {view}"))
 
 
 def class_balance(clean: DataFrame, outcome: str = OUTCOME) -> DataFrame:

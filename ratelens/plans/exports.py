@@ -315,10 +315,10 @@ def _long_form(clean: DataFrame) -> DataFrame:
         F.lit("clean_count").alias("result"), *[F.lit(None).cast("string").alias(k) for k in ("received_for_free", "band", "steam_purchase")],
         "n", F.lit(None).cast("long").alias("pos"), F.lit(None).cast("double").alias("rate"),
     )
-    by_sql = rates.rate_by_exposure_sql(clean, "reviews")
+    by_sql = rates.rate_by_exposure_sql(clean, "reviews", with_pos=True)
     sql_rows = by_sql.select(
         F.lit("by_exposure_sql").alias("result"), "received_for_free", F.lit(None).cast("string").alias("band"),
-        F.lit(None).cast("string").alias("steam_purchase"), "n", F.lit(None).cast("long").alias("pos"), "rate",
+        F.lit(None).cast("string").alias("steam_purchase"), "n", F.col("pos").cast("long").alias("pos"), "rate",
     )
     out = (
         count_row.unionByName(result("by_exposure", ["received_for_free"]))
