@@ -127,3 +127,19 @@ def test_native_multiline_reader_keeps_the_same_records(spark, edge_folder):
     got = sorted(tuple(r) for r in native.select(F.array(*cols).alias("f")).select("f").collect())
     ours = sorted(tuple(r) for r in X.multiline_scan(spark, edge_folder).select("fields").collect())
     assert got == ours
+
+
+def test_prefix_subset_cuts_physical_lines(spark, edge_folder):
+    out = tempfile.mkdtemp(prefix="subset-", dir="/tmp")
+    rows = jobs.prefix_subset(spark, edge_folder, out, n=5, margin=2).orderBy("line_no").collect()
+    expected = edge_case_text().split("\n")[:4]
+    assert [r.line for r in rows] == expected and [r.line_no for r in rows] == [1, 2, 3, 4]
+
+
+def test_subset_conclusion_drops_records_cut_by_the_boundary(spark, edge_folder):
+    work = tempfile.mkdtemp(prefix="subsets-", dir="/tmp")
+    got = {r.sample: r for r in jobs.subset_conclusion_job(spark, edge_folder, work, sizes=(5, 10), margin=2).collect()}
+    # Lines 2-4 hold records 1-3; up to line 9, record 7 (lines 8-10) is cut off.
+    assert (got["5"].records, got["10"].records, got["full"].records) == (3, 6, 9)
+    assert got["full"].sign_reversed is False
+    assert got["5"].diff_pp is None and got["5"].sign_reversed is None
