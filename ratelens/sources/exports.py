@@ -18,7 +18,8 @@ a quoted field flips the parity for the rest of its file.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -133,79 +134,95 @@ def export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered_lines(spark, folder).select("file_name", "line_no", "line")
 
 
+_PIECE_ARROW = pa.schema([
+    ("kind", pa.string()), ("sid", pa.int64()), ("line_no", pa.int64()),
+    ("n_lines", pa.int64()), ("text", pa.string()), ("closed", pa.bool_()),
+])
+
+
 class _SplitCutter:
-    """Cuts one split's lines, fed in order, into records and boundary pieces."""
+    """Cuts one split's lines, fed in order as Arrow slices, into records and pieces.
 
-    def __init__(self, sid, entry_parity, first_line_no):
-        self.sid = sid
+    Records that start and end inside one fed slice are joined in bulk with Arrow's
+    ``binary_join``; only the record still open at a slice's end is carried over.
+    """
+
+    def __init__(self, sid, entry_parity, first_line_no, out):
+        self.sid, self.out = int(sid), out
         self.parity = int(entry_parity)
-        # The open record: [kind, first line number, lines]; a split entered inside
-        # quotes starts with the tail of a record begun in an earlier split.
+        # The open record: [kind, first line number, list of line slices]. A split
+        # entered inside quotes starts with the tail of a record begun earlier.
         self.open = ["tail", int(first_line_no), []] if self.parity else None
-        self.out = []
 
-    def _emit(self, kind, line_no, lines, closed):
+    def _emit_open(self, closed):
+        kind, line_no, parts = self.open
+        lines = pa.concat_arrays(parts).to_pylist() if parts else []
         if kind == "head" and closed:
-            # A record cut inside its own split; an empty one is a blank line.
-            kind = "blank" if len(lines) == 1 and lines[0] == "" else "whole"
-        self.out.append((kind, self.sid, line_no, len(lines), "\n".join(lines), closed))
-
-    def feed(self, lines, quotes, line_nos):
+            kind = "blank" if lines == [""] else "whole"
+        self.out.append(pa.RecordBatch.from_arrays([
+            pa.array([kind]), pa.array([self.sid], pa.int64()), pa.array([line_no], pa.int64()),
+            pa.array([len(lines)], pa.int64()), pa.array(["\n".join(lines)]), pa.array([closed]),
+        ], schema=_PIECE_ARROW))
+        self.open = None
+
+    def feed(self, lines: pa.Array, quotes: np.ndarray, line_nos: np.ndarray):
         q = quotes.astype(np.int64) & 1
         before = (self.parity + np.cumsum(q) - q) & 1
         starts = np.flatnonzero(before == 0)
-        first = starts[0] if len(starts) else len(lines)
+        first = int(starts[0]) if len(starts) else len(lines)
         if self.open is not None:
-            self.open[2].extend(lines[:first])
+            self.open[2].append(lines.slice(0, first))
             if len(starts):
-                self._emit(self.open[0], self.open[1], self.open[2], True)
-                self.open = None
-        for j, s in enumerate(starts):
-            e = starts[j + 1] if j + 1 < len(starts) else len(lines)
-            if j + 1 < len(starts):
-                self._emit("head", int(line_nos[s]), lines[s:e], True)
-            else:
-                self.open = ["head", int(line_nos[s]), list(lines[s:e])]
+                self._emit_open(True)
+        if len(starts) > 1:
+            bounds = starts.astype(np.int32)
+            values = lines.slice(int(bounds[0]), int(bounds[-1] - bounds[0]))
+            grouped = pa.ListArray.from_arrays(pa.array(bounds - bounds[0], pa.int32()), values)
+            text = pc.binary_join(grouped, "\n").cast(pa.string())
+            n_lines = np.diff(bounds).astype(np.int64)
+            blank = (n_lines == 1) & np.asarray(pc.equal(text, "").to_numpy(zero_copy_only=False), dtype=bool)
+            self.out.append(pa.RecordBatch.from_arrays([
+                pa.array(np.where(blank, "blank", "whole")), pa.array(np.full(len(n_lines), self.sid, np.int64)),
+                pa.array(line_nos[bounds[:-1]].astype(np.int64)), pa.array(n_lines), text,
+                pa.array(np.ones(len(n_lines), dtype=bool)),
+            ], schema=_PIECE_ARROW))
+        if len(starts):
+            last = int(starts[-1])
+            self.open = ["head", int(line_nos[last]), [lines.slice(last)]]
         self.parity = int((self.parity + int(q.sum())) & 1)
 
     def finish(self):
         if self.open is not None:
-            self._emit(self.open[0], self.open[1], self.open[2], self.parity == 0)
-            self.open = None
-        return self.out
+            self._emit_open(self.parity == 0)
 
 
 def _cut_records(batches):
-    """mapInPandas body: lines in file order (sid, line_no, entry_parity, quotes, line)
+    """mapInArrow body: lines in file order (sid, line_no, entry_parity, quotes, line)
     to records and boundary pieces (kind, sid, line_no, n_lines, text, closed)."""
-    cutter, current = None, None
-    columns = ["kind", "sid", "line_no", "n_lines", "text", "closed"]
-    for pdf in batches:
-        done = []
-        sid = pdf["sid"].to_numpy()
-        lines = pdf["line"].tolist()
-        quotes = pdf["quotes"].to_numpy()
-        line_nos = pdf["line_no"].to_numpy()
-        parity = pdf["entry_parity"].to_numpy()
-        change = np.ones(len(pdf), dtype=bool)
+    cutter, current, out = None, None, []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        sid = batch.column("sid").to_numpy()
+        line_nos = batch.column("line_no").to_numpy()
+        parity = batch.column("entry_parity").to_numpy()
+        quotes = batch.column("quotes").to_numpy()
+        lines = batch.column("line")
+        change = np.ones(len(sid), dtype=bool)
         change[1:] = sid[1:] != sid[:-1]
-        bounds = list(np.flatnonzero(change)) + [len(pdf)]
+        bounds = list(np.flatnonzero(change)) + [len(sid)]
         for s, e in zip(bounds[:-1], bounds[1:]):
             if sid[s] != current:
                 if cutter is not None:
-                    done.extend(cutter.finish())
+                    cutter.finish()
                 current = sid[s]
-                cutter = _SplitCutter(int(sid[s]), parity[s], line_nos[s])
-            cutter.feed(lines[s:e], quotes[s:e], line_nos[s:e])
-        if cutter is not None and cutter.out:
-            done.extend(cutter.out)
-            cutter.out = []
-        if done:
-            yield pd.DataFrame(done, columns=columns)
+                cutter = _SplitCutter(sid[s], parity[s], line_nos[s], out)
+            cutter.feed(lines.slice(s, e - s), quotes[s:e], line_nos[s:e])
+        yield from out
+        out.clear()
     if cutter is not None:
-        rest = cutter.finish()
-        if rest:
-            yield pd.DataFrame(rest, columns=columns)
+        cutter.finish()
+        yield from out
 
 
 def _stitch(pieces: DataFrame) -> DataFrame:
@@ -250,7 +267,7 @@ def cut_records(raw: DataFrame, out_folder: str | None = None) -> DataFrame:
     if not broadcast:
         compact = compact.sortWithinPartitions("sid", "line_no")
     # Only a split id crosses into Python; paths and names join back on the small table.
-    pieces = compact.mapInPandas(_cut_records, PIECE_SCHEMA).join(splits.select("sid", "path", "file_name"), "sid")
+    pieces = compact.mapInArrow(_cut_records, PIECE_SCHEMA).join(splits.select("sid", "path", "file_name"), "sid")
     whole = F.col("kind").isin("whole", "blank")
     pieces.withColumn("part", F.when(whole, "whole").otherwise("boundary")).drop("sid").write.mode(
         "overwrite"
