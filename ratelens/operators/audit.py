@@ -3,35 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Buckets that spread one review id's versions over several tasks.
-VERSION_BUCKETS = 64
-
 
 def repeated_review_audit(reviews: DataFrame, key: str = "review_id", position: str = "row_index") -> DataFrame:
     """Review ids on two or more rows: copies, distinct versions, first and last position.
 
     A version is a distinct row when ``position`` is ignored, nulls equal to nulls. Rows
     are compared through a SHA-256 digest of their canonical JSON, so shuffles carry 32
-    bytes per row instead of the review text. Versions are counted per id and digest
-    bucket first; every digest falls in exactly one bucket, so the bucket counts add up
-    to the exact count, and an id with a huge number of versions is spread over
-    ``VERSION_BUCKETS`` tasks instead of one.
+    bytes per row instead of the review text. The count runs in two levels: per id and
+    digest (identical copies merge map-side), then per id, where the map-side partial
+    aggregate sends at most one row per id from each task, so an id holding a third of
+    all rows, in any number of versions, never lands whole in one task.
     """
     others = [c for c in reviews.columns if c != position]
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in others])), 256)
     slim = reviews.select(key, position, "timestamp_updated", digest.alias("_digest"))
-    bucket = F.pmod(F.xxhash64("_digest"), F.lit(VERSION_BUCKETS))
-    per_bucket = slim.groupBy(key, bucket.alias("_bucket")).agg(
+    per_version = slim.groupBy(key, "_digest").agg(
         F.count(F.lit(1)).alias("_copies"),
-        F.count_distinct("_digest").alias("_versions"),
         F.min(position).alias("_first"),
         F.max(position).alias("_last"),
         F.min("timestamp_updated").alias("_t0"),
         F.max("timestamp_updated").alias("_t1"),
     )
-    grouped = per_bucket.groupBy(key).agg(
+    grouped = per_version.groupBy(key).agg(
         F.sum("_copies").alias("copies"),
-        F.sum("_versions").alias("versions"),
+        F.count(F.lit(1)).alias("versions"),
         F.min("_first").alias("first_row_index"),
         F.max("_last").alias("last_row_index"),
         F.min("_t0").alias("_t0"),
