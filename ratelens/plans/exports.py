@@ -2,7 +2,8 @@
 
 Every job reads the export files in parallel through ``ratelens.sources.exports`` and
 works on DataFrames from there. Jobs that write take their output folders as arguments
-and replace earlier output there.
+and never delete or overwrite: a job writes into a new folder, or, where a rerun must
+replace the output, into a new ``run=<stamp>`` folder whose reader takes the newest.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from ratelens.functions import band_left, flag_indicator_expr, is_flag, minutes_
 from ratelens.operators import rates, significance
 from ratelens.operators.clean import clean_reviews
 from ratelens.sources import exports as X
+from ratelens.session import NEW_ONLY, latest_run_folder, new_run_folder
 from ratelens.sources.ratetext import rate_table_sink
 
 # Fields longer than this break CSV readers that keep their default field-size limit.
@@ -97,13 +99,13 @@ def _checked(spark: SparkSession, folder: str) -> DataFrame:
 def malformed_record_quarantine(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Every record the rate job rejects, with its reason and exact text.
 
-    With ``out_folder`` the rows are also written there as Parquet, replacing earlier
-    output, and the returned frame reads them back.
+    With ``out_folder`` (a folder that does not exist yet) the rows are also written
+    there as Parquet, and the returned frame reads them back.
     """
     rejected = _checked(spark, folder).filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "record")
     if out_folder is None:
         return rejected
-    rejected.write.mode("overwrite").parquet(out_folder)
+    rejected.write.mode(NEW_ONLY).parquet(out_folder)
     return spark.read.parquet(out_folder)
 
 
@@ -143,10 +145,10 @@ def distributed_rate_table_job(spark: SparkSession, folder: str, out_folder: str
 
     Writes ``out_folder/cells`` (the single aggregation), ``out_folder/rate_table``
     (headerless tab-separated rate lines) and ``out_folder/counts`` (kept and skipped
-    record counts), and returns the rate table.
+    record counts), none of which may exist yet, and returns the rate table.
     """
     cells_path = f"{out_folder}/cells"
-    _rate_cells(_checked(spark, folder)).write.mode("overwrite").parquet(cells_path)
+    _rate_cells(_checked(spark, folder)).write.mode(NEW_ONLY).parquet(cells_path)
     cells = spark.read.parquet(cells_path)
     table = cells.filter(F.col("reason").isNull()).select(
         "received_for_free", "band", "pos", "n", rate_half_up("pos", "n").alias("rate")
@@ -156,7 +158,7 @@ def distributed_rate_table_job(spark: SparkSession, folder: str, out_folder: str
         F.sum(F.when(F.col("reason").isNull(), F.col("n")).otherwise(0)).alias("kept"),
         F.sum(F.when(F.col("reason").isNotNull(), F.col("n")).otherwise(0)).alias("skipped"),
     )
-    counts.write.mode("overwrite").json(f"{out_folder}/counts")
+    counts.write.mode(NEW_ONLY).json(f"{out_folder}/counts")
     return table
 
 
@@ -168,18 +170,32 @@ def record_counts(spark: SparkSession, out_folder: str) -> DataFrame:
 def clean_review_table_build(spark: SparkSession, folder: str, table_folder: str, quarantine_folder: str) -> DataFrame:
     """Typed table of valid records plus a quarantine of rejected ones, both Parquet.
 
-    The checked records are computed once and kept on executor disk for the two writes;
-    a rerun replaces both outputs. Returns the written clean table.
+    Each run writes a new ``run=<stamp>`` folder under ``table_folder`` and under
+    ``quarantine_folder``; ``read_clean_table`` and ``read_quarantine`` read the newest,
+    so a rerun replaces what readers see and nothing is appended to or deleted. The
+    checked records are computed once and kept on executor disk for the two writes.
+    Returns this run's clean table.
     """
+    table_run, quarantine_run = new_run_folder(table_folder), new_run_folder(quarantine_folder)
     checked = _checked(spark, folder).persist(StorageLevel.DISK_ONLY)
     try:
-        _typed_clean(checked).write.mode("overwrite").parquet(table_folder)
+        _typed_clean(checked).write.mode(NEW_ONLY).parquet(table_run)
         checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "record").write.mode(
-            "overwrite"
-        ).parquet(quarantine_folder)
+            NEW_ONLY
+        ).parquet(quarantine_run)
     finally:
         checked.unpersist()
-    return spark.read.parquet(table_folder)
+    return spark.read.parquet(table_run)
+
+
+def read_clean_table(spark: SparkSession, table_folder: str) -> DataFrame:
+    """The newest run of a clean table written by ``clean_review_table_build``."""
+    return spark.read.parquet(latest_run_folder(spark, table_folder))
+
+
+def read_quarantine(spark: SparkSession, quarantine_folder: str) -> DataFrame:
+    """The newest run of a quarantine written by ``clean_review_table_build``."""
+    return spark.read.parquet(latest_run_folder(spark, quarantine_folder))
 
 
 # ---- per-file inspection ------------------------------------------------------------
@@ -288,8 +304,9 @@ def _study_columns(scan: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` to ``path`` and reads it back: later steps reuse it without lineage."""
-    df.write.mode("overwrite").parquet(path)
+    """Writes ``df`` to the new ``path`` and reads it back: later steps reuse it without
+    lineage."""
+    df.write.mode(NEW_ONLY).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -333,14 +350,14 @@ def _long_form(clean: DataFrame) -> DataFrame:
 def _study(spark: SparkSession, scan: DataFrame, names: list[str], work_folder: str) -> DataFrame:
     rows = _study_columns(scan, names)
     clean = clean_reviews(rows).select("received_for_free", "band", "steam_purchase", "rec", "recommended")
-    return _long_form(_materialise(clean, f"{work_folder}/clean"))
+    return _long_form(_materialise(clean, f"{new_run_folder(work_folder)}/clean"))
 
 
 def multiline_review_study_job(spark: SparkSession, folder: str, work_folder: str) -> DataFrame:
     """The study's multi-line CSV job: headed read, width check, one clean, six results.
 
-    The clean rows are written once to ``work_folder/clean`` and every result reads
-    them from there; the SQL result queries them as view ``reviews``.
+    The clean rows are written once to a new run folder under ``work_folder`` and every
+    result reads them from there; the SQL result queries them as view ``reviews``.
     """
     names = X.header_names(spark, folder)
     return _study(spark, X.multiline_scan(spark, folder), names, work_folder)
@@ -356,13 +373,14 @@ def free_copy_bias_study(spark: SparkSession, folder: str, report_folder: str) -
     """From raw exports to the stratified free-against-bought test in one job.
 
     Reads the exports once (headed multi-line read), cleans, tests overall and per band,
-    writes the tests to ``report_folder/tests`` and their display texts as JSON lines
-    to ``report_folder/report``, and returns the tests.
+    writes the tests and their display texts (JSON lines) to ``tests`` and ``report`` in
+    a new run folder under ``report_folder``, and returns the tests.
     """
     names = X.header_names(spark, folder)
     clean = clean_reviews(_study_columns(X.multiline_scan(spark, folder), names))
-    tests = _materialise(significance.stratified_test(clean), f"{report_folder}/tests")
-    significance.test_report(tests).coalesce(1).write.mode("overwrite").json(f"{report_folder}/report")
+    run = new_run_folder(report_folder)
+    tests = _materialise(significance.stratified_test(clean), f"{run}/tests")
+    significance.test_report(tests).coalesce(1).write.mode(NEW_ONLY).json(f"{run}/report")
     return tests
 
 
@@ -378,6 +396,7 @@ def prefix_subset(spark: SparkSession, folder: str, out_folder: str, n: int = 1_
     files, header included, to ``out_folder``. Returns the written lines.
 
     Each cut file has one writer task, which holds at most ``n + 1`` lines.
+    ``out_folder`` must not exist yet.
     """
     subset = prefix_lines(X.export_lines(spark, folder), n, margin)
     X.write_export_files(subset, out_folder)
@@ -389,14 +408,16 @@ def subset_conclusion_job(
 ) -> DataFrame:
     """Reruns the study on leading subsets of the exports and compares each conclusion.
 
-    Every subset is written as files with their header under ``work_folder/<n>``, then
-    read back and run through the same read, clean and test as the full exports.
+    Every subset is written as files with their header under a new run folder of
+    ``work_folder``, then read back and run through the same read, clean and test as the
+    full exports.
     """
-    lines = _materialise(X.export_lines(spark, folder), f"{work_folder}/lines")
+    run = new_run_folder(work_folder)
+    lines = _materialise(X.export_lines(spark, folder), f"{run}/lines")
     names = X.header_names(spark, folder)
     frames = []
     for n in sizes:
-        sub_folder = f"{work_folder}/subset_{int(n)}"
+        sub_folder = f"{run}/subset_{int(n)}"
         X.write_export_files(prefix_lines(lines, int(n), margin), sub_folder)
         frames.append((str(int(n)), sub_folder))
     frames.append(("full", folder))

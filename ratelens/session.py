@@ -1,9 +1,21 @@
-"""Where jobs put their intermediate tables: under the cluster's checkpoint folder."""
+"""Where jobs put what they write.
 
+Jobs never delete or overwrite: every write goes to a path that does not exist yet.
+Intermediate tables go under the cluster's checkpoint folder. A job whose rerun must
+replace its output writes each run to a new ``run=<stamp>`` folder under its output
+folder, and readers take the newest run; earlier runs stay until their owner removes
+them.
+"""
+
+import datetime
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Write mode of every library write: fail rather than replace existing data.
+NEW_ONLY = "errorifexists"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; jobs never pick a local one."""
@@ -16,3 +28,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run's output, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/ratelens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def new_run_folder(base: str) -> str:
+    """A fresh ``run=<stamp>`` folder under ``base``; stamps sort in time order."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{base.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run_folder(spark: SparkSession, base: str) -> str:
+    """The newest ``run=<stamp>`` folder under ``base``, found from the file listing."""
+    runs = set()
+    for path in spark.read.format("binaryFile").load(base).inputFiles():
+        m = re.search(r"/run=([^/]+)/", path)
+        if m:
+            runs.add(m.group(1))
+    if not runs:
+        raise FileNotFoundError(f"no runs under {base}")
+    return f"{base.rstrip('/')}/run={max(runs)}"

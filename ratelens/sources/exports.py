@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.csvtext import csv_fields, empty_as_null, quote_count
-from ratelens.session import work_folder
+from ratelens.session import NEW_ONLY, work_folder
 
 # Split tables up to this many rows are broadcast to the line scan; beyond it the join
 # shuffles. One row is a few dozen bytes, so this caps the broadcast near 100 MB.
@@ -41,15 +41,15 @@ def write_export_files(lines: DataFrame, folder: str, file_col: str = "file_name
     """Writes each file's lines, in line order and newline-terminated, to ``folder``.
 
     Output is ``<folder>/<file_col>=<name>/part-*.txt``, one part file per export file:
-    all lines of a file go to one writer task, as a single file must. Replaces any
-    earlier output in ``folder``.
+    all lines of a file go to one writer task, as a single file must. ``folder`` must
+    not exist yet.
     """
     (
         lines.select(file_col, line_no_col, line_col)
         .repartition(file_col)
         .sortWithinPartitions(file_col, line_no_col)
         .select(file_col, F.col(line_col).alias("value"))
-        .write.mode("overwrite")
+        .write.mode(NEW_ONLY)
         .partitionBy(file_col)
         .text(folder)
     )
@@ -270,7 +270,7 @@ def cut_records(raw: DataFrame, out_folder: str | None = None) -> DataFrame:
     pieces = compact.mapInArrow(_cut_records, PIECE_SCHEMA).join(splits.select("sid", "path", "file_name"), "sid")
     whole = F.col("kind").isin("whole", "blank")
     pieces.withColumn("part", F.when(whole, "whole").otherwise("boundary")).drop("sid").write.mode(
-        "overwrite"
+        NEW_ONLY
     ).partitionBy("part").parquet(out)
     stored = spark.read.schema(
         "kind string, line_no long, n_lines long, text string, closed boolean, path string, file_name string, part string"

@@ -7,6 +7,8 @@ decimals, separated by single tabs. Any Hadoop-compatible folder works as the ta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelens.session import NEW_ONLY
+
 
 def rate_lines(rates: DataFrame, exposure: str = "received_for_free") -> DataFrame:
     """The text line of each rate-table row, as column ``line``."""
@@ -23,8 +25,8 @@ def rate_lines(rates: DataFrame, exposure: str = "received_for_free") -> DataFra
 
 
 def rate_table_sink(rates: DataFrame, folder: str, exposure: str = "received_for_free") -> None:
-    """Writes the rate table's lines as text part files to ``folder``, replacing it."""
-    rate_lines(rates, exposure).write.mode("overwrite").text(folder)
+    """Writes the rate table's lines as text part files to ``folder``, which must not exist."""
+    rate_lines(rates, exposure).write.mode(NEW_ONLY).text(folder)
 
 
 def read_rate_table_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Streams over export files landing in a watched folder.
 
 Each micro-batch holds whole files (the file source never splits a file across
-batches), so the batch record cutter applies unchanged inside ``foreachBatch``. A batch
-writes its output under ``batch_id=<id>`` with overwrite, so a batch replayed after a
-failure replaces its own output; the checkpoint's file log keeps a restarted stream
-from taking any file twice. Results are sums over the batch outputs.
+batches), so the batch record cutter applies unchanged inside ``foreachBatch``. Batch
+output goes through ``ratelens.streaming.commits``: a replayed batch counts once, and
+the checkpoint's file log keeps a restarted stream from taking any file twice. Results
+are sums over the committed batch outputs.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratelens.functions import rate_half_up
+from ratelens.streaming.commits import read_committed, write_batch
 from ratelens.plans.exports import _typed_clean, checked_records
 from ratelens.sources.exports import export_records_of, raw_lines_of
 
@@ -46,15 +47,15 @@ def start_export_cells_stream(
         cells = checked.groupBy("file_name", "reason", "received_for_free", "band").agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.col("rec").cast("long")).alias("pos")
         )
-        cells.write.mode("overwrite").parquet(f"{state_folder}/batch_id={batch_id}")
+        write_batch(cells, state_folder, batch_id)
 
     return _start(_file_stream(spark, watch_folder, files_per_batch), handle, checkpoint, once)
 
 
 def _cells(spark: SparkSession, state_folder: str) -> DataFrame:
-    return spark.read.schema(
-        "file_name string, reason string, received_for_free string, band string, n long, pos long, batch_id long"
-    ).parquet(state_folder)
+    return read_committed(
+        spark, state_folder, "file_name string, reason string, received_for_free string, band string, n long, pos long"
+    )
 
 
 def rate_table_from_cells(spark: SparkSession, state_folder: str) -> DataFrame:
@@ -81,10 +82,9 @@ def start_clean_ingest_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = checked_records(export_records_of(raw_lines_of(batch))).cache()
         try:
-            _typed_clean(checked).write.mode("overwrite").parquet(f"{clean_folder}/batch_id={batch_id}")
-            checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "record").write.mode(
-                "overwrite"
-            ).parquet(f"{quarantine_folder}/batch_id={batch_id}")
+            write_batch(_typed_clean(checked), clean_folder, batch_id)
+            rejected = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "record")
+            write_batch(rejected, quarantine_folder, batch_id)
         finally:
             checked.unpersist()
 
@@ -93,10 +93,16 @@ def start_clean_ingest_stream(
 
 CLEAN_TABLE_SCHEMA = (
     "file_name string, line_no long, review_id long, app_id long, recommended string, received_for_free string, "
-    "steam_purchase string, rec int, mins double, band string, batch_id long"
+    "steam_purchase string, rec int, mins double, band string"
 )
 
 
 def read_clean_table(spark: SparkSession, clean_folder: str) -> DataFrame:
     """The clean table an ingest stream has built so far."""
-    return spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(clean_folder).drop("batch_id")
+    return read_committed(spark, clean_folder, CLEAN_TABLE_SCHEMA).drop("batch_id")
+
+
+def read_quarantine(spark: SparkSession, quarantine_folder: str) -> DataFrame:
+    """The quarantined records an ingest stream has set aside so far."""
+    schema = "file_name string, line_no long, reason string, record string"
+    return read_committed(spark, quarantine_folder, schema).drop("batch_id")

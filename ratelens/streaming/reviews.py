@@ -3,7 +3,8 @@
 Both jobs are streaming aggregations whose state is one row per group: a band, or a
 calendar month and exposure. Late rows (old reviews arriving last) update their group in
 the state store; the state is bounded by the number of groups, not by the rows, so no
-watermark has to drop anything. Each trigger writes the complete current table.
+watermark has to drop anything. Each trigger commits the complete current table as a
+new snapshot (``ratelens.streaming.commits``); readers take the newest.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratelens.functions import rate_half_up
 from ratelens.operators.clean import clean_reviews
 from ratelens.operators.significance import TEST_COLUMNS, with_decision, with_overall, with_test_columns
+from ratelens.streaming.commits import read_latest_committed, write_batch
 
 
 def _review_stream(spark: SparkSession, watch_folder: str, schema, files_per_batch: int) -> DataFrame:
@@ -23,7 +25,7 @@ def _review_stream(spark: SparkSession, watch_folder: str, schema, files_per_bat
 
 def _start(agg: DataFrame, snapshot_folder: str, checkpoint: str, once: bool) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(snapshot_folder)
+        write_batch(batch, snapshot_folder, batch_id)
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -49,7 +51,9 @@ def start_band_cells_stream(
 
 def stratified_test_from_cells(spark: SparkSession, snapshot_folder: str, alpha: float = 0.05) -> DataFrame:
     """The overall and per-band test on the stream's current cells."""
-    cells = spark.read.parquet(snapshot_folder).withColumn("n", F.col("a") + F.col("b") + F.col("c") + F.col("d"))
+    cells = read_latest_committed(spark, snapshot_folder, "band string, a long, b long, c long, d long").withColumn(
+        "n", F.col("a") + F.col("b") + F.col("c") + F.col("d")
+    )
     tests = with_decision(with_test_columns(with_overall(cells, "band")), alpha)
     return tests.select(*TEST_COLUMNS).drop("rate_exposed", "rate_unexposed", "df")
 
@@ -69,5 +73,5 @@ def start_monthly_rates_stream(
 
 def monthly_rates_from_snapshot(spark: SparkSession, snapshot_folder: str) -> DataFrame:
     """month, received_for_free, n, pos and rate from the stream's current table."""
-    snap = spark.read.parquet(snapshot_folder)
+    snap = read_latest_committed(spark, snapshot_folder, "month date, received_for_free string, n long, pos long")
     return snap.select("month", "received_for_free", "n", "pos", rate_half_up("pos", "n").alias("rate"))

@@ -115,7 +115,7 @@ def test_rate_job_counts_and_text(spark, edge_folder, small_splits):
 
 def test_write_then_read_round_trip(spark, edge_folder, small_splits):
     lines = X.export_lines(spark, edge_folder)
-    out = tempfile.mkdtemp(prefix="roundtrip-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="roundtrip-", dir="/tmp") + "/files"
     X.write_export_files(lines, out)
     again = X.export_lines(spark, out)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in lines.collect())
@@ -130,7 +130,7 @@ def test_native_multiline_reader_keeps_the_same_records(spark, edge_folder):
 
 
 def test_prefix_subset_cuts_physical_lines(spark, edge_folder):
-    out = tempfile.mkdtemp(prefix="subset-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="subset-", dir="/tmp") + "/cut"
     rows = jobs.prefix_subset(spark, edge_folder, out, n=5, margin=2).orderBy("line_no").collect()
     expected = edge_case_text().split("\n")[:4]
     assert [r.line for r in rows] == expected and [r.line_no for r in rows] == [1, 2, 3, 4]
@@ -143,3 +143,21 @@ def test_subset_conclusion_drops_records_cut_by_the_boundary(spark, edge_folder)
     assert (got["5"].records, got["10"].records, got["full"].records) == (3, 6, 9)
     assert got["full"].sign_reversed is False
     assert got["5"].diff_pp is None and got["5"].sign_reversed is None
+
+
+def test_jobs_never_replace_existing_output(spark, edge_folder):
+    out = tempfile.mkdtemp(prefix="nooverwrite-", dir="/tmp")
+    jobs.distributed_rate_table_job(spark, edge_folder, out)
+    with pytest.raises(Exception):
+        jobs.distributed_rate_table_job(spark, edge_folder, out)
+    assert jobs.record_counts(spark, out).count() == 1
+
+
+def test_clean_table_rerun_replaces_what_readers_see(spark, edge_folder):
+    base = tempfile.mkdtemp(prefix="cleanruns-", dir="/tmp")
+    first = jobs.clean_review_table_build(spark, edge_folder, base + "/clean", base + "/quarantine").count()
+    second = jobs.clean_review_table_build(spark, edge_folder, base + "/clean", base + "/quarantine").count()
+    runs = [d for d in os.listdir(base + "/clean") if d.startswith("run=")]
+    assert len(runs) == 2
+    assert jobs.read_clean_table(spark, base + "/clean").count() == first == second == 10
+    assert jobs.read_quarantine(spark, base + "/quarantine").count() == 10

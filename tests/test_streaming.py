@@ -71,3 +71,18 @@ def test_review_streams_fold_late_rows_into_their_groups(spark):
     total = sum(n for n, _ in months.values())
     tests = {r.stratum: r for r in review_streams.stratified_test_from_cells(spark, base + "/bands").collect()}
     assert tests["overall"].n == total
+
+
+def test_a_replayed_batch_counts_once(spark):
+    from ratelens.streaming.commits import read_committed, read_latest_committed, write_batch
+
+    folder = tempfile.mkdtemp(prefix="commits-", dir="/tmp") + "/state"
+    rows = spark.createDataFrame([("x", 1), ("y", 2)], "k string, v long")
+    write_batch(rows, folder, 0)
+    write_batch(rows, folder, 0)  # the same batch again, as after a failure
+    write_batch(rows.filter("k = 'x'"), folder, 1)
+    # An attempt without its commit marker, as when a task dies mid-write.
+    rows.write.parquet(f"{folder}/batch_id=2/attempt=unfinished")
+    got = sorted(tuple(r) for r in read_committed(spark, folder, "k string, v long").collect())
+    assert got == [("x", 1, 0), ("x", 1, 1), ("y", 2, 0)]
+    assert [tuple(r) for r in read_latest_committed(spark, folder, "k string, v long").collect()] == [("x", 1)]
