@@ -83,6 +83,6 @@ def test_a_replayed_batch_counts_once(spark):
     write_batch(rows.filter("k = 'x'"), folder, 1)
     # An attempt without its commit marker, as when a task dies mid-write.
     rows.write.parquet(f"{folder}/batch_id=2/attempt=unfinished")
-    got = sorted(tuple(r) for r in read_committed(spark, folder, "k string, v long").collect())
+    got = sorted(tuple(r) for r in read_committed(spark, folder, "k string, v long").select("k", "v", "batch_id").collect())
     assert got == [("x", 1, 0), ("x", 1, 1), ("y", 2, 0)]
     assert [tuple(r) for r in read_latest_committed(spark, folder, "k string, v long").collect()] == [("x", 1)]
