@@ -121,6 +121,7 @@ def test_report_formats(spark):
 
 
 def test_count_tables_validity(spark):
+    # Made-up count tables, one per validity case.
     rows = [
         (1, "s", "overall", 5, 10, 3, 10),
         (2, "s", "overall", 11, 10, 3, 10),  # more positives than rows

@@ -13,6 +13,7 @@ from ratelens.plans import reviews
 
 
 def _rows(n, seed=3):
+    """Made-up review rows with gaps in row_index and dirty flags and playtimes."""
     rng = random.Random(seed)
     out = []
     for i in range(n):
