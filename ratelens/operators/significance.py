@@ -183,6 +183,48 @@ def rate_difference_by_year(clean: DataFrame, exposure: str = EXPOSURE, ts: str
     return with_test_columns(cells).select("year", *CELLS, "n", "diff_pp", "chi2", "p")
 
 
+def mantel_haenszel(cells: DataFrame) -> DataFrame:
+    """Cochran-Mantel-Haenszel test of exposure against outcome, pooled over strata.
+
+    ``cells`` holds a, b, c, d per stratum. One row: the number of strata used (those
+    with at least two rows), n, chi2 (no continuity correction, one degree of freedom),
+    p, the Mantel-Haenszel common odds ratio and the Mantel-Haenszel risk difference in
+    percentage points. Each stratum adds its own terms, so the sums are one small
+    aggregate over the cells; a hot stratum weighs by its size and nothing more.
+    """
+    a, b, c, d = (F.col(x).cast("double") for x in CELLS)
+    n = a + b + c + d
+    exposed, unexposed, positive, negative = a + b, c + d, a + c, b + d
+    used = n >= 2
+    terms = cells.select(
+        F.when(used, F.lit(1)).alias("_k"),
+        F.when(used, n).alias("_n"),
+        F.when(used, a).alias("_a"),
+        F.when(used, exposed * positive / n).alias("_e"),
+        F.when(used, exposed * unexposed * positive * negative / (n * n * (n - 1))).alias("_v"),
+        F.when(used, a * d / n).alias("_r"),
+        F.when(used, b * c / n).alias("_s"),
+        F.when(used, (a * unexposed - c * exposed) / n).alias("_dn"),
+        F.when(used, exposed * unexposed / n).alias("_dw"),
+    )
+    sums = terms.agg(*[F.sum(x).alias(x) for x in ("_k", "_n", "_a", "_e", "_v", "_r", "_s", "_dn", "_dw")])
+    dev = F.col("_a") - F.col("_e")
+    chi2 = F.when(F.col("_v") > 0, dev * dev / F.col("_v"))
+    return sums.select(
+        F.coalesce(F.col("_k"), F.lit(0)).cast("long").alias("strata"),
+        F.coalesce(F.col("_n"), F.lit(0.0)).cast("long").alias("n"),
+        chi2.alias("chi2"),
+        p_value_expr(chi2).alias("p"),
+        F.when(F.col("_s") > 0, F.col("_r") / F.col("_s")).alias("odds_ratio"),
+        F.when(F.col("_dw") > 0, F.lit(100.0) * F.col("_dn") / F.col("_dw")).alias("diff_pp"),
+    )
+
+
+def mantel_haenszel_test(clean: DataFrame, strata: str = "band", exposure: str = EXPOSURE) -> DataFrame:
+    """The free-against-bought Mantel-Haenszel test with ``strata`` held fixed."""
+    return mantel_haenszel(contingency_2x2(clean, exposure, "True", by=(strata,)))
+
+
 # ---- transcribed count tables -------------------------------------------------------
 
 def count_table_cells(tables: DataFrame) -> DataFrame:

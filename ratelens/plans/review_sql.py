@@ -264,6 +264,34 @@ EARLY_ACCESS_STRATIFIED_TEST_SQL = (
     + ")"
 )
 
+def _mantel_haenszel(strata: str) -> str:
+    terms = """
+  SELECT 1 AS k, n, a,
+         CAST(a + b AS DOUBLE) * (a + c) / n AS e,
+         CAST(a + b AS DOUBLE) * (c + d) * (a + c) * (b + d) / (CAST(n AS DOUBLE) * n * (n - 1)) AS v,
+         CAST(a AS DOUBLE) * d / n AS r, CAST(b AS DOUBLE) * c / n AS s,
+         (CAST(a AS DOUBLE) * (c + d) - CAST(c AS DOUBLE) * (a + b)) / n AS dn,
+         CAST(a + b AS DOUBLE) * (c + d) / n AS dw
+  FROM cells WHERE n >= 2"""
+    chi2 = "CASE WHEN sum(v) > 0 THEN power(sum(a) - sum(e), 2) / sum(v) END"
+    return (
+        "WITH " + _CLEAN + "," + _cells("TRUE", "received_for_free = 'True'", strata, "stratum")
+        + f""",
+terms AS ({terms}),
+pooled AS (
+  SELECT CAST(coalesce(sum(k), 0) AS BIGINT) AS strata, CAST(coalesce(sum(n), 0) AS BIGINT) AS n,
+         {chi2} AS chi2,
+         CASE WHEN sum(s) > 0 THEN sum(r) / sum(s) END AS odds_ratio,
+         CASE WHEN sum(dw) > 0 THEN 100 * sum(dn) / sum(dw) END AS diff_pp
+  FROM terms
+)
+SELECT strata, n, chi2, {_p_value('chi2')} AS p, odds_ratio, diff_pp FROM pooled"""
+    )
+
+
+MANTEL_HAENSZEL_BY_BAND_SQL = _mantel_haenszel("band")
+MANTEL_HAENSZEL_BY_APP_SQL = _mantel_haenszel("app_id")
+
 STRATIFIED_TEST_BY_LANGUAGE_SQL = (
     "WITH " + _CLEAN + "," + _cells("TRUE", "received_for_free = 'True'", "language", "language")
     + "," + _tests_from_cells("cells", "language")
@@ -379,6 +407,8 @@ SQL_BY_QUERY = {
     "rate_difference_by_year": RATE_DIFFERENCE_BY_YEAR_SQL,
     "stratified_test_by_language": STRATIFIED_TEST_BY_LANGUAGE_SQL,
     "early_access_stratified_test": EARLY_ACCESS_STRATIFIED_TEST_SQL,
+    "mantel_haenszel_by_band": MANTEL_HAENSZEL_BY_BAND_SQL,
+    "mantel_haenszel_by_app": MANTEL_HAENSZEL_BY_APP_SQL,
     "prefix_sensitivity": PREFIX_SENSITIVITY_SQL,
     "prefix_stratified_sensitivity": PREFIX_STRATIFIED_SENSITIVITY_SQL,
     "rate_difference": RATE_DIFFERENCE_SQL,

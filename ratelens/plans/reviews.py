@@ -180,6 +180,16 @@ def early_access_stratified_test(spark: SparkSession, folder: str) -> DataFrame:
     return significance.early_access_stratified_test(_clean(spark, folder))
 
 
+def mantel_haenszel_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Free-against-bought effect pooled over playtime bands (Mantel-Haenszel)."""
+    return significance.mantel_haenszel_test(_clean(spark, folder), "band")
+
+
+def mantel_haenszel_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Free-against-bought effect pooled over titles, so no title dominates by volume."""
+    return significance.mantel_haenszel_test(_clean(spark, folder), "app_id")
+
+
 def rate_difference_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Free-against-bought test per year of writing."""
     return significance.rate_difference_by_year(_clean(spark, folder))

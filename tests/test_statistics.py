@@ -137,3 +137,19 @@ def test_count_tables_validity(spark):
     assert got[3].a is None and got[3].p is None
     assert got[4].rate_exposed is None and math.isclose(got[4].rate_unexposed, 0.3) and got[4].chi2 is None
     assert got[4].stratum == " 1_Under1h"
+
+
+def test_mantel_haenszel_reduces_to_the_plain_test_on_one_stratum(spark):
+    a, b, c, d = 90, 10, 30, 70
+    one = significance.mantel_haenszel(_cells(spark, [("s", a, b, c, d)])).collect()[0]
+    n = a + b + c + d
+    pearson = n * (a * d - b * c) ** 2 / ((a + b) * (c + d) * (a + c) * (b + d))
+    assert one.strata == 1 and one.n == n
+    assert math.isclose(one.chi2, pearson * (n - 1) / n, rel_tol=1e-12)
+    assert math.isclose(one.odds_ratio, a * d / (b * c), rel_tol=1e-12)
+    assert math.isclose(one.diff_pp, 100 * (a / (a + b) - c / (c + d)), rel_tol=1e-12)
+    assert math.isclose(one.p, math.erfc(math.sqrt(one.chi2 / 2)), rel_tol=1e-9)
+    # Identical strata pool to the same odds ratio and difference.
+    two = significance.mantel_haenszel(_cells(spark, [("s", a, b, c, d), ("t", a, b, c, d), ("u", 1, 0, 0, 0)])).collect()[0]
+    assert two.strata == 2 and two.n == 2 * n
+    assert math.isclose(two.odds_ratio, one.odds_ratio) and math.isclose(two.diff_pp, one.diff_pp)
