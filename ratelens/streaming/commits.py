@@ -34,7 +34,7 @@ def _committed(spark: SparkSession, folder: str) -> DataFrame:
 def read_committed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Rows of one committed attempt of every batch, with ``batch_id``."""
     data = spark.read.schema(f"{schema}, batch_id long, attempt string").parquet(folder)
-    return data.join(F.broadcast(_committed(spark, folder)), ["batch_id", "attempt"]).drop("attempt")
+    return data.join(_committed(spark, folder), ["batch_id", "attempt"]).drop("attempt")
 
 
 def read_latest_committed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -42,4 +42,4 @@ def read_latest_committed(spark: SparkSession, folder: str, schema: str) -> Data
     last = _committed(spark, folder).agg(F.max("batch_id").alias("batch_id"))
     chosen = _committed(spark, folder).join(last, "batch_id")
     data = spark.read.schema(f"{schema}, batch_id long, attempt string").parquet(folder)
-    return data.join(F.broadcast(chosen), ["batch_id", "attempt"]).drop("batch_id", "attempt")
+    return data.join(chosen, ["batch_id", "attempt"]).drop("batch_id", "attempt")
