@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from ratelens.functions.csvtext import csv_fields, empty_as_null, quote_count
 from ratelens.session import NEW_ONLY, work_folder
 
-# Split tables up to this many rows are broadcast to the line scan; beyond it the join
-# shuffles. One row is a few dozen bytes, so this caps the broadcast near 100 MB.
-SPLIT_TABLE_BROADCAST_ROWS = 2_000_000
+# Split tables up to this size are broadcast to the line scan; beyond it the join
+# shuffles. The size is measured on the table: its paths and names plus six numbers per
+# split. At 128 MB splits, 256 MB of split table covers roughly 180 TB of input.
+SPLIT_TABLE_BROADCAST_BYTES = 256 * 1024 * 1024
 
 # Number of fields of a well-formed review record.
 RECORD_WIDTH = 23
@@ -104,7 +105,8 @@ def _numbered(raw: DataFrame):
     used beyond the broadcast limit keeps each split within one task.
     """
     splits = split_table(raw).checkpoint(eager=True)
-    broadcast = splits.count() <= SPLIT_TABLE_BROADCAST_ROWS
+    size = splits.agg(F.sum(F.length("path") + F.length("file_name") + F.lit(48))).first()[0] or 0
+    broadcast = size <= SPLIT_TABLE_BROADCAST_BYTES
     side = F.broadcast(splits) if broadcast else splits
     joined = raw.join(side.drop("file_name"), ["path", "block"])
     lines = joined.select(

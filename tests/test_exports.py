@@ -161,3 +161,18 @@ def test_clean_table_rerun_replaces_what_readers_see(spark, edge_folder):
     assert len(runs) == 2
     assert jobs.read_clean_table(spark, base + "/clean").count() == first == second == 10
     assert jobs.read_quarantine(spark, base + "/quarantine").count() == 10
+
+
+def test_records_are_the_same_when_the_split_table_is_shuffled(spark, small_splits, monkeypatch):
+    rng = random.Random(17)
+    folder = tempfile.mkdtemp(prefix="shuffled-", dir="/tmp")
+    texts = {f"reviews_{i:05d}.csv": random_export(rng, 80, i * 1000, cut_off=(i == 0)) for i in range(2)}
+    write_files(folder, texts)
+    monkeypatch.setattr(X, "SPLIT_TABLE_BROADCAST_BYTES", 0)
+    got = _records(spark, folder)
+    expected = {(name, k): v for name, text in texts.items() for k, v in csv_oracle(text).items()}
+    assert set(got) == set(expected)
+    for key, (n_lines, body, width) in expected.items():
+        assert (got[key].n_lines, got[key].record, got[key].n_fields) == (n_lines, body, width)
+    lines = {(r.file_name, r.line_no): r.line for r in X.export_lines(spark, folder).collect()}
+    assert lines == {(n, i + 1): line for n, t in texts.items() for i, line in enumerate(t.split("\n")[:-1])}
