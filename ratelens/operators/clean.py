@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.functions import band_left, band_right, flag_filter, flag_indicator_expr, is_flag, minutes_expr
+from ratelens.functions.playtime import finite_minutes, looks_numeric
 
 OUTCOME = "recommended"
 EXPOSURE = "received_for_free"
@@ -33,9 +34,16 @@ def flag_indicator(df: DataFrame, col: str = OUTCOME, out: str = "rec") -> DataF
     return df.filter(flag_filter(col)).withColumn(out, flag_indicator_expr(col))
 
 
+def _parsed_minutes(df: DataFrame, col: str, out: str) -> DataFrame:
+    # The regex runs once, in the first filter; the cheap cast may repeat where Catalyst
+    # inlines ``out`` into the second filter.
+    rows = df.filter(looks_numeric(col)).withColumn(out, F.col(col).try_cast("double"))
+    return rows.filter(finite_minutes(F.col(out)).isNotNull())
+
+
 def measure_parse_filter(df: DataFrame, col: str = MEASURE, out: str = "mins") -> DataFrame:
     """Rows whose playtime text is a finite, non-negative number, with ``out`` in minutes."""
-    return df.withColumn(out, minutes_expr(col)).filter(F.col(out).isNotNull())
+    return _parsed_minutes(df, col, out)
 
 
 def band_left_closed(df: DataFrame, col: str = "mins", out: str = "band", **kw) -> DataFrame:
@@ -67,9 +75,9 @@ def clean_reviews(
     Other input columns pass through, so callers select what they need and the scan reads
     only that.
     """
+    flagged = df.filter(flag_filter(outcome) & flag_filter(exposure))
     return (
-        df.withColumn("mins", minutes_expr(measure))
-        .filter(flag_filter(outcome) & flag_filter(exposure) & F.col("mins").isNotNull())
+        _parsed_minutes(flagged, measure, "mins")
         .withColumn("rec", flag_indicator_expr(outcome))
         .withColumn("band", band_left(F.col("mins")))
     )
