@@ -8,14 +8,23 @@ def repeated_review_audit(reviews: DataFrame, key: str = "review_id", position:
     """Review ids on two or more rows: copies, distinct versions, first and last position.
 
     A version is a distinct row when ``position`` is ignored, nulls equal to nulls. Rows
-    are compared through a SHA-256 digest of their canonical JSON, so shuffles carry 32
-    bytes per row instead of the review text. The count runs in two levels: per id and
+    are compared through a 128-bit digest (two seeded 64-bit xxhash values over every
+    column and its null flag, so a null cannot shift into a neighbour), so shuffles carry
+    16 bytes per row instead of the review text; two different rows of one id share a
+    digest with odds near 2^-128. The count runs in two levels: per id and
     digest (identical copies merge map-side), then per id, where the map-side partial
     aggregate sends at most one row per id from each task, so an id holding a third of
     all rows, in any number of versions, never lands whole in one task.
     """
-    others = [c for c in reviews.columns if c != position]
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in others])), 256)
+    parts = []
+    for field in reviews.schema.fields:
+        if field.name == position:
+            continue
+        value = F.col(field.name)
+        if field.dataType.typeName() in ("double", "float"):
+            value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # -0.0 equals 0.0
+        parts += [value, F.col(field.name).isNull()]
+    digest = F.struct(F.xxhash64(F.lit(1), *parts).alias("h1"), F.xxhash64(F.lit(2), *parts).alias("h2"))
     slim = reviews.select(key, position, "timestamp_updated", digest.alias("_digest"))
     per_version = slim.groupBy(key, "_digest").agg(
         F.count(F.lit(1)).alias("_copies"),
