@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions import band_right, flag_filter, minutes_expr, rate_half_up
-from ratelens.operators.clean import EXPOSURE, OUTCOME, PURCHASE, clean_reviews
+from ratelens.operators.clean import EXPOSURE, OUTCOME, PURCHASE
 
 # SQL text of the free-against-bought rate over the clean rows registered as `reviews`.
 RATE_BY_EXPOSURE_SQL = """
@@ -162,8 +162,3 @@ def rate_table_by_app(clean: DataFrame, apps: DataFrame, exposure: str = EXPOSUR
     rates = rate_by(clean, ["app_id", exposure])
     names = apps.select("app_id", "app_name")
     return rates.join(names, "app_id", "left").select("app_id", "app_name", exposure, "n", "pos", "rate")
-
-
-def clean_from_reviews(reviews: DataFrame) -> DataFrame:
-    """clean_reviews with the export's default column names."""
-    return clean_reviews(reviews)

@@ -340,12 +340,6 @@ def multiline_scan(spark: SparkSession, folder: str, width: int = RECORD_WIDTH)
     )
 
 
-def named_columns(scan: DataFrame, names: list[str]) -> DataFrame:
-    """The ``fields`` array of a scan as one column per header name."""
-    cols = [F.get(F.col("fields"), i).alias(n) for i, n in enumerate(names)]
-    return scan.select("path", "file_name", "line_no", *cols)
-
-
 def line_split_scan(spark: SparkSession, folder: str, width: int = RECORD_WIDTH) -> DataFrame:
     """Line-by-line CSV read: every non-blank physical line after a file's first, parsed
     alone, kept when it yields exactly ``width`` fields.
