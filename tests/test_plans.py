@@ -33,3 +33,30 @@ def test_rate_table_scan_is_pruned_and_pushed(spark, data_root):
     plan = _plan(reviews.rate_table(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<recommended:string,received_for_free:string,author_playtime_at_review:string>" in plan
     assert "In(recommended" in plan and "In(received_for_free" in plan
+
+
+WINDOWED_QUERIES = [
+    "class_balance", "exposure_band_mix", "ordered_result", "stratified_test", "purchase_stratified_test",
+    "test_report", "prefix_sensitivity", "prefix_stratified_sensitivity", "random_sample_sensitivity",
+    "exposure_purchase_overlap", "early_access_stratified_test",
+]
+
+
+@pytest.mark.parametrize("name", WINDOWED_QUERIES)
+def test_single_partition_steps_see_only_aggregated_rows(spark, data_root, name):
+    df = getattr(reviews, name)(spark, f"{data_root}/sf0.001")
+    df.collect()
+    lines = _plan(df).split("\n")
+    for i, line in enumerate(lines):
+        if "SinglePartition" not in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        below = []
+        for nxt in lines[i + 1:]:
+            if len(nxt) - len(nxt.lstrip(" :+-")) <= depth:
+                break
+            below.append(nxt)
+        text = "\n".join(below)
+        assert "HashAggregate" in text or "LocalTableScan" in text, text
+        if "Scan parquet" in text:
+            assert text.index("HashAggregate") < text.index("Scan parquet"), text
