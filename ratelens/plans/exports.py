@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions import band_left, flag_indicator_expr, is_flag, minutes_expr, rate_half_up
+from ratelens.functions.csvtext import csv_fields
 from ratelens.operators import rates, significance
 from ratelens.operators.clean import clean_reviews
 from ratelens.sources import exports as X
@@ -232,6 +233,31 @@ def export_file_health(spark: SparkSession, folder: str) -> DataFrame:
     ).drop("path")
 
 
+def export_header_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, whether its header names and order equal the first file's.
+
+    The study jobs take columns by the first file's header, so a file whose header
+    differs would be read under the wrong names. Columns: file_name, n_fields,
+    matches_first, first_difference (0-based index of the first differing name, or the
+    shorter length when one header extends the other; null when they match).
+    """
+    first = X.header_names(spark, folder)
+    expected = F.array(*[F.lit("" if n.startswith("_c") else n) for n in first])
+    headers = X.numbered_lines(spark, folder).filter(F.col("line_no") == 1).select(
+        "file_name", csv_fields("line").alias("names")
+    )
+    diff_at = F.array_position(
+        F.zip_with("names", expected, lambda a, b: F.coalesce(a == b, F.lit(False))), F.lit(False)
+    )
+    matches = F.col("names") == expected
+    return headers.select(
+        "file_name",
+        F.size("names").cast("int").alias("n_fields"),
+        matches.alias("matches_first"),
+        F.when(~matches, (diff_at - 1).cast("int")).alias("first_difference"),
+    )
+
+
 def long_field_records(spark: SparkSession, folder: str, limit: int = FIELD_SIZE_LIMIT) -> DataFrame:
     """Fields of complete records longer than ``limit`` characters."""
     records = X.export_records(spark, folder).filter(

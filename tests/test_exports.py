@@ -176,3 +176,18 @@ def test_records_are_the_same_when_the_split_table_is_shuffled(spark, small_spli
         assert (got[key].n_lines, got[key].record, got[key].n_fields) == (n_lines, body, width)
     lines = {(r.file_name, r.line_no): r.line for r in X.export_lines(spark, folder).collect()}
     assert lines == {(n, i + 1): line for n, t in texts.items() for i, line in enumerate(t.split("\n")[:-1])}
+
+
+def test_header_consistency_flags_a_renamed_column(spark):
+    from tests.csvfixtures import HEADER, encode, record
+
+    folder = tempfile.mkdtemp(prefix="headers-", dir="/tmp")
+    renamed = list(HEADER)
+    renamed[8] = "recommended_flag"
+    write_files(folder, {
+        "a.csv": encode([HEADER, record(1)]),
+        "b.csv": encode([renamed, record(2)]),
+        "c.csv": encode([HEADER[:22], record(3)]),
+    })
+    got = {r.file_name: (r.n_fields, r.matches_first, r.first_difference) for r in jobs.export_header_consistency(spark, folder).collect()}
+    assert got == {"a.csv": (23, True, None), "b.csv": (23, False, 8), "c.csv": (22, False, 22)}
