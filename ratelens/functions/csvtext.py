@@ -9,13 +9,19 @@ a quoted field left open runs to the end of the text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The inside of a quoted field. Possessive, so that it takes no stack however many doubled
+# quotes a field holds.
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+
 # One field per match, applied to the text with a comma put in front so that every match
-# consumes the separator before its field: a quoted field (doubled quotes allowed,
-# possibly left open to the end) or a run of non-commas. The quoted branch loops once
-# per doubled quote, not per character, so very long fields do not exhaust the stack.
-FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*(?:"|\z)|[^,]*)'
+# consumes the separator before its field: a quoted field, with any text that follows its
+# closing quote, or left open to the end; or a run of non-commas.
+FIELD_PATTERN = rf',("{_QUOTED}(?:"[^,]*+|\z)|[^,]*+)'
+
+_CLOSED_QUOTED = rf'^"{_QUOTED}"\z'
 
-_CLOSED_QUOTED = r'^"[^"]*(?:""[^"]*)*"\z'
+# Fields that end in their line, each with its comma, and then a field left open.
+_OPENS = rf'(?:(?:"{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+"{_QUOTED}\z'
 
 
 def _col(c):
@@ -28,11 +34,16 @@ def raw_fields(text) -> Column:
 
 
 def unquote(token: Column) -> Column:
-    """A field's value: surrounding quotes removed and doubled quotes undone."""
-    quoted = token.startswith('"')
-    closed = token.rlike(_CLOSED_QUOTED)
-    body = F.when(closed, token.substr(F.lit(2), F.length(token) - 2)).otherwise(token.substr(F.lit(2), F.length(token)))
-    return F.when(quoted, F.replace(body, F.lit('""'), F.lit('"'))).otherwise(token)
+    """A field's value: surrounding quotes removed and doubled quotes undone. Text after
+    the closing quote belongs to the value as it is."""
+    undouble = lambda x: F.replace(x, F.lit('""'), F.lit('"'))
+    inside = F.regexp_extract(token, f'^"({_QUOTED})', 1)
+    rest = token.substr(F.length(inside) + 3, F.length(token))
+    return (
+        F.when(~token.startswith('"'), token)
+        .when(token.rlike(_CLOSED_QUOTED), undouble(token.substr(F.lit(2), F.length(token) - 2)))
+        .otherwise(F.concat(undouble(inside), rest))
+    )
 
 
 def csv_fields(text) -> Column:
@@ -45,7 +56,10 @@ def empty_as_null(fields: Column) -> Column:
     return F.transform(fields, lambda x: F.when(x != "", x))
 
 
-def quote_count(text) -> Column:
-    """Number of double-quote characters in the text."""
-    t = _col(text)
-    return F.length(t) - F.length(F.replace(t, F.lit('"'), F.lit("")))
+def open_after(line, inside: bool) -> Column:
+    """Whether a quoted field is open at the end of a line that was entered inside or
+    outside one. A quote within an unquoted field is plain text and opens nothing."""
+    outside = _col(line).rlike(f"^{_OPENS}")
+    if not inside:
+        return outside
+    return _col(line).rlike(rf'^{_QUOTED}(?:\z|"[^,]*+,{_OPENS})')

@@ -215,14 +215,16 @@ def export_file_health(spark: SparkSession, folder: str) -> DataFrame:
     if len(spark.read.text(folder).inputFiles()) <= HEADER_BROADCAST_FILES:
         headers = F.broadcast(headers)
     rows = X.with_fields(
-        cut.join(headers, "path", "left").withColumn("_end", F.col("line_no") + F.col("n_lines") - 1),
+        cut.join(headers, "path", "left"),
         keep_header=True,
     )
     counted = (F.col("line_no") > 1)
     longest = F.array_max(F.transform("fields", lambda v: F.length(v)))
-    return rows.groupBy("path").agg(
+    # Blank lines are no records, but they are lines, also at the end of a file.
+    ends = cut.groupBy("path").agg(F.max(F.col("line_no") + F.col("n_lines") - 1).alias("physical_lines"))
+    return rows.join(ends, "path").groupBy("path").agg(
         F.first("file_name").alias("file_name"),
-        F.max("_end").alias("physical_lines"),
+        F.first("physical_lines").alias("physical_lines"),
         F.count_if(counted).alias("records"),
         F.count_if(counted & (F.col("record") == F.col("_header"))).alias("header_repeats"),
         F.count_if(counted & F.col("complete") & (F.col("n_fields") < X.RECORD_WIDTH)).alias("short_records"),
@@ -241,11 +243,12 @@ def export_header_consistency(spark: SparkSession, folder: str) -> DataFrame:
     matches_first, first_difference (0-based index of the first differing name, or the
     shorter length when one header extends the other; null when they match).
     """
-    first = X.header_names(spark, folder)
-    expected = F.array(*[F.lit("" if n.startswith("_c") else n) for n in first])
-    headers = X.numbered_lines(spark, folder).filter(F.col("line_no") == 1).select(
-        "file_name", csv_fields("line").alias("names")
+    expected = F.array(*[F.lit(n) for n in X.header_fields(spark, folder)])
+    # A file's first line is the first of its first split; no other line is parsed.
+    firsts = X.raw_lines(spark, folder).filter(F.col("block") == 0).groupBy("path").agg(
+        F.min(F.struct("rid", "file_name", "line")).alias("h")
     )
+    headers = firsts.select("h.file_name", csv_fields("h.line").alias("names"))
     diff_at = F.array_position(
         F.zip_with("names", expected, lambda a, b: F.coalesce(a == b, F.lit(False))), F.lit(False)
     )
@@ -276,8 +279,7 @@ def scan_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     header are left out of every mode. ``scan_partitions`` is the text scan's input
     partition count, which all three modes share here.
     """
-    names = X.header_names(spark, folder)
-    header = ",".join("" if n.startswith("_c") else n for n in names)
+    header = ",".join(X.header_fields(spark, folder))
     parts = spark.read.text(folder).rdd.getNumPartitions()
 
     def mode_count(name, scan):

@@ -4,15 +4,13 @@ An export folder holds one text file per export, either directly or in the layou
 ``write_export_files`` produces (``<folder>/file_name=<name>/part-...``). Files are read
 with ``spark.read.text`` and split across many tasks like any text file.
 
-Line numbers and record boundaries need what happened earlier in the file. Both come
-from a small per-split table (one row per input split: line count, quote count, first
-row id) whose running sums give each split its first line number and its quote parity
-on entry. A line starts a record when the quotes before it are even. Records that end in
-the split they start in are cut inside that split's task; only the pieces of records
-that cross a split boundary (at most two per split) are shuffled and stitched.
-
-Quote parity assumes balanced quoting, as a CSV writer produces: a stray quote outside
-a quoted field flips the parity for the rest of its file.
+Line numbers and record boundaries need what happened earlier in the file. Each input
+split is therefore cut in one pass as if entered outside a quoted field and as if entered
+inside one; the two agree from the first line that closes a field on, so little is kept
+twice. A small table with a row per split then says how each split was really entered and
+at which line, and picks the right pieces. As nothing is scanned again, it does not matter
+how Spark would split the files another time. Records that cross a split boundary (at most
+two pieces per split) are stitched together.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratelens.functions.csvtext import csv_fields, empty_as_null, quote_count
+from ratelens.functions.csvtext import csv_fields, empty_as_null, open_after
 from ratelens.session import NEW_ONLY, work_folder
 
 # Split tables up to this size are broadcast to the line scan; beyond it the join
@@ -34,7 +32,12 @@ SPLIT_TABLE_BROADCAST_BYTES = 256 * 1024 * 1024
 # Number of fields of a well-formed review record.
 RECORD_WIDTH = 23
 
-PIECE_SCHEMA = "kind string, sid long, line_no long, n_lines long, text string, closed boolean"
+# Pieces of splits: ``entry`` is 1 or 0 for pieces that hold if the split is entered inside
+# a quoted field or not, -1 for both. Lines count from 1 in each split.
+PIECE_SCHEMA = (
+    "kind string, entry int, path string, file_name string, block long, line_no long, "
+    "n_lines long, text string, closed boolean, exits int"
+)
 
 
 def write_export_files(lines: DataFrame, folder: str, file_col: str = "file_name",
@@ -61,7 +64,9 @@ def raw_lines_of(text: DataFrame) -> DataFrame:
     folder is partitioned by it) with their file, split and a row id increasing within
     each split. Works on a batch read and on a streaming micro-batch alike."""
     path = F.col("_metadata.file_path")
-    name = F.col("file_name") if "file_name" in text.columns else F.regexp_extract(path, r"([^/]+)$", 1)
+    name = F.col("file_name") if "file_name" in text.columns else F.url_decode(
+        F.replace(F.regexp_extract(path, r"([^/]+)$", 1), F.lit("+"), F.lit("%2B"))
+    )
     return text.select(
         path.alias("path"),
         name.cast("string").alias("file_name"),
@@ -71,64 +76,41 @@ def raw_lines_of(text: DataFrame) -> DataFrame:
     )
 
 
+def read_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines ended by a line feed only; carriage returns are part of the text."""
+    return spark.read.option("lineSep", "\n").text(folder)
+
+
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Physical lines of the exports under ``folder``; see ``raw_lines_of``."""
-    return raw_lines_of(spark.read.text(folder))
+    return raw_lines_of(read_text(spark, folder))
 
 
-def split_table(raw: DataFrame) -> DataFrame:
-    """One row per input split: its id, first line number, entry quote parity and first
-    row id."""
-    per_split = raw.groupBy("path", "block").agg(
-        F.first("file_name").alias("file_name"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(quote_count("line")).alias("quotes"),
-        F.min("rid").alias("first_rid"),
-    )
-    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return per_split.select(
-        "path",
-        "file_name",
-        "block",
-        "first_rid",
-        (F.coalesce(F.sum("n_lines").over(before), F.lit(0)) + 1).alias("first_line"),
-        F.pmod(F.coalesce(F.sum("quotes").over(before), F.lit(0)), F.lit(2)).cast("int").alias("entry_parity"),
-    ).withColumn("sid", F.monotonically_increasing_id())
-
-
-def _numbered(raw: DataFrame):
-    """Numbered lines, the split table, and whether that table is broadcast.
-
-    The split table is checkpointed eagerly in the shared checkpoint folder, not cached:
-    a cached plan would be reused by a later read of the same folder under other split
-    settings. A broadcast join keeps each task's lines in file order; the shuffle join
-    used beyond the broadcast limit keeps each split within one task.
-    """
-    splits = split_table(raw).checkpoint(eager=True)
-    size = splits.agg(F.sum(F.length("path") + F.length("file_name") + F.lit(48))).first()[0] or 0
-    broadcast = size <= SPLIT_TABLE_BROADCAST_BYTES
-    side = F.broadcast(splits) if broadcast else splits
-    joined = raw.join(side.drop("file_name"), ["path", "block"])
-    lines = joined.select(
-        "sid", "path", "file_name", "block",
-        (F.col("first_line") + F.col("rid") - F.col("first_rid")).alias("line_no"),
-        "entry_parity", "line",
-    )
-    return lines, side, broadcast
+def _with_splits(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """``rows`` joined with the table of splits, broadcast up to its measured limit."""
+    size = splits.agg(F.sum(F.length("path") + F.lit(48))).first()[0] or 0
+    return rows.join(F.broadcast(splits) if size <= SPLIT_TABLE_BROADCAST_BYTES else splits, ["path", "block"])
 
 
-def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every physical line with its 1-based ``line_no`` within its file.
+def _lines_before() -> Window:
+    return Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
 
-    Columns: path, file_name, block, line_no, entry_parity, line. Line numbers come
-    from the split table, so no line moves between tasks.
-    """
-    return numbered_lines_of(raw_lines(spark, folder))
 
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """path, file_name, line_no (from 1 in each file) and line of every physical line.
 
-def numbered_lines_of(raw: DataFrame) -> DataFrame:
-    """``numbered_lines`` for lines from ``raw_lines_of``."""
-    return _numbered(raw)[0].drop("sid")
+    The files are read once, into a table that keeps each line's place in its split.
+    """
+    out = work_folder(spark, "lines")
+    raw = raw_lines(spark, folder)
+    raw.write.mode(NEW_ONLY).parquet(out)
+    stored = spark.read.schema(raw.schema).parquet(out)
+    per_split = stored.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid"))
+    splits = per_split.select(
+        "path", "block", "first_rid", (F.coalesce(F.sum("n").over(_lines_before()), F.lit(0)) + 1).alias("first_line")
+    )
+    line_no = F.col("first_line") + F.col("rid") - F.col("first_rid")
+    return _with_splits(stored, splits).select("path", "file_name", line_no.alias("line_no"), "line")
 
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,45 +119,66 @@ def export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _PIECE_ARROW = pa.schema([
-    ("kind", pa.string()), ("sid", pa.int64()), ("line_no", pa.int64()),
-    ("n_lines", pa.int64()), ("text", pa.string()), ("closed", pa.bool_()),
+    ("kind", pa.string()), ("entry", pa.int32()), ("path", pa.string()), ("file_name", pa.string()),
+    ("block", pa.int64()), ("line_no", pa.int64()), ("n_lines", pa.int64()), ("text", pa.string()),
+    ("closed", pa.bool_()), ("exits", pa.int32()),
 ])
 
 
-class _SplitCutter:
-    """Cuts one split's lines, fed in order as Arrow slices, into records and pieces.
+def _states(after_outside: np.ndarray, after_inside: np.ndarray, state: int) -> np.ndarray:
+    """Whether a quoted field is open before each line, and after the last one.
+
+    A line either leaves the state as it is, flips it, or sets it whatever it was; so it is
+    that of the last line that set it, flipped by the lines since.
+    """
+    n = len(after_outside)
+    sets = after_outside == after_inside
+    flips = np.concatenate([[0], np.cumsum(~sets & after_outside)])
+    last = np.maximum.accumulate(np.where(sets, np.arange(n), -1))
+    value = np.where(last >= 0, after_outside[last], state)
+    since = flips[1:] - np.where(last >= 0, flips[last + 1], 0)
+    return np.concatenate([[state], (value + since) & 1]).astype(np.int8)
+
+
+class _Cutter:
+    """Cuts consecutive lines, fed as Arrow slices, into records and pieces.
 
     Records that start and end inside one fed slice are joined in bulk with Arrow's
     ``binary_join``; only the record still open at a slice's end is carried over.
     """
 
-    def __init__(self, sid, entry_parity, first_line_no, out):
-        self.sid, self.out = int(sid), out
-        self.parity = int(entry_parity)
-        # The open record: [kind, first line number, list of line slices]. A split
-        # entered inside quotes starts with the tail of a record begun earlier.
-        self.open = ["tail", int(first_line_no), []] if self.parity else None
-
-    def _emit_open(self, closed):
-        kind, line_no, parts = self.open
-        lines = pa.concat_arrays(parts).to_pylist() if parts else []
-        if kind == "head" and closed:
-            kind = "blank" if lines == [""] else "whole"
+    def __init__(self, split, entry, inside, first_line, out):
+        self.split, self.entry, self.out = split, entry, out
+        # Lines entered inside quotes start with the tail of a record begun earlier.
+        self.open = ["tail", first_line, []] if inside else None
+
+    def _emit(self, kinds, line_nos, n_lines, texts, closed):
+        n, (path, file_name, block) = len(line_nos), self.split
+        same = lambda value, kind: pa.array([value] * n, kind)
         self.out.append(pa.RecordBatch.from_arrays([
-            pa.array([kind]), pa.array([self.sid], pa.int64()), pa.array([line_no], pa.int64()),
-            pa.array([len(lines)], pa.int64()), pa.array(["\n".join(lines)]), pa.array([closed]),
+            pa.array(kinds, pa.string()), same(self.entry, pa.int32()), same(path, pa.string()), same(file_name, pa.string()),
+            same(block, pa.int64()), pa.array(line_nos, pa.int64()), pa.array(n_lines, pa.int64()), texts,
+            same(closed, pa.bool_()), same(None, pa.int32()),
         ], schema=_PIECE_ARROW))
-        self.open = None
 
-    def feed(self, lines: pa.Array, quotes: np.ndarray, line_nos: np.ndarray):
-        q = quotes.astype(np.int64) & 1
-        before = (self.parity + np.cumsum(q) - q) & 1
-        starts = np.flatnonzero(before == 0)
+    def finish(self, closed):
+        """Ends the open record; ``closed`` tells whether it is complete."""
+        if self.open is not None:
+            kind, line_no, parts = self.open
+            lines = pa.concat_arrays(parts).to_pylist() if parts else []
+            if kind == "head" and closed:
+                kind = "blank" if lines == [""] else "whole"
+            self._emit([kind], [line_no], [len(lines)], pa.array(["\n".join(lines)], pa.string()), bool(closed))
+            self.open = None
+
+    def feed(self, lines: pa.Array, inside: np.ndarray, first_line: int):
+        """``inside`` has the state before each line; ``first_line`` is their number."""
+        starts = np.flatnonzero(inside == 0)
         first = int(starts[0]) if len(starts) else len(lines)
         if self.open is not None:
             self.open[2].append(lines.slice(0, first))
             if len(starts):
-                self._emit_open(True)
+                self.finish(True)
         if len(starts) > 1:
             bounds = starts.astype(np.int32)
             values = lines.slice(int(bounds[0]), int(bounds[-1] - bounds[0]))
@@ -183,43 +186,60 @@ class _SplitCutter:
             text = pc.binary_join(grouped, "\n").cast(pa.string())
             n_lines = np.diff(bounds).astype(np.int64)
             blank = (n_lines == 1) & np.asarray(pc.equal(text, "").to_numpy(zero_copy_only=False), dtype=bool)
-            self.out.append(pa.RecordBatch.from_arrays([
-                pa.array(np.where(blank, "blank", "whole")), pa.array(np.full(len(n_lines), self.sid, np.int64)),
-                pa.array(line_nos[bounds[:-1]].astype(np.int64)), pa.array(n_lines), text,
-                pa.array(np.ones(len(n_lines), dtype=bool)),
-            ], schema=_PIECE_ARROW))
+            self._emit(np.where(blank, "blank", "whole"), first_line + bounds[:-1].astype(np.int64), n_lines, text, True)
         if len(starts):
             last = int(starts[-1])
-            self.open = ["head", int(line_nos[last]), [lines.slice(last)]]
-        self.parity = int((self.parity + int(q.sum())) & 1)
+            self.open = ["head", first_line + last, [lines.slice(last)]]
+
+
+class _SplitCutter:
+    """Cuts one split both ways until they agree, and once from there on."""
+
+    def __init__(self, split, out):
+        self.split, self.out, self.n_lines, self.states = split, out, 0, [0, 1]
+        self.cutters = [_Cutter(split, entry, entry, 1, out) for entry in (0, 1)]
+
+    def feed(self, lines, after_outside, after_inside):
+        states = [_states(after_outside, after_inside, s) for s in self.states]
+        start = 0
+        if len(self.cutters) == 2:
+            agreed = np.flatnonzero((states[0][:-1] | states[1][:-1]) == 0)
+            start = int(agreed[0]) if len(agreed) else len(lines)
+            for cutter, inside in zip(self.cutters, states):
+                cutter.feed(lines.slice(0, start), inside[:start], self.n_lines + 1)
+            if len(agreed):
+                for cutter in self.cutters:
+                    cutter.finish(True)
+                self.cutters = [_Cutter(self.split, -1, 0, None, self.out)]
+        if start < len(lines):
+            self.cutters[0].feed(lines.slice(start), states[0][start:-1], self.n_lines + start + 1)
+        self.n_lines += len(lines)
+        self.states = [int(s[-1]) for s in states]
 
     def finish(self):
-        if self.open is not None:
-            self._emit_open(self.parity == 0)
+        for cutter, state in zip(self.cutters, self.states):
+            cutter.finish(state == 0)
+        path, file_name, block = self.split
+        row = ["split", None, path, file_name, block, None, self.n_lines, None, None, self.states[0] + 2 * self.states[1]]
+        self.out.append(pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _PIECE_ARROW)], schema=_PIECE_ARROW))
 
 
 def _cut_records(batches):
-    """mapInArrow body: lines in file order (sid, line_no, entry_parity, quotes, line)
-    to records and boundary pieces (kind, sid, line_no, n_lines, text, closed)."""
+    """mapInArrow body: lines in file order to the records and pieces of their splits."""
     cutter, current, out = None, None, []
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        sid = batch.column("sid").to_numpy()
-        line_nos = batch.column("line_no").to_numpy()
-        parity = batch.column("entry_parity").to_numpy()
-        quotes = batch.column("quotes").to_numpy()
-        lines = batch.column("line")
-        change = np.ones(len(sid), dtype=bool)
-        change[1:] = sid[1:] != sid[:-1]
-        bounds = list(np.flatnonzero(change)) + [len(sid)]
+        split_no = batch.column("split_no").to_numpy()
+        after = [batch.column(c).to_numpy(zero_copy_only=False).astype(np.int8) for c in ("after_outside", "after_inside")]
+        bounds = [0, *(np.flatnonzero(split_no[1:] != split_no[:-1]) + 1), len(split_no)]
         for s, e in zip(bounds[:-1], bounds[1:]):
-            if sid[s] != current:
+            if split_no[s] != current:
                 if cutter is not None:
                     cutter.finish()
-                current = sid[s]
-                cutter = _SplitCutter(sid[s], parity[s], line_nos[s], out)
-            cutter.feed(lines.slice(s, e - s), quotes[s:e], line_nos[s:e])
+                current = split_no[s]
+                cutter = _SplitCutter([batch.column(c)[int(s)].as_py() for c in ("path", "file_name", "block")], out)
+            cutter.feed(batch.column("line").slice(s, e - s), after[0][s:e], after[1][s:e])
         yield from out
         out.clear()
     if cutter is not None:
@@ -227,6 +247,21 @@ def _cut_records(batches):
         yield from out
 
 
+def _split_entries(splits: DataFrame) -> DataFrame:
+    """path, block, first_line and entered (1 inside a quoted field) of every split."""
+    before, upto = _lines_before(), Window.partitionBy("path").orderBy("block")
+    flips = F.coalesce(F.sum(F.when(F.col("exits") == 1, 1).otherwise(0)).over(upto), F.lit(0))
+    # exits: 0 and 3 leave the same state however entered, 2 keeps it and 1 flips it.
+    counted = splits.withColumn("flips", flips)
+    last = F.last(F.when(F.col("exits").isin(0, 3), F.struct((F.col("exits") / 3).cast("int").alias("state"), "flips")), ignorenulls=True)
+    joined = counted.select(
+        "path", "block", (F.coalesce(F.sum("n_lines").over(before), F.lit(0)) + 1).alias("first_line"),
+        last.over(before).alias("last"), F.coalesce(F.lag("flips").over(upto), F.lit(0)).alias("flips"),
+    )
+    entered = F.coalesce(F.col("last.state"), F.lit(0)) + F.col("flips") - F.coalesce(F.col("last.flips"), F.lit(0))
+    return joined.select("path", "block", "first_line", (entered % 2).cast("int").alias("entered"))
+
+
 def _stitch(pieces: DataFrame) -> DataFrame:
     """Joins the pieces of records that cross split boundaries, in line order."""
     heads = Window.partitionBy("path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
@@ -264,19 +299,17 @@ def cut_records(raw: DataFrame, out_folder: str | None = None) -> DataFrame:
     """
     spark = raw.sparkSession
     out = out_folder or work_folder(spark, "records")
-    lines, splits, broadcast = _numbered(raw)
-    compact = lines.select("sid", "line_no", "entry_parity", quote_count("line").alias("quotes"), "line")
-    if not broadcast:
-        compact = compact.sortWithinPartitions("sid", "line_no")
-    # Only a split id crosses into Python; paths and names join back on the small table.
-    pieces = compact.mapInArrow(_cut_records, PIECE_SCHEMA).join(splits.select("sid", "path", "file_name"), "sid")
-    whole = F.col("kind").isin("whole", "blank")
-    pieces.withColumn("part", F.when(whole, "whole").otherwise("boundary")).drop("sid").write.mode(
-        NEW_ONLY
-    ).partitionBy("part").parquet(out)
-    stored = spark.read.schema(
-        "kind string, line_no long, n_lines long, text string, closed boolean, path string, file_name string, part string"
-    ).parquet(out)
+    lines = raw.select(
+        "path", "file_name", "block", F.xxhash64("path", "block").alias("split_no"), "line",
+        open_after("line", inside=False).alias("after_outside"), open_after("line", inside=True).alias("after_inside"),
+    )
+    part = F.when(F.col("kind").isin("whole", "blank"), "whole").when(F.col("kind") == "split", "split").otherwise("boundary")
+    lines.mapInArrow(_cut_records, PIECE_SCHEMA).withColumn("part", part).write.mode(NEW_ONLY).partitionBy("part").parquet(out)
+    pieces = spark.read.schema(f"{PIECE_SCHEMA}, part string").parquet(out)
+    entries = _split_entries(pieces.filter(F.col("part") == "split"))
+    stored = _with_splits(pieces.filter(F.col("part") != "split"), entries).filter(
+        F.col("entry").isin(-1) | (F.col("entry") == F.col("entered"))
+    ).withColumn("line_no", F.col("first_line") + F.col("line_no") - 1)
     cut_inside = stored.filter(F.col("part") == "whole").select(
         "path", "file_name", "line_no", "n_lines", F.col("text").alias("record"),
         F.col("closed").alias("complete"), (F.col("kind") == "blank").alias("blank"),
@@ -312,19 +345,19 @@ def parallel_multiline_scan(spark: SparkSession, folder: str) -> DataFrame:
     return export_records(spark, folder).select("file_name", "line_no", "n_lines", "record", "n_fields", "complete")
 
 
-def header_names(spark: SparkSession, folder: str) -> list[str]:
-    """Column names from the first line of the first export file; an empty name
-    becomes ``_c<i>``. Reads only the first split of that one file."""
-    files = sorted(spark.read.text(folder).inputFiles())
+def header_fields(spark: SparkSession, folder: str) -> list[str]:
+    """The fields of the first line of the first export file, as they are. Reads only the
+    first split of that one file."""
+    files = sorted(read_text(spark, folder).inputFiles())
     if not files:
         raise ValueError(f"no export files under {folder}")
-    first = (
-        spark.read.text(files[0])
-        .filter(F.col("_metadata.file_block_start") == 0)
-        .select(csv_fields("value").alias("f"))
-        .first()
-    )
-    return [name if name else f"_c{i}" for i, name in enumerate(first["f"])]
+    start = read_text(spark, files[0]).filter(F.col("_metadata.file_block_start") == 0)
+    return start.select(csv_fields("value").alias("f")).first()["f"]
+
+
+def header_names(spark: SparkSession, folder: str) -> list[str]:
+    """Column names from ``header_fields``; an empty name becomes ``_c<i>``."""
+    return [name if name else f"_c{i}" for i, name in enumerate(header_fields(spark, folder))]
 
 
 def multiline_scan(spark: SparkSession, folder: str, width: int = RECORD_WIDTH) -> DataFrame:

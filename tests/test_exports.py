@@ -191,3 +191,46 @@ def test_header_consistency_flags_a_renamed_column(spark):
     })
     got = {r.file_name: (r.n_fields, r.matches_first, r.first_difference) for r in jobs.export_header_consistency(spark, folder).collect()}
     assert got == {"a.csv": (23, True, None), "b.csv": (23, False, 8), "c.csv": (22, False, 22)}
+
+
+def _sparsely_quoted(rng, n):
+    """Records whose fields are quoted only where they must be; made up for the test."""
+    bodies = ['a 27" screen', "plain", 'two\nlines, "x"', 'ends with "', '"starts', "\n\n", 'say ""hi""', "", 'a\n"\n,"b']
+    lines = []
+    for i in range(n):
+        fields = [str(i), rng.choice(bodies), rng.choice(bodies), "True"]
+        must = lambda f: f.startswith('"') or "," in f or "\n" in f
+        lines.append(",".join('"' + f.replace('"', '""') + '"' if must(f) else f for f in fields) + "\n")
+    return "id,a,b,flag\n" + "".join(lines)
+
+
+def test_plain_quotes_open_nothing_wherever_files_are_split(spark, small_splits):
+    rng = random.Random(23)
+    folder = tempfile.mkdtemp(prefix="plainquotes-", dir="/tmp")
+    texts = {f"r{i}.csv": _sparsely_quoted(rng, 700) for i in range(2)}
+    write_files(folder, texts)
+    lazy = X.parallel_multiline_scan(spark, folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")  # another layout before the result is used
+    expected = {(name, k): v for name, text in texts.items() for k, v in csv_oracle(text).items()}
+    for records in (lazy, X.parallel_multiline_scan(spark, folder)):
+        got = {(r.file_name, r.line_no): r for r in records.collect()}
+        assert set(got) == set(expected)
+        assert all((got[k].n_lines, got[k].record, got[k].n_fields) == (*v[:2], 4) for k, v in expected.items())
+
+
+def test_fields_full_of_quotes_and_text_after_a_closing_quote(spark):
+    folder = tempfile.mkdtemp(prefix="quotes-", dir="/tmp")
+    many = '""' * 200_000
+    write_files(folder, {"a b+c.csv": f'h1,h2,h3\n1,"{many}",x\n2,"ab"cd,y\r\n'})
+    rows = X.export_records(spark, folder).orderBy("line_no").collect()
+    assert [r.file_name for r in rows] == ["a b+c.csv"] * 2
+    assert rows[0].fields == ["1", '"' * 200_000, "x"]
+    assert rows[1].fields == ["2", "abcd", "y\r"]
+
+
+def test_blank_lines_at_the_end_are_lines(spark):
+    folder = tempfile.mkdtemp(prefix="blank-", dir="/tmp")
+    write_files(folder, {"a.csv": "h,_created\n1,2\n\n\n", "b.csv": "h,_created\n3,4\n"})
+    health = {r.file_name: (r.physical_lines, r.records) for r in jobs.export_file_health(spark, folder).collect()}
+    assert health == {"a.csv": (4, 1), "b.csv": (2, 1)}
+    assert all(r.matches_first for r in jobs.export_header_consistency(spark, folder).collect())
