@@ -118,11 +118,12 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_bytes: int =
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), html.alias("html"), url_key(F.col(url_col)).alias("key"),
         F.octet_length(html).cast("long").alias("n_bytes"), F.sha1(F.encode(html, "utf-8")).alias("digest"),
     )
-    # Only payloads that repeat are joined back, after counting them where they are.
-    first = rows.filter(F.col("n_bytes") >= min_bytes).groupBy("digest").agg(
+    # Only payloads that repeat are joined back. Their table is written first, so that Spark
+    # knows its size and shuffles the pages for this join only where it is large.
+    repeated = rows.filter(F.col("n_bytes") >= min_bytes).groupBy("digest").agg(
         F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")
     ).filter("n > 1").select("digest", "first")
-    linked = rows.join(first, "digest", "left").withColumn("refers_to", F.when(F.col("first") < F.col("page_id"), F.col("first")))
+    linked = rows.join(store(repeated, "repeated-payloads"), "digest", "left").withColumn("refers_to", F.when(F.col("first") < F.col("page_id"), F.col("first")))
     slim = linked.withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html"))).drop("first")
     ordered = slim.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
     target = folder or work_folder(pages.sparkSession, "archives")
