@@ -21,7 +21,7 @@ from ratelens.sources.exports import export_records_of, raw_lines_of
 
 def _file_stream(spark: SparkSession, watch_folder: str, files_per_batch: int) -> DataFrame:
     return (
-        spark.readStream.format("text")
+        spark.readStream.format("text").option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(watch_folder)
         .select("value", "_metadata")
