@@ -59,6 +59,15 @@ def _extract(batches):
         )
 
 
+def _products(m: np.ndarray):
+    """``m @ w`` and ``m.T @ e`` as functions that only touch the entries that are not zero."""
+    rows, columns = np.nonzero(m)
+    values = m[rows, columns].astype(float)
+    forward = lambda w: np.bincount(rows, values * w[columns], minlength=m.shape[0])
+    back = lambda e: np.bincount(columns, values * e[rows], minlength=m.shape[1])
+    return forward, back, float(values @ values)
+
+
 def fit_weights(x: np.ndarray, y: np.ndarray, changes: np.ndarray, counterfactual: float = COUNTERFACTUAL_WEIGHT,
                 sparsity: float = SPARSITY, steps: int = 600) -> tuple[np.ndarray, float]:
     """Weights and intercept by accelerated proximal gradient descent.
@@ -66,12 +75,13 @@ def fit_weights(x: np.ndarray, y: np.ndarray, changes: np.ndarray, counterfactua
     ``changes`` holds the feature differences between texts and their counterfactuals.
     """
     n, d = x.shape
+    (score_of, slope_of, norm), (change_of, pull_of, change_norm) = _products(x), _products(changes)
     w, bias, look, look_bias, t = np.zeros(d), 0.0, np.zeros(d), 0.0, 1.0
     m = max(len(changes), 1)
-    rate = 1 / (0.25 * (np.einsum("ij,ij->", x, x) / n + 1) + counterfactual * np.einsum("ij,ij->", changes, changes) / m)
+    rate = 1 / (0.25 * (norm / n + 1) + counterfactual * change_norm / m)
     for _ in range(steps):
-        error = 1 / (1 + np.exp(-(x @ look + look_bias))) - y
-        slope = x.T @ error / n + counterfactual * (changes.T @ (changes @ look)) / m
+        error = 1 / (1 + np.exp(-(score_of(look) + look_bias))) - y
+        slope = slope_of(error) / n + counterfactual * pull_of(change_of(look)) / m
         new = look - rate * slope
         new = np.sign(new) * np.maximum(np.abs(new) - rate * sparsity, 0)
         new_bias = look_bias - rate * error.mean()
