@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.llm.text import SPACED_WORD, bind, lower_ascii, store, words
+from ratelens.llm.text import SPACED_WORD, bind, broadcast_within, lower_ascii, store, words
 
 SIMILARITY_PERCENT = 80
 
@@ -28,6 +28,9 @@ BANDS = 40
 # Documents of one group compared in one task.
 BLOCK = 1500
 
+# Up to this many ids of grouped documents, 8 bytes each, are broadcast.
+BROADCAST_MEMBERS = 2_000_000
+
 _SEED = 20_011
 
 
@@ -171,12 +174,11 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _groups(texts: DataFrame) -> DataFrame:
     """leader and member of every group of distinct texts that may be similar.
 
-    A bucket's leader is its member of highest priority, by a hash of the id. Members of
-    several buckets with one leader are listed once.
+    A bucket's leader is the member whose id has the smallest hash; the hash, different for
+    every id, stands for it. Members of several buckets with one leader are listed once.
     """
     members = texts.select("doc_id", F.explode("bands").alias("bucket"))
-    first = F.min(F.struct(F.xxhash64("doc_id").alias("priority"), "doc_id"))
-    led = members.groupBy("bucket").agg(first["doc_id"].alias("leader"), F.count(F.lit(1)).alias("n"))
+    led = members.groupBy("bucket").agg(F.min(F.xxhash64("doc_id")).alias("leader"), F.count(F.lit(1)).alias("n"))
     shared = led.filter("n > 1").select("bucket", "leader")
     return members.join(shared, "bucket").select("leader", F.col("doc_id").alias("member")).distinct()
 
@@ -186,6 +188,9 @@ def _links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: str) -> Da
     blocks = groups.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
     led = groups.join(blocks, "leader").groupBy("member").agg(F.collect_list(F.struct("leader", "n_blocks")).alias("leaders"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    # Leaves most texts where they are: only those of some group are shuffled.
+    members = broadcast_within(groups.select("member").distinct(), BROADCAST_MEMBERS)
+    texts = texts.join(members, F.col("doc_id") == F.col("member"), "left_semi")
     sets = texts.join(led, F.col("doc_id") == F.col("member")).select(
         "doc_id", "leaders", shingles(F.coalesce("text", F.lit(""))).alias("shingles")
     )
