@@ -3,7 +3,8 @@
 Every job reads the export files in parallel through ``ratelens.sources.exports`` and
 works on DataFrames from there. Jobs that write take their output folders as arguments
 and never delete or overwrite: a job writes into a new folder, or, where a rerun must
-replace the output, into a new ``run=<stamp>`` folder whose reader takes the newest.
+replace the output, into a new ``run=<stamp>`` folder whose reader takes the newest
+finished one.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from ratelens.functions.csvtext import csv_fields
 from ratelens.operators import rates, significance
 from ratelens.operators.clean import clean_reviews
 from ratelens.sources import exports as X
-from ratelens.session import NEW_ONLY, latest_run_folder, new_run_folder
+from ratelens.session import NEW_ONLY, latest_run, mark_finished, new_run, new_run_folder
 from ratelens.sources.ratetext import rate_table_sink
 
 # Fields longer than this break CSV readers that keep their default field-size limit.
@@ -172,12 +173,14 @@ def clean_review_table_build(spark: SparkSession, folder: str, table_folder: str
     """Typed table of valid records plus a quarantine of rejected ones, both Parquet.
 
     Each run writes a new ``run=<stamp>`` folder under ``table_folder`` and under
-    ``quarantine_folder``; ``read_clean_table`` and ``read_quarantine`` read the newest,
-    so a rerun replaces what readers see and nothing is appended to or deleted. The
+    ``quarantine_folder``, then one marker for both. ``read_clean_table`` and
+    ``read_quarantine`` read the newest marked run, so a rerun replaces what readers see,
+    an unfinished one is never seen, and nothing is appended to or deleted. The
     checked records are computed once and kept on executor disk for the two writes.
     Returns this run's clean table.
     """
-    table_run, quarantine_run = new_run_folder(table_folder), new_run_folder(quarantine_folder)
+    run = new_run()
+    table_run, quarantine_run = f"{table_folder.rstrip('/')}/{run}", f"{quarantine_folder.rstrip('/')}/{run}"
     checked = _checked(spark, folder).persist(StorageLevel.DISK_ONLY)
     try:
         _typed_clean(checked).write.mode(NEW_ONLY).parquet(table_run)
@@ -186,21 +189,29 @@ def clean_review_table_build(spark: SparkSession, folder: str, table_folder: str
         ).parquet(quarantine_run)
     finally:
         checked.unpersist()
+    mark_finished(spark, table_folder, run)
     return spark.read.parquet(table_run)
 
 
 def read_clean_table(spark: SparkSession, table_folder: str) -> DataFrame:
-    """The newest run of a clean table written by ``clean_review_table_build``."""
-    return spark.read.parquet(latest_run_folder(spark, table_folder))
+    """The clean table of the newest finished ``clean_review_table_build``."""
+    return spark.read.parquet(f"{table_folder.rstrip('/')}/{latest_run(spark, table_folder)}")
 
 
-def read_quarantine(spark: SparkSession, quarantine_folder: str) -> DataFrame:
-    """The newest run of a quarantine written by ``clean_review_table_build``."""
-    return spark.read.parquet(latest_run_folder(spark, quarantine_folder))
+def read_quarantine(spark: SparkSession, table_folder: str, quarantine_folder: str) -> DataFrame:
+    """The quarantine that belongs to what ``read_clean_table`` returns."""
+    return spark.read.parquet(f"{quarantine_folder.rstrip('/')}/{latest_run(spark, table_folder)}")
 
 
 # ---- per-file inspection ------------------------------------------------------------
 
+def _one_per_file(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    """``rows``, one per file, ready to be joined to the records: broadcast while the file
+    count (known from the listing) keeps them small, a shuffle join beyond that."""
+    few = len(spark.read.text(folder).inputFiles()) <= HEADER_BROADCAST_FILES
+    return F.broadcast(rows) if few else rows
+
+
 def export_file_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: lines, records, repeated headers, wrong widths, cut-off tail, maxima.
 
@@ -209,11 +220,9 @@ def export_file_health(spark: SparkSession, folder: str) -> DataFrame:
     ends, and its header is its record at line 1.
     """
     cut = X.cut_records(X.raw_lines(spark, folder))
-    # One header row per file, joined back: broadcast while the file count (known from
-    # the listing) keeps it small, a shuffle join beyond that.
-    headers = cut.filter(F.col("line_no") == 1).select("path", F.col("record").alias("_header"))
-    if len(spark.read.text(folder).inputFiles()) <= HEADER_BROADCAST_FILES:
-        headers = F.broadcast(headers)
+    headers = _one_per_file(
+        spark, folder, cut.filter(F.col("line_no") == 1).select("path", F.col("record").alias("_header"))
+    )
     rows = X.with_fields(
         cut.join(headers, "path", "left"),
         keep_header=True,
@@ -238,8 +247,8 @@ def export_file_health(spark: SparkSession, folder: str) -> DataFrame:
 def export_header_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Per file, whether its header names and order equal the first file's.
 
-    The study jobs take columns by the first file's header, so a file whose header
-    differs would be read under the wrong names. Columns: file_name, n_fields,
+    Jobs that take fields by position read a file whose header differs under the wrong
+    names. Columns: file_name, n_fields,
     matches_first, first_difference (0-based index of the first differing name, or the
     shorter length when one header extends the other; null when they match).
     """
@@ -321,14 +330,36 @@ _STUDY_NAMES = {
 }
 
 
-def _study_columns(scan: DataFrame, names: list[str]) -> DataFrame:
-    """The four study fields of a 23-field scan, located through the header names."""
-    cols = []
-    for header_name, alias in _STUDY_NAMES.items():
-        if header_name not in names:
-            raise ValueError(f"export header has no column {header_name!r}")
-        cols.append(F.get(F.col("fields"), names.index(header_name)).alias(alias))
-    return scan.select("path", "file_name", "line_no", *cols)
+def _by_header(spark: SparkSession, folder: str, scan: DataFrame, first_lines: DataFrame) -> DataFrame:
+    """The four study fields of a 23-field scan, each file's by the names of its own header.
+
+    ``first_lines`` has path and header of every file.
+    """
+    names = csv_fields("header")
+    places = first_lines.select("path", *[F.array_position(names, n).cast("int").alias(f"_{a}") for n, a in _STUDY_NAMES.items()])
+
+    def field(header_name, alias):
+        missing = F.raise_error(F.concat(F.lit(f"no column {header_name!r} in the header of "), "path"))
+        place = F.col(f"_{alias}")
+        return F.when(place > 0, F.get(F.col("fields"), place - 1)).otherwise(missing.cast("string")).alias(alias)
+
+    return scan.join(_one_per_file(spark, folder, places), "path").select(
+        "path", "file_name", "line_no", *[field(n, a) for n, a in _STUDY_NAMES.items()]
+    )
+
+
+def _study_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Study fields of the headed multi-line read."""
+    cut = X.cut_records(X.raw_lines(spark, folder))
+    headers = cut.filter(F.col("line_no") == 1).select("path", F.col("record").alias("header"))
+    return _by_header(spark, folder, X.complete_records(X.with_fields(cut)), headers)
+
+
+def _study_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Study fields of the line-by-line read."""
+    lines = X.numbered_lines(spark, folder)
+    headers = lines.filter(F.col("line_no") == 1).select("path", F.col("line").alias("header"))
+    return _by_header(spark, folder, X.lone_lines(lines), headers)
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -375,8 +406,7 @@ def _long_form(clean: DataFrame) -> DataFrame:
     return out
 
 
-def _study(spark: SparkSession, scan: DataFrame, names: list[str], work_folder: str) -> DataFrame:
-    rows = _study_columns(scan, names)
+def _study(rows: DataFrame, work_folder: str) -> DataFrame:
     clean = clean_reviews(rows).select("received_for_free", "band", "steam_purchase", "rec", "recommended")
     return _long_form(_materialise(clean, f"{new_run_folder(work_folder)}/clean"))
 
@@ -387,14 +417,12 @@ def multiline_review_study_job(spark: SparkSession, folder: str, work_folder: st
     The clean rows are written once to a new run folder under ``work_folder`` and every
     result reads them from there; the SQL result queries them as view ``reviews``.
     """
-    names = X.header_names(spark, folder)
-    return _study(spark, X.multiline_scan(spark, folder), names, work_folder)
+    return _study(_study_records(spark, folder), work_folder)
 
 
 def line_split_review_study_job(spark: SparkSession, folder: str, work_folder: str) -> DataFrame:
     """The same study job over the line-by-line read, lost records and fragments included."""
-    names = X.header_names(spark, folder)
-    return _study(spark, X.line_split_scan(spark, folder), names, work_folder)
+    return _study(_study_lines(spark, folder), work_folder)
 
 
 def free_copy_bias_study(spark: SparkSession, folder: str, report_folder: str) -> DataFrame:
@@ -404,8 +432,7 @@ def free_copy_bias_study(spark: SparkSession, folder: str, report_folder: str) -
     writes the tests and their display texts (JSON lines) to ``tests`` and ``report`` in
     a new run folder under ``report_folder``, and returns the tests.
     """
-    names = X.header_names(spark, folder)
-    clean = clean_reviews(_study_columns(X.multiline_scan(spark, folder), names))
+    clean = clean_reviews(_study_records(spark, folder))
     run = new_run_folder(report_folder)
     tests = _materialise(significance.stratified_test(clean), f"{run}/tests")
     significance.test_report(tests).coalesce(1).write.mode(NEW_ONLY).json(f"{run}/report")
@@ -441,8 +468,7 @@ def subset_conclusion_job(
     full exports.
     """
     run = new_run_folder(work_folder)
-    lines = _materialise(X.export_lines(spark, folder), f"{run}/lines")
-    names = X.header_names(spark, folder)
+    lines = X.export_lines(spark, folder)
     frames = []
     for n in sizes:
         sub_folder = f"{run}/subset_{int(n)}"
@@ -451,7 +477,7 @@ def subset_conclusion_job(
     frames.append(("full", folder))
     per_sample = None
     for label, path in frames:
-        clean = clean_reviews(_study_columns(X.multiline_scan(spark, path), names))
+        clean = clean_reviews(_study_records(spark, path))
         cells = significance.cell_counts(clean, F.col("received_for_free") == "True", F.col("rec") == 1).withColumn(
             "sample", F.lit(label)
         )

@@ -3,19 +3,21 @@
 Jobs never delete or overwrite: every write goes to a path that does not exist yet.
 Intermediate tables go under the cluster's checkpoint folder. A job whose rerun must
 replace its output writes each run to a new ``run=<stamp>`` folder under its output
-folder, and readers take the newest run; earlier runs stay until their owner removes
-them.
+folder and marks the run once all of it is written. Readers take the newest marked run;
+earlier runs stay until their owner removes them.
 """
 
 import datetime
-import re
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Write mode of every library write: fail rather than replace existing data.
 NEW_ONLY = "errorifexists"
 
+_FINISHED = "_finished"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; jobs never pick a local one."""
@@ -30,19 +32,24 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ratelens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def new_run_folder(base: str) -> str:
-    """A fresh ``run=<stamp>`` folder under ``base``; stamps sort in time order."""
+def new_run() -> str:
+    """A fresh run name; names sort in time order."""
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{base.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def latest_run_folder(spark: SparkSession, base: str) -> str:
-    """The newest ``run=<stamp>`` folder under ``base``, found from the file listing."""
-    runs = set()
-    for path in spark.read.format("binaryFile").load(base).inputFiles():
-        m = re.search(r"/run=([^/]+)/", path)
-        if m:
-            runs.add(m.group(1))
-    if not runs:
-        raise FileNotFoundError(f"no runs under {base}")
-    return f"{base.rstrip('/')}/run={max(runs)}"
+    return f"run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def new_run_folder(base: str) -> str:
+    """A fresh ``run=<stamp>`` folder under ``base``."""
+    return f"{base.rstrip('/')}/{new_run()}"
+
+
+def mark_finished(spark: SparkSession, base: str, run: str) -> None:
+    """Lets ``latest_run`` find the run; called when everything it writes is there."""
+    marker = spark.createDataFrame([(run,)], "run string")
+    marker.coalesce(1).write.mode(NEW_ONLY).json(f"{base.rstrip('/')}/{_FINISHED}/{run}")
+
+
+def latest_run(spark: SparkSession, base: str) -> str:
+    """Name of the newest finished run under ``base``."""
+    marks = spark.read.schema("run string").json(f"{base.rstrip('/')}/{_FINISHED}/*")
+    return marks.agg(F.max("run")).first()[0]

@@ -355,11 +355,6 @@ def header_fields(spark: SparkSession, folder: str) -> list[str]:
     return start.select(csv_fields("value").alias("f")).first()["f"]
 
 
-def header_names(spark: SparkSession, folder: str) -> list[str]:
-    """Column names from ``header_fields``; an empty name becomes ``_c<i>``."""
-    return [name if name else f"_c{i}" for i, name in enumerate(header_fields(spark, folder))]
-
-
 def multiline_scan(spark: SparkSession, folder: str, width: int = RECORD_WIDTH) -> DataFrame:
     """Headed multi-line CSV read: complete records of exactly ``width`` fields.
 
@@ -367,7 +362,11 @@ def multiline_scan(spark: SparkSession, folder: str, width: int = RECORD_WIDTH)
     width and cut-off records are dropped; the width check holds whatever columns are
     used later, because it is part of the filter, not of a parser mode.
     """
-    records = export_records(spark, folder)
+    return complete_records(export_records(spark, folder), width)
+
+
+def complete_records(records: DataFrame, width: int = RECORD_WIDTH) -> DataFrame:
+    """The records of ``export_records_of`` that ``multiline_scan`` keeps."""
     return records.filter(F.col("complete") & (F.col("n_fields") == width)).select(
         "path", "file_name", "line_no", empty_as_null(F.col("fields")).alias("fields")
     )
@@ -380,8 +379,12 @@ def line_split_scan(spark: SparkSession, folder: str, width: int = RECORD_WIDTH)
     Fast and lossy by design: records spanning lines are lost, and fragments that happen
     to have the right width come through. Columns: path, file_name, line_no, fields.
     """
-    lines = numbered_lines(spark, folder).filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    parsed = lines.withColumn("fields", csv_fields("line"))
+    return lone_lines(numbered_lines(spark, folder), width)
+
+
+def lone_lines(lines: DataFrame, width: int = RECORD_WIDTH) -> DataFrame:
+    """The lines of ``numbered_lines`` that ``line_split_scan`` keeps."""
+    parsed = lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).withColumn("fields", csv_fields("line"))
     return parsed.filter(F.size("fields") == width).select(
         "path", "file_name", "line_no", empty_as_null(F.col("fields")).alias("fields")
     )

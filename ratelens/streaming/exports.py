@@ -24,7 +24,7 @@ def _file_stream(spark: SparkSession, watch_folder: str, files_per_batch: int) -
         spark.readStream.format("text").option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(watch_folder)
-        .select("value", "_metadata")
+        .select("*", "_metadata")
     )
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ratelens.plans import exports as jobs
 from ratelens.sources import exports as X
-from tests.csvfixtures import EDGE_CASES, csv_oracle, edge_case_text, random_export, write_files
+from tests.csvfixtures import (
+    EDGE_CASES, HEADER, csv_oracle, edge_case_text, encode, random_export, record, write_files,
+)
 
 
 @pytest.fixture
@@ -83,9 +85,9 @@ def test_edge_cases_through_each_read(spark, edge_folder, small_splits):
 
 
 def test_study_clean_rows_from_multiline_read(spark, edge_folder, small_splits):
-    names = X.header_names(spark, edge_folder)
-    assert names[0] == "_c0" and names[21] == "author.playtime_at_review"
-    rows = jobs._study_columns(X.multiline_scan(spark, edge_folder), names)
+    names = X.header_fields(spark, edge_folder)
+    assert names[0] == "" and names[21] == "author.playtime_at_review"
+    rows = jobs._study_records(spark, edge_folder)
     from ratelens.operators.clean import clean_reviews
 
     ids = sorted(int(r.line_no) for r in clean_reviews(rows).collect())
@@ -160,7 +162,27 @@ def test_clean_table_rerun_replaces_what_readers_see(spark, edge_folder):
     runs = [d for d in os.listdir(base + "/clean") if d.startswith("run=")]
     assert len(runs) == 2
     assert jobs.read_clean_table(spark, base + "/clean").count() == first == second == 10
-    assert jobs.read_quarantine(spark, base + "/quarantine").count() == 10
+    assert jobs.read_quarantine(spark, base + "/clean", base + "/quarantine").count() == 10
+    # A newer run that stopped before its end is not read.
+    spark.range(2).write.parquet(base + "/clean/run=99990101T000000000000Z-unfinished")
+    assert jobs.read_clean_table(spark, base + "/clean").count() == 10
+    assert jobs.read_quarantine(spark, base + "/clean", base + "/quarantine").count() == 10
+
+
+def test_each_file_is_read_by_its_own_header(spark):
+    def swapped(row):
+        row = list(row)
+        row[8], row[14] = row[14], row[8]
+        return row
+
+    rows = [record(i, rec="True", free="False") for i in range(5)]
+    folder = tempfile.mkdtemp(prefix="headers-", dir="/tmp")
+    write_files(folder, {
+        "a.csv": encode([HEADER, *rows]), "b c.csv": encode([swapped(HEADER), *map(swapped, rows)]),
+    })
+    for read in (jobs._study_records, jobs._study_lines):
+        got = read(spark, folder).select("file_name", "recommended", "received_for_free").collect()
+        assert sorted(map(tuple, got)) == [("a.csv", "True", "False")] * 5 + [("b c.csv", "True", "False")] * 5
 
 
 def test_records_are_the_same_when_the_split_table_is_shuffled(spark, small_splits, monkeypatch):
