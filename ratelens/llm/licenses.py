@@ -1,7 +1,8 @@
 """License statements found by ordered signature rules.
 
-A rule is a regular expression over a text's words with a label, a priority and a keyword.
-Only texts with its keyword are searched for a rule. Where detections overlap, one that
+A rule is a regular expression over a text's words with a label, a priority and keywords.
+Only texts with one of its keywords are searched for a rule, so every match must contain
+one of them as a whole word. Where detections overlap, one that
 lies inside a detection of higher priority, or inside a longer one of equal priority, is
 dropped, so that "GNU Lesser General Public License" isn't also reported as GPL.
 """
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratelens.llm.text import ALNUM_WORD, lower_ascii, words
 
-# label: keyword, and the license's names as expressions over lower-case words.
+# label: keywords, and the license's names as expressions over lower-case words.
 NAMES = {
     "mit": ("mit", "mit"),
     "apache-2.0": ("apache", "apache(?: software)?(?: license)?(?: version)? 2 0"),
@@ -21,8 +22,8 @@ NAMES = {
     "bsd": ("bsd", "bsd"),
     "gpl-2.0": ("general", "gnu general public license(?: as published by the free software foundation)?(?: version)? 2(?: 0)?"),
     "gpl-3.0": ("general", "gnu general public license(?: as published by the free software foundation)?(?: version)? 3(?: 0)?"),
-    "gpl-2.0-short": ("gpl", "(?:gnu )?gpl ?v? ?2(?: 0)?"),
-    "gpl-3.0-short": ("gpl", "(?:gnu )?gpl ?v? ?3(?: 0)?"),
+    "gpl-2.0-short": ("gpl gplv gpl2 gplv2", "(?:gnu )?gpl ?v? ?2(?: 0)?"),
+    "gpl-3.0-short": ("gpl gplv gpl3 gplv3", "(?:gnu )?gpl ?v? ?3(?: 0)?"),
     "lgpl": ("lesser", "gnu lesser general public license(?:(?: version)? [23](?: [01])?)?"),
     "agpl": ("affero", "gnu affero general public license(?:(?: version)? 3(?: 0)?)?"),
     "mpl-2.0": ("mozilla", "mozilla public license(?:(?: version)? 2 0)?"),
@@ -72,12 +73,18 @@ PHRASES = (
 )
 
 
-def rules(spark: SparkSession) -> DataFrame:
-    """label, keyword, pattern, priority (0 is never suppressed) and confidence."""
+def all_rules() -> list[tuple[str, str, str, int, float]]:
+    """label, keywords, pattern, priority (0 is never suppressed) and confidence."""
     rows = [*PHRASES, *NOTICES]
-    for label, (keyword, name) in NAMES.items():
-        rows += [(label.removesuffix("-short"), keyword, form.format(name), p, c) for form, p, c in STATEMENTS]
-    columns = [F.struct(*[F.lit(v).alias(k) for k, v in zip(("label", "keyword", "pattern", "priority", "confidence"), r)]) for r in rows]
+    for label, (keywords, name) in NAMES.items():
+        rows += [(label.removesuffix("-short"), keywords, form.format(name), p, c) for form, p, c in STATEMENTS]
+    return rows
+
+
+def rules(spark: SparkSession) -> DataFrame:
+    """``all_rules`` as a table."""
+    names = ("label", "keywords", "pattern", "priority", "confidence")
+    columns = [F.struct(*[F.lit(v).alias(k) for k, v in zip(names, r)]) for r in all_rules()]
     return spark.range(1).select(F.explode(F.array(*columns)).alias("rule")).select("rule.*")
 
 
@@ -90,7 +97,11 @@ def detections(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Columns: row_id, doc_id, n_words, label, priority, confidence, first and last word.
     """
-    keywords = sorted({r[1] for r in (*PHRASES, *NOTICES)} | {k for k, _ in NAMES.values()})
+    lists = sorted({r[1] for r in all_rules()})
+    keywords = sorted({k for each in lists for k in each.split()})
+    lists_with = F.create_map(*[
+        c for k in keywords for c in (F.lit(k), F.array(*[F.lit(each) for each in lists if k in each.split()]))
+    ])
     rows = docs.select(
         F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"),
         words(lower_ascii(F.col(text_col)), ALNUM_WORD).alias("ws"),
@@ -99,8 +110,10 @@ def detections(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "row_id", "doc_id", F.size("ws").cast("long").alias("n_words"), "hits",
         F.when(F.size("hits") > 0, F.concat(F.lit(" "), F.array_join("ws", " "), F.lit(" "))).alias("line"),
     )
-    tried = gated.select("row_id", "doc_id", "n_words", "line", F.explode_outer("hits").alias("keyword")).join(
-        F.broadcast(rules(docs.sparkSession)), "keyword", "left"
+    # A text with several keywords of one rule is still searched for it once.
+    searched = F.array_distinct(F.flatten(F.transform("hits", lambda k: F.element_at(lists_with, k))))
+    tried = gated.select("row_id", "doc_id", "n_words", "line", F.explode_outer(searched).alias("keywords")).join(
+        F.broadcast(rules(docs.sparkSession)), "keywords", "left"
     )
     # Whole words only: a blank on either side, left for the next match to use.
     whole = F.concat(F.lit("(?<= )(?:"), F.col("pattern"), F.lit(")(?= )"))

@@ -162,6 +162,44 @@ def test_license_rules_and_suppression(spark):
     assert [d.first for d in rows[4].found if d.label == "cc-by"] == [0, 5, 9]
 
 
+def _example(rng, nodes):
+    """A random text that a parsed expression matches."""
+    out = ""
+    for op, value in nodes:
+        match str(op):
+            case "LITERAL":
+                out += chr(value)
+            case "IN":
+                kind, chars = rng.choice(value)
+                out += chr(rng.randint(*chars) if str(kind) == "RANGE" else chars)
+            case "BRANCH":
+                out += _example(rng, rng.choice(value[1]))
+            case "SUBPATTERN":
+                out += _example(rng, value[3])
+            case "MAX_REPEAT":
+                out += "".join(_example(rng, value[2]) for _ in range(rng.randint(value[0], value[1])))
+            case other:
+                assert other in ("ASSERT", "ASSERT_NOT"), other
+    return out
+
+
+def test_keywords_keep_every_match_of_a_license_rule():
+    rng = random.Random(5)
+    for label, keywords, pattern, _, _ in licenses.all_rules():
+        nodes = re._parser.parse(pattern)
+        for _ in range(300):
+            text = _example(rng, nodes)
+            assert set(text.split()) & set(keywords.split()), (label, text)
+
+
+def test_joined_license_versions_are_found(spark):
+    cases = [(1, "Licensed under GPLv3"), (2, "licensed under GPL2 or GPLv2, see the GPL v2 license"), (3, "Released under the GNU GPL v3.")]
+    rows = {r.doc_id: r for r in licenses.scan(_docs(spark, cases)).collect()}
+    assert rows[1].labels == ["gpl-3.0"] and rows[1].score == 0.95
+    assert [d.first for d in rows[2].found] == [0, 7]
+    assert rows[3].labels == ["gpl-3.0"]
+
+
 def test_identity_terms_do_not_move_the_score(spark):
     # Invented sentences: abuse that mentions one group more often than the other.
     rng = random.Random(1)
