@@ -10,52 +10,22 @@ dropped, so that "GNU Lesser General Public License" isn't also reported as GPL.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratelens.llm.license_rules import LICENSES, SENTENCES
 from ratelens.llm.text import ALNUM_WORD, lower_ascii, words
 
-# label: keywords, and the license's names as expressions over lower-case words.
-NAMES = {
-    "mit": ("mit", "mit"),
-    "apache-2.0": ("apache", "apache(?: software)?(?: license)?(?: version)? 2 0"),
-    "apache": ("apache", "apache(?: software)?"),
-    "bsd-2-clause": ("bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
-    "bsd-3-clause": ("bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
-    "bsd": ("bsd", "bsd"),
-    "gpl-2.0": ("general", "gnu general public license(?: as published by the free software foundation)?(?: version)? 2(?: 0)?"),
-    "gpl-3.0": ("general", "gnu general public license(?: as published by the free software foundation)?(?: version)? 3(?: 0)?"),
-    "gpl-2.0-short": ("gpl gplv gpl2 gplv2", "(?:gnu )?gpl ?v? ?2(?: 0)?"),
-    "gpl-3.0-short": ("gpl gplv gpl3 gplv3", "(?:gnu )?gpl ?v? ?3(?: 0)?"),
-    "lgpl": ("lesser", "gnu lesser general public license(?:(?: version)? [23](?: [01])?)?"),
-    "agpl": ("affero", "gnu affero general public license(?:(?: version)? 3(?: 0)?)?"),
-    "mpl-2.0": ("mozilla", "mozilla public license(?:(?: version)? 2 0)?"),
-    "epl": ("eclipse", "eclipse public license(?:(?: version)? [12] 0)?"),
-    "isc": ("isc", "isc"),
-    "zlib": ("zlib", "zlib(?: libpng)?"),
-    "artistic": ("artistic", "artistic(?: license)?(?: 2 0)?"),
-    "boost": ("boost", "boost software(?: license)?(?: 1 0)?"),
-    "unlicense": ("unlicense", "unlicense"),
-    "wtfpl": ("wtfpl", "wtfpl"),
-    "cddl": ("cddl", "cddl(?: 1 [01])?"),
-    "ofl": ("sil", "sil open font(?: license)?(?: 1 1)?"),
-    "python": ("python", "python software foundation"),
-    "odbl": ("odbl", "odbl(?: 1 0)?"),
-    "cc0": ("cc0", "cc0(?: 1 0)?"),
-    "cc-by-sa": ("sa", "cc by sa(?: [1-4] [05])?"),
-    "cc-by-nd": ("nd", "cc by nd(?: [1-4] [05])?"),
-    "cc-by-nc": ("nc", "cc by nc(?: [1-4] [05])?"),
-    "cc-by-nc-sa": ("sa", "cc by nc sa(?: [1-4] [05])?"),
-    "cc-by-nc-nd": ("nd", "cc by nc nd(?: [1-4] [05])?"),
-}
-
-# How a text grants or names a license: expression around the name, priority, confidence.
+_TERMS = "(?:either )?(?:the |an? )?(?:terms (?:and conditions )?of (?:either )?(?:the )?)?"
+
+# How a text speaks of a license: expression around its name, priority, confidence. The
+# first is for SPDX identifiers, also later ones of an expression such as "MIT OR Apache-2.0".
+TAG = ("(?:identifier|or|and) (?:{})(?<= spdx license identifier [^\\n]{{1,120}})", 1, 1.0)
 STATEMENTS = (
-    ("spdx license identifier {}", 1, 1.0),
-    ("(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of (?:the )?)?{}(?: licen[cs]e)?", 2, 0.95),
-    ("(?:subject to|governed by|covered by) (?:the )?(?:terms of (?:the )?)?{}(?: licen[cs]e)?", 2, 0.9),
-    ("permission is (?:hereby )?granted under (?:the )?{}(?: licen[cs]e)?", 2, 0.9),
-    ("use of this (?:work|software|file|code) is under (?:the )?{}(?: licen[cs]e)?", 2, 0.9),
-    ("licen[cs]e (?:is )?(?:the )?{}", 3, 0.8),
-    ("{} licen[cs]e", 4, 0.7),
+    (f"(?:licen[cs]ed|released|distributed|published|available|provided|offered|modify (?:it|this document)) under {_TERMS}(?:{{}})(?: licen[cs]e)?", 2, 0.95),
+    (f"(?:subject to|governed by|covered by|permission is (?:hereby )?granted under|use of this (?:work|software|file|code) is under) {_TERMS}(?:{{}})(?: licen[cs]e)?", 2, 0.9),
+    ("licen[cs]e (?:is )?(?:the )?(?:{})", 3, 0.8),
+    ("(?:{}) licen[cs]e", 4, 0.7),
 )
+NAME = (4, 0.7)  # priority and confidence of a clear name without any such words
+SENTENCE = (2, 0.9)
 
 # Notices that name no license in particular, and public-domain statements.
 NOTICES = (
@@ -76,9 +46,12 @@ PHRASES = (
 def all_rules() -> list[tuple[str, str, str, int, float]]:
     """label, keywords, pattern, priority (0 is never suppressed) and confidence."""
     rows = [*PHRASES, *NOTICES]
-    for label, (keywords, name) in NAMES.items():
-        rows += [(label.removesuffix("-short"), keywords, form.format(name), p, c) for form, p, c in STATEMENTS]
-    return rows
+    for label, keywords, tag, clear, other in LICENSES:
+        names = "|".join(n for n in (clear, other) if n)
+        rows += [(label, keywords, form.format(names), p, c) for form, p, c in STATEMENTS]
+        rows += [(label, keywords, TAG[0].format(tag), *TAG[1:])] if tag else []
+        rows += [(label, keywords, clear, *NAME)] if clear else []
+    return rows + [(*sentence, *SENTENCE) for sentence in SENTENCES]
 
 
 def rules(spark: SparkSession) -> DataFrame:
@@ -141,7 +114,7 @@ def strongest(found: DataFrame) -> DataFrame:
     before = Window.partitionBy("row_id").orderBy("first", F.desc("last"), "priority", "label").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    levels = sorted({p for _, p, _ in STATEMENTS} | {n[3] for n in NOTICES})
+    levels = sorted({p for _, p, _ in (TAG, *STATEMENTS)} | {n[3] for n in NOTICES})
     reach = {p: F.max(F.when(F.col("priority").between(1, p), F.col("last"))).over(before) for p in levels}
     covered = F.lit(False)
     for p in levels:

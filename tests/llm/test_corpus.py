@@ -172,6 +172,8 @@ def _example(rng, nodes):
             case "IN":
                 kind, chars = rng.choice(value)
                 out += chr(rng.randint(*chars) if str(kind) == "RANGE" else chars)
+            case "NOT_LITERAL":
+                out += "x"
             case "BRANCH":
                 out += _example(rng, rng.choice(value[1]))
             case "SUBPATTERN":
@@ -196,10 +198,26 @@ def test_joined_license_versions_are_found(spark):
     cases = [(1, "Licensed under GPLv3"), (2, "licensed under GPL2 or GPLv2, see the GPL v2 license"), (3, "Released under the GNU GPL v3.")]
     rows = {r.doc_id: r for r in licenses.scan(_docs(spark, cases)).collect()}
     assert rows[1].labels == ["gpl-3.0"] and rows[1].score == 0.95
-    assert [d.first for d in rows[2].found] == [0, 7]
+    assert [d.first for d in rows[2].found] == [0, 4, 7]
     assert rows[3].labels == ["gpl-3.0"]
 
 
+def test_license_tags_abbreviations_versions_and_sentences(spark):
+    cases = {
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2.0", "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1",
+        "SPDX-License-Identifier: AGPL-3.0-only": "agpl-3.0", "SPDX-License-Identifier: EPL-2.0": "epl-2.0",
+        "SPDX-License-Identifier: BSL-1.0": "boost", "SPDX-License-Identifier: OFL-1.1": "ofl",
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": "apache-2.0,mit", "licensed under the LGPL": "lgpl",
+        "GNU General Public License v3": "gpl,gpl-3.0", "Mozilla Public License, v. 2.0": "mpl-2.0",
+        "modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2": "gpl,gpl-2.0",
+        "Redistribution and use in source and binary forms": "bsd", "The MIT of today, an apache and a python": "",
+        "to deal in the Software without restriction": "mit", "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+        "under the Apache License, Version 2.0": "apache-2.0", "GNU Lesser General Public License": "gpl,lgpl",
+    }
+    rows = licenses.scan(_docs(spark, list(enumerate(cases)))).collect()
+    assert {list(cases)[r.doc_id]: ",".join(r.labels) for r in rows} == cases
+
+
 def test_identity_terms_do_not_move_the_score(spark):
     # Invented sentences: abuse that mentions one group more often than the other.
     rng = random.Random(1)
