@@ -7,7 +7,7 @@ trusted as far as its identifiers are, so one that mostly introduces known perso
 also vouches for unseen identifiers in other formats after the same words.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratelens.llm.text import store
@@ -26,7 +26,11 @@ FORMATS = {
 # Anything with a digit or an at sign between blanks may be an identifier.
 MENTION = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 
-CONTEXT_CHARACTERS = 80  # looked at before an identifier for its last two words
+# The last two words of a text, or its only one.
+LAST_WORDS = r"(?<![^\x20\x09-\x0D])((?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++)?[^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+\z"
+IDENTIFIER = "0"  # stands for earlier identifiers in a context; plain words have no digits
+LONG_WORD = 80  # characters; longer words are replaced by their digest in contexts
+
 ROUNDS = 3
 MIN_SEEDS = 3  # different seeds a pattern must have introduced
 MIN_CONFIDENCE = 0.8
@@ -56,10 +60,13 @@ def _valid(kind: Column, value: Column) -> Column:
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """kind, value, gap (characters since the previous match) and context of each match."""
+    """kind, value, gap (characters since the previous match) and context of each match.
+
+    The context is the last two words since the previous match, for an ``id`` only.
+    """
     gaps = F.split(text, pattern, -1)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    near = lambda gap: F.right(gap, F.lit(CONTEXT_CHARACTERS)) if kind == "id" else F.lit(None).cast("string")
+    near = lambda gap: F.regexp_extract(gap, LAST_WORDS, 1) if kind == "id" else F.lit(None).cast("string")
     return F.transform(
         F.arrays_zip(F.slice(gaps, F.lit(1), F.size(values)).alias("gap"), values.alias("value")),
         lambda m: F.struct(
@@ -68,11 +75,25 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     )
 
 
+def _context(so_far: WindowSpec) -> Column:
+    """The two words before an identifier, or the only one at the start of a text.
+
+    Identifiers in a row before it count as one word, so those of a list share a context.
+    """
+    plain = F.filter(F.split(F.lower("context"), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    plain = F.transform(plain, lambda w: F.when(F.length(w) > LONG_WORD, F.md5(w)).otherwise(w))
+    latest = F.last(F.get(plain, F.size(plain) - 1), ignorenulls=True).over(so_far)
+    first = F.count("value").over(so_far) == 1
+    return F.when(F.col("kind") == "id", F.when(first | (F.size(plain) == 2), F.array_join(plain, " "))
+                  .when(F.size(plain) == 1, F.concat_ws(" ", F.lit(IDENTIFIER), F.get(plain, F.lit(0))))
+                  .otherwise(F.concat_ws(" ", latest, F.lit(IDENTIFIER))))
+
+
 def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """A row for each match of each format, and one without a kind for texts without any.
 
     Columns: row_id, doc_id, kind (a format, or ``id`` for anything like an identifier),
-    value, context (the words before an ``id``), start and stop in code points.
+    value, context (the two words before an ``id``), start and stop in code points.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     none = F.array().cast("array<struct<kind:string,value:string,gap:int,context:string>>")
@@ -86,7 +107,7 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     each = listed.select("row_id", "doc_id", F.posexplode_outer("m").alias("at", "m")).select("row_id", "doc_id", "at", "m.*")
     so_far = Window.partitionBy("row_id", "kind").orderBy("at")
     stop = F.sum(F.col("gap") + F.length("value")).over(so_far)
-    return each.withColumn("stop", stop).select(
+    return each.withColumns({"stop": stop, "context": _context(so_far)}).select(
         "row_id", "doc_id", "kind", "value", "context", (F.col("stop") - F.length("value")).alias("start"), "stop"
     ).filter("kind is null or kind = 'id' or length(value) > 0")
 
@@ -124,15 +145,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     base = spans.filter(F.col("kind") != "id").filter(_valid(F.col("kind"), F.col("value")))
     base = base.select("row_id", "doc_id", "kind", "start", "stop", F.lit(True).alias("base"))
 
-    # An identifier is a seed if a fixed format covers part of it.
+    # An identifier is a seed if a fixed format covers part of it. Later parts of a number
+    # with blanks are left out: the words before the number introduce its first part only.
     taken = base.select("row_id", F.col("start").alias("b"), F.col("stop").alias("e"))
     ids = spans.filter(F.col("kind") == "id")
     overlap = (F.col("b") < F.col("stop")) & (F.col("e") > F.col("start"))
-    seeds = ids.join(taken, "row_id").filter(overlap).select("row_id", "start").distinct().withColumn("seed", F.lit(True))
-    before = F.regexp_extract(F.lower("context"), r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)
-    mentions = ids.join(seeds, ["row_id", "start"], "left").select(
+    seeds = ids.join(taken, "row_id").filter(overlap).groupBy("row_id", "start").agg(
+        (F.max("b") < F.col("start")).alias("later_part"), F.lit(True).alias("seed")
+    )
+    mentions = ids.join(seeds, ["row_id", "start"], "left").filter(~F.coalesce("later_part", F.lit(False))).select(
         "row_id", "doc_id", "start", "stop", F.coalesce("seed", F.lit(False)).alias("seed"),
-        F.regexp_replace(before, "[0-9]", "0").alias("pattern"), F.xxhash64(F.lower("value")).alias("instance"),
+        F.col("context").alias("pattern"), F.xxhash64(F.lower("value")).alias("instance"),
     ).filter("pattern != ''")
     mentions = store(mentions, "identifier-mentions")
     trusted = pattern_scores(mentions).filter(

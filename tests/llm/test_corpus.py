@@ -162,6 +162,31 @@ def test_license_rules_and_suppression(spark):
     assert [d.first for d in rows[4].found if d.label == "cc-by"] == [0, 5, 9]
 
 
+def test_identifiers_next_to_others_have_contexts(spark):
+    # All persons and numbers are made up for the test.
+    known = [(i, f"mail u{i}@example.com passport u{i}@example.org u{i}@example.net") for i in range(12)]
+    probes = [
+        (50, "mail a@example.org passport X1234567"), (51, "mail bob_77"), (52, "see passport a@example.org X7654321"),
+        (53, "chapter 7 verse 8 9"), (54, "X1234568"), (55, "call +1 555 010 9999 now"),
+    ]
+    rows = {r.doc_id: [(s.kind, s.start, s.stop) for s in r.spans] for r in pii.find_personal_data(_docs(spark, known + probes)).collect()}
+    assert rows[50] == [("email", 5, 18), ("id", 28, 36)]
+    assert rows[51] == [("id", 5, 11)]
+    assert rows[52] == [("email", 13, 26), ("id", 27, 35)]
+    assert rows[53] == rows[54] == []
+    assert rows[55] == [("phone", 5, 20)]
+
+
+def test_contexts_are_the_two_words_before(spark):
+    long = "x" * 500
+    cases = {f"one {long} 1 two  3\n4 5": [None, "0 two", "two 0", "two 0"], "1 2 a b c 3": ["", "0", "b c"], "A 1": ["a"], f"a b{' ' * 200}1": ["a b"]}
+    found = pii.find_spans(_docs(spark, list(enumerate(cases)))).filter("kind = 'id'").orderBy("doc_id", "start").collect()
+    for i, expected in enumerate(cases.values()):
+        got = [r.context for r in found if r.doc_id == i]
+        assert len(got) == len(expected) and all(e is None or g == e for g, e in zip(got, expected)), got
+    assert len(found[0].context) == len("one ") + 32
+
+
 def _example(rng, nodes):
     """A random text that a parsed expression matches."""
     out = ""
