@@ -44,8 +44,9 @@ def _record(row: dict) -> bytes:
     revisit = row["refers_to"] is not None
     block = _HTTP if revisit else _HTTP + row["html"].encode()
     url = re.sub(r"[\x00-\x20]", lambda m: f"%{ord(m[0]):02X}", row["url"] or "")
+    record_id = f"urn:uuid:{uuid.uuid4()}" if row["page_id"] is None else f"urn:page:{row['page_id']}"
     head = [
-        "WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{row['page_id']}>",
+        "WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <{record_id}>",
         f"WARC-Target-URI: {url}", "WARC-Date: 1970-01-01T00:00:00Z",
         "WARC-Payload-Digest: sha1:" + base64.b32encode(bytes.fromhex(row["digest"])).decode(),
         f"X-Payload-Length: {row['n_bytes']}", "Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}",
@@ -60,7 +61,11 @@ def parse_record(data: bytes) -> dict:
     """The fields of ``CAPTURES`` from one record's compressed bytes."""
     head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
+
+    def page(name: str) -> int | None:
+        numbered = re.fullmatch("<urn:page:(.+)>", fields.get(name, ""))
+        return int(numbered[1]) if numbered else None
+
     payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
     found = {"page_id": page("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To")}
     if found["record_type"] == "revisit":
@@ -111,10 +116,11 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_bytes: int =
 
     Of pages with equal payloads of at least ``min_bytes``, the one with the smallest id is
     stored and the others refer to it. Null pages are empty, null URLs have an empty key,
-    and rows that repeat an id get a record each. Ids must not be null.
+    and rows that repeat an id get a record each. Pages without an id get a record id of their
+    own and are read back without one; they refer to a page with an id, but never to each other.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
-    rows = pages.filter(F.col(id_col).isNotNull()).select(
+    rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), html.alias("html"), url_key(F.col(url_col)).alias("key"),
         F.octet_length(html).cast("long").alias("n_bytes"), F.sha1(F.encode(html, "utf-8")).alias("digest"),
     )
@@ -123,9 +129,10 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_bytes: int =
     repeated = rows.filter(F.col("n_bytes") >= min_bytes).groupBy("digest").agg(
         F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")
     ).filter("n > 1").select("digest", "first")
-    linked = rows.join(store(repeated, "repeated-payloads"), "digest", "left").withColumn("refers_to", F.when(F.col("first") < F.col("page_id"), F.col("first")))
+    later = F.col("page_id").isNull() | (F.col("first") < F.col("page_id"))
+    linked = rows.join(store(repeated, "repeated-payloads"), "digest", "left").withColumn("refers_to", F.when(later, F.col("first")))
     slim = linked.withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html"))).drop("first")
-    ordered = slim.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+    ordered = slim.repartitionByRange("key", "page_id", "digest").sortWithinPartitions("key", "page_id")
     target = folder or work_folder(pages.sparkSession, "archives")
     return store(ordered.mapInArrow(partial(_write, folder=target), DIRECTORY), "capture-directory")
 

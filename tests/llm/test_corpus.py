@@ -267,6 +267,16 @@ def test_pages_survive_the_archive(spark):
     assert sorted(r["page_id"] for r in warc.lookup(spark, directory, "http://a.example.com/x")) == [3, 4]
 
 
+def test_pages_without_an_id_are_archived(spark):
+    pages = [(None, "http://a.org/1", "one"), (None, "http://a.org/1", "one"), (None, None, "two"), (7, "http://a.org/2", "two")]
+    directory = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    got = [(r.page_id, r.url, r.payload and bytes(r.payload).decode(), r.refers_to) for r in warc.read_archives(directory).collect()]
+    assert sorted(got, key=str) == sorted([
+        (None, "http://a.org/1", "one", None), (None, "http://a.org/1", "one", None), (None, "", None, 7), (7, "http://a.org/2", "two", None)
+    ], key=str)
+    assert len(warc.lookup(spark, directory, "http://a.org/1")) == 2
+
+
 def test_prefix_counts_equal_encoding_each_prefix():
     import sentencepiece
 
