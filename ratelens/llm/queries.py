@@ -8,12 +8,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.llm import decontaminate, licenses, mixing, neardup, pii, quality, shards, tokens, toxicity, warc
+from ratelens.llm import decontaminate, infill, licenses, mixing, neardup, pieces, pii, quality, shards, tokens, toxicity, warc
 
 N_SHARDS = 64
 TOXIC_SCORE = 0.7
 
 
+def _piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -99,7 +103,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document, and how much of it fits the limit."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return tokens.count_tokens(_table(spark, folder, "documents"), model).select(
+    return tokens.count_tokens(_table(spark, folder, "documents"), _piece_model()).select(
         "doc_id", "n_bytes", "n_tokens", "over_limit", "n_fitting"
     )
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's sentencepiece ids and of the text they decode to."""
+    encoded = pieces.encode_texts(_table(spark, folder, "documents"), _piece_model())
+    return pieces.decode_ids(encoded, _piece_model()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as a fill-in-the-middle training text, and the original rebuilt from it."""
+    arranged = infill.arrange(infill.store_frames(_table(spark, folder, "documents")))
+    return infill.digests(arranged).withColumnRenamed("n_units", "n")
