@@ -6,11 +6,12 @@ equals. The best pair is merged, the pairs it forms with its new neighbours join
 agenda, and so on until none is left.
 
 Symbols only meet where some entry has their characters side by side. Texts are therefore
-encoded in parts cut everywhere else, mostly single words, and a worker remembers the
-parts it has seen.
+encoded in parts cut everywhere else, mostly single words. The new words of a batch go
+through their agendas side by side, a merge each per step, and a worker remembers them.
 """
 
 import re
+from array import array
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 
@@ -20,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Parts of at most this many characters are remembered, and this many of them by each
-# Python worker; a full memory starts afresh.
+# Words of at most this many characters are remembered, and about this many of them by
+# each Python worker; a full memory starts afresh.
 REMEMBERED_LENGTH = 48
 REMEMBERED = 500_000
 
@@ -29,6 +30,7 @@ REMEMBERED = 500_000
 BATCH_CHARS = 8_000_000
 
 _BLANK = "▁"  # stands for a blank inside the model
+_SPAN = 1 << 24  # more than there are symbols
 _WORD = re.compile(f"{_BLANK}+[^{_BLANK}]*|[^{_BLANK}]+")
 
 
@@ -51,6 +53,25 @@ class PieceEncoder:
         self._words_apart = not any(pair[1] == _BLANK != pair[0] for pair in self._meet)
         self._known = {}
 
+        # Symbols are ids, or for characters that are no entry their code after all ids.
+        self._size = model.get_piece_size()
+        self._symbol = np.arange(0x110000, dtype=np.int64) + self._size
+        for piece, i in self._ids.items():
+            if len(piece) == 1:
+                self._symbol[ord(piece)] = i
+        joins = {}
+        for piece, i in self._ids.items():
+            for cut in range(1, len(piece)):
+                halves = [self._symbol[ord(h)] if len(h) == 1 else self._ids.get(h) for h in (piece[:cut], piece[cut:])]
+                if None not in halves:
+                    joins[int(halves[0] * _SPAN + halves[1])] = i
+        # All pairs that can be merged, what they become and their place in the order of
+        # scores; the last row stands for every other pair.
+        self._pairs = np.array([*sorted(joins), np.iinfo(np.int64).max])
+        self._joined = np.array([*(joins[k] for k in self._pairs[:-1].tolist()), 0])
+        costs = np.array([-model.get_score(int(i)) for i in self._joined[:-1]] + [np.inf])
+        self._rank = np.unique(costs, return_inverse=True)[1]
+
     def _merge(self, part: str) -> bytes:
         """Ids of a part, as 32-bit integers."""
         n, cost = len(part), self._cost
@@ -68,35 +89,78 @@ class PieceEncoder:
             first = before[left]
             if first >= 0 and (found := cost.get(part[first:right])) is not None:
                 heappush(agenda, (found, first, left, right))
-        ids, at = [], 0
+        symbols, at = [], 0
         while at < n:
             symbol = part[at:end[at]]
-            known = self._ids.get(symbol)
-            if known is None:
-                ids += [self._bytes[b] for b in symbol.encode("utf-8", "surrogatepass")]
-            else:
-                ids.append(known)
+            symbols.append(self._ids[symbol] if symbol in self._ids else self._size + ord(symbol))
             at = end[at]
-        return np.array(ids, np.int32).tobytes()
+        return self._spelled(symbols)
+
+    def _spelled(self, symbols: list[int]) -> bytes:
+        """Ids as 32-bit integers; characters that are no entry become an id for each byte."""
+        ids = []
+        for s in symbols:
+            if s < self._size:
+                ids.append(s)
+            else:
+                ids += [self._bytes[b] for b in chr(s - self._size).encode("utf-8", "surrogatepass")]
+        return array("i", ids).tobytes()
 
     def _cut(self, word: str) -> list[str]:
         cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self._meet]
         return [word[i:j] for i, j in zip([0, *cuts], [*cuts, len(word)])]
 
-    def _word(self, word: str) -> bytes:
-        if len(word) > REMEMBERED_LENGTH:
-            return b"".join(self._merge(part) for part in self._cut(word))
-        if len(self._known) >= REMEMBERED:
+    def _pair_at(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rows of the pairs that start at the places ``at``, both symbols in one word."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        key = symbols[at] * _SPAN + symbols[after]
+        row = np.searchsorted(self._pairs, key)
+        return np.where((self._pairs[row] == key) & (owner[at] == owner[after]) & (after > at), row, len(self._pairs) - 1)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers the ids of the words, which take a step of their agendas at a time."""
+        symbols = self._symbol[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        pair = self._pair_at(symbols, owner, np.arange(len(symbols)))
+        last, done = self._rank[-1], []
+        while n := len(symbols):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            best = np.minimum.reduceat(self._rank[pair] * n + np.arange(n), starts)
+            merging = best < last * n
+            left = best[merging] % n
+            symbols[left] = self._joined[pair[left]]
+            goes_on = np.repeat(merging, np.diff(starts, append=n))
+            done.append((owner[~goes_on], symbols[~goes_on]))
+            goes_on[left + 1] = False
+            left = np.cumsum(goes_on)[left] - 1
+            symbols, owner, pair = symbols[goes_on], owner[goes_on], pair[goes_on]
+            for at in (left, left[left > 0] - 1):
+                pair[at] = self._pair_at(symbols, owner, at)
+        owner, symbols = (np.concatenate(c) for c in zip(*done))
+        order = np.argsort(owner, kind="stable")
+        symbols, ends = symbols[order].astype(np.int32), np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
+        spelled = set(owner[order][symbols >= self._size].tolist())
+        ids, start = symbols.tobytes(), 0
+        for i, (word, end) in enumerate(zip(words, ends)):
+            self._known[word] = self._spelled(symbols[start:end].tolist()) if i in spelled else ids[4 * start:4 * end]
+            start = end
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text, without ids for its begin or end."""
+        split = _WORD.findall if self._words_apart else self._cut
+        texts = [split(self.model.normalize(t)) for t in texts]
+        words = {w for w in set().union(*texts) if len(w) <= REMEMBERED_LENGTH}
+        new = words - self._known.keys()
+        if len(self._known) + len(new) > REMEMBERED:
             self._known.clear()
-        ids = self._known[word] = self._merge(word)
-        return ids
+            new = words
+        if new:
+            self._learn(list(new))
+        known = self._known
+        return [np.frombuffer(b"".join([known[w] if w in known else self._long(w) for w in ws]), np.int32) for ws in texts]
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of the text, without ids for its begin or end."""
-        text = self.model.normalize(text)
-        words = _WORD.findall(text) if self._words_apart else self._cut(text)
-        known = self._known.get
-        return np.frombuffer(b"".join([known(w) or self._word(w) for w in words]), np.int32)
+    def _long(self, word: str) -> bytes:
+        return b"".join(self._merge(part) for part in self._cut(word))
 
 
 # Python workers serve many tasks; the words one has seen help the next.
@@ -120,7 +184,7 @@ def _encode(batches, path: str):
     for batch in batches:
         texts = batch.column("text")
         for start, stop in _in_portions(pc.binary_length(texts)):
-            ids = [encoder.encode(t.as_py()) for t in texts.slice(start, stop - start)]
+            ids = encoder.encode(texts.slice(start, stop - start).to_pylist())
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, stop - start), lists], names=["doc_id", "ids"])
@@ -160,7 +224,7 @@ def _differing(batches, path: str):
     encoder = _encoder(path)
     for batch in batches:
         texts = [t or "" for t in batch.column("text").to_pylist()]
-        wrong = [encoder.encode(t).tolist() != ids for t, ids in zip(texts, encoder.model.encode(texts, num_threads=1))]
+        wrong = [own.tolist() != ids for own, ids in zip(encoder.encode(texts), encoder.model.encode(texts, num_threads=1))]
         yield batch.filter(pa.array(wrong, pa.bool_()))
 
 

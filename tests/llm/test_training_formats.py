@@ -46,11 +46,12 @@ def test_pieces_equal_the_library(spark, texts, model):
 
 def test_small_memories_and_portions_change_no_id(monkeypatch, texts, model):
     encoder = pieces.PieceEncoder(model)
-    expected = [encoder.encode(t or "").tolist() for _, t in texts]
+    strings = [t or "" for _, t in texts]
+    expected = [ids.tolist() for ids in encoder.encode(strings)]
     monkeypatch.setattr(pieces, "REMEMBERED", 3)
     monkeypatch.setattr(pieces, "REMEMBERED_LENGTH", 2)
     small = pieces.PieceEncoder(model)
-    assert [small.encode(t or "").tolist() for _, t in texts] == expected
+    assert [small.encode([t])[0].tolist() for t in strings] == expected
 
 
 def _infilled(doc_id, text):
