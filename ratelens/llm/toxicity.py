@@ -91,18 +91,22 @@ def fit_weights(x: np.ndarray, y: np.ndarray, changes: np.ndarray, counterfactua
     return w, bias
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
+def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
           max_rows: int = TRAINING_ROWS) -> dict:
     """The model: weight by feature, and the intercept under the empty name.
 
-    Fits on at most ``max_rows`` labelled texts, picked by a hash of their ids. Rows
-    without a label are ignored. Without any labels every text scores 0.5.
+    Fits on the texts of at most ``max_rows`` labelled ids, picked by a hash of the id from
+    ``labels`` alone, so that no other text is shuffled. Rows without a label or an id are
+    ignored, and of several texts under one id the first in order counts. Without any
+    labelled text every text scores 0.5.
     """
-    rows = labelled.select(
-        F.xxhash64(id_col).alias("row_id"), F.col(label_col).cast("int").alias("label"), F.coalesce(text_col, F.lit("")).alias("text")
-    ).filter("label is not null")
-    picked = rows.orderBy("row_id").limit(max_rows)
-    found = store(picked.mapInArrow(_extract, "row_id long, label int, plain array<string>, swapped array<string>"), "toxicity-training")
+    known = labels.select(
+        F.col(id_col).cast("long").alias("_id"), F.xxhash64(F.col(id_col).cast("long")).alias("row_id"), F.col(label_col).cast("int").alias("label")
+    ).dropna()
+    picked = F.broadcast(known.orderBy("row_id", "label").limit(max_rows))
+    texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = texts.join(picked, "_id").groupBy("row_id", "label").agg(F.min("text").alias("text"))
+    found = store(rows.mapInArrow(_extract, "row_id long, label int, plain array<string>, swapped array<string>"), "toxicity-training")
     n, positive = found.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not n:
         return {"": 0.0}

@@ -251,7 +251,8 @@ def test_identity_terms_do_not_move_the_score(spark):
         bad = i % 2
         group = "women" if rng.random() < (0.9 if bad else 0.1) else "men"
         rows.append((i, " ".join([*_words(rng, 10), group, "scum" if bad and rng.random() < 0.8 else "people"]), bad))
-    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled.drop("toxic"), labelled.drop("text"))
     probe = _docs(spark, [(1, "the women met"), (2, "the men met"), (3, "you scum"), (4, None)])
     s = {r.doc_id: r.score for r in toxicity.score(probe, model).collect()}
     assert abs(s[1] - s[2]) < 0.1 and s[3] > s[2] + 0.2 and 0 <= s[4] <= 1
