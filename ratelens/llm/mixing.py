@@ -61,15 +61,14 @@ def mix(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_
     target and copies (how often the mix holds the document) of every document.
 
     A null source is a source of its own, ordered last. Empty texts have size 0. Repeated
-    rows count as often as they occur. The same input and seed give the same mix.
+    rows count as often as they occur. The same input and seed give the same mix. ``docs``
+    is read twice, to count and to draw, and must hold the same rows both times.
     """
     rows = docs.select(F.struct("*").alias("row"))
     kept = F.struct(*[F.col("row")[c].alias(c) for c in keep]) if keep else F.col("row")
     size = word_count(F.col("row")[text_col])
     tie = F.xxhash64(F.lit(seed), F.col("row")[id_col])
-    sized = rows.select(kept.alias("row"), F.col("row")[source_col].alias("source"), size.alias("size"), tie.alias("tie"))
-    sized = store(sized, "mix-sizes")
-    sized = sized.withColumns({
+    sized = rows.select(kept.alias("row"), F.col("row")[source_col].alias("source"), size.alias("size"), tie.alias("tie")).withColumns({
         "size_class": F.floor(F.log2(F.col("size") + 1.0) * SIZE_CLASSES_PER_DOUBLING).cast("int"),
         "place": F.pmod("tie", F.lit(PLACES)).cast("int"),
     })
