@@ -9,7 +9,6 @@ finished one.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +23,6 @@ from ratelens.sources.ratetext import rate_table_sink
 # Fields longer than this break CSV readers that keep their default field-size limit.
 FIELD_SIZE_LIMIT = 131_072
 
-# Files whose header rows are broadcast to the records; about 30 MB of header text.
-HEADER_BROADCAST_FILES = 100_000
-
 # Subset sizes in physical lines after the header: 1, 5 and 10 million.
 DEFAULT_SUBSET_LINES = (1_000_000, 5_000_000, 10_000_000)
 
@@ -50,7 +46,7 @@ def csv_scan_line_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_positional_project(spark: SparkSession, folder: str) -> DataFrame:
     """Study fields by position from complete records of 23 or more fields."""
-    return X.positional_project(X.export_records(spark, folder)).select(
+    return X.positional_project(X.raw_lines(spark, folder)).select(
         "file_name", "line_no", "n_fields", "review_id", "recommended", "steam_purchase",
         "received_for_free", "playtime_at_review",
     )
@@ -58,17 +54,18 @@ def csv_positional_project(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- the rate job's checks ------------------------------------------------------------
 
-def checked_records(records: DataFrame) -> DataFrame:
-    """Records with the study fields by position and the first check each fails.
+def checked_records(raw: DataFrame) -> DataFrame:
+    """Records of ``raw_lines_of`` with the study fields by position and the first check each fails.
 
     ``reason`` is null for a kept record; otherwise short_row (cut off or fewer than 23
-    fields), bad_outcome, bad_exposure, bad_number or negative, in that order.
+    fields), bad_outcome, bad_exposure, bad_number or negative, in that order. ``record`` is
+    the exact text of a rejected record, null for others.
     """
     def field(i):
         v = F.get(F.col("fields"), i)
         return F.when(v != "", v)
 
-    rec, free, purchase, playtime = field(8), field(14), field(13), field(21)
+    rec, free, playtime = field(8), field(14), field(21)
     signed = minutes_expr(playtime, allow_negative=True)
     short = ~F.coalesce(F.col("complete") & (F.col("n_fields") >= X.RECORD_WIDTH), F.lit(False))
     reason = (
@@ -78,24 +75,19 @@ def checked_records(records: DataFrame) -> DataFrame:
         .when(signed.isNull(), F.lit("bad_number"))
         .when(signed < 0, F.lit("negative"))
     )
-    mins = minutes_expr(playtime)
-    return records.select(
-        "path", "file_name", "line_no", "record",
-        F.when(~short, field(3)).alias("review_id"),
-        F.when(~short, field(1)).alias("app_id"),
-        F.when(~short, rec).alias("recommended"),
-        F.when(~short, free).alias("received_for_free"),
-        F.when(~short, purchase).alias("steam_purchase"),
-        F.when(~short, playtime).alias("playtime_at_review"),
-        reason.alias("reason"),
-        flag_indicator_expr(rec).alias("rec"),
-        mins.alias("mins"),
-        band_left(mins).alias("band"),
+    fields = {"review_id": 3, "app_id": 1, "recommended": 8, "received_for_free": 14, "steam_purchase": 13, "playtime_at_review": 21}
+    records = X.parsed_records(raw, {
+        **{name: F.when(~short, field(i)) for name, i in fields.items()},
+        "reason": reason, "record": F.when(reason.isNotNull(), F.col("record")),
+    })
+    mins = minutes_expr("playtime_at_review")
+    return records.drop("n_lines", "complete").withColumns(
+        {"rec": flag_indicator_expr("recommended"), "mins": mins, "band": band_left(mins)}
     )
 
 
 def _checked(spark: SparkSession, folder: str) -> DataFrame:
-    return checked_records(X.export_records(spark, folder))
+    return checked_records(X.raw_lines(spark, folder))
 
 
 def malformed_record_quarantine(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
@@ -175,20 +167,16 @@ def clean_review_table_build(spark: SparkSession, folder: str, table_folder: str
     Each run writes a new ``run=<stamp>`` folder under ``table_folder`` and under
     ``quarantine_folder``, then one marker for both. ``read_clean_table`` and
     ``read_quarantine`` read the newest marked run, so a rerun replaces what readers see,
-    an unfinished one is never seen, and nothing is appended to or deleted. The
-    checked records are computed once and kept on executor disk for the two writes.
+    an unfinished one is never seen, and nothing is appended to or deleted.
     Returns this run's clean table.
     """
     run = new_run()
     table_run, quarantine_run = f"{table_folder.rstrip('/')}/{run}", f"{quarantine_folder.rstrip('/')}/{run}"
-    checked = _checked(spark, folder).persist(StorageLevel.DISK_ONLY)
-    try:
-        _typed_clean(checked).write.mode(NEW_ONLY).parquet(table_run)
-        checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "record").write.mode(
-            NEW_ONLY
-        ).parquet(quarantine_run)
-    finally:
-        checked.unpersist()
+    checked = _checked(spark, folder)
+    _typed_clean(checked).write.mode(NEW_ONLY).parquet(table_run)
+    checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "record").write.mode(
+        NEW_ONLY
+    ).parquet(quarantine_run)
     mark_finished(spark, table_folder, run)
     return spark.read.parquet(table_run)
 
@@ -205,42 +193,30 @@ def read_quarantine(spark: SparkSession, table_folder: str, quarantine_folder: s
 
 # ---- per-file inspection ------------------------------------------------------------
 
-def _one_per_file(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
-    """``rows``, one per file, ready to be joined to the records: broadcast while the file
-    count (known from the listing) keeps them small, a shuffle join beyond that."""
-    few = len(spark.read.text(folder).inputFiles()) <= HEADER_BROADCAST_FILES
-    return F.broadcast(rows) if few else rows
-
-
 def export_file_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: lines, records, repeated headers, wrong widths, cut-off tail, maxima.
 
-    One pass over the cut records: every physical line belongs to exactly one record
-    (header and blank lines included), so a file's line count is where its last record
-    ends, and its header is its record at line 1.
+    One pass over the cut records, of which only these facts are stored: every physical
+    line belongs to exactly one record (header and blank lines included), so a file's line
+    count is where its last record ends.
     """
-    cut = X.cut_records(X.raw_lines(spark, folder))
-    headers = _one_per_file(
-        spark, folder, cut.filter(F.col("line_no") == 1).select("path", F.col("record").alias("_header"))
-    )
-    rows = X.with_fields(
-        cut.join(headers, "path", "left"),
-        keep_header=True,
-    )
-    counted = (F.col("line_no") > 1)
-    longest = F.array_max(F.transform("fields", lambda v: F.length(v)))
-    # Blank lines are no records, but they are lines, also at the end of a file.
-    ends = cut.groupBy("path").agg(F.max(F.col("line_no") + F.col("n_lines") - 1).alias("physical_lines"))
-    return rows.join(ends, "path").groupBy("path").agg(
+    raw = X.raw_lines(spark, folder)
+    rows = X.all_records(raw, {
+        "n_fields": F.col("n_fields"), "repeats": F.col("record") == F.col("header"),
+        "longest": F.array_max(F.transform("fields", lambda v: F.length(v))),
+    }, X.header_lines(raw))
+    counted = (F.col("line_no") > 1) & ~F.col("blank")
+    return rows.groupBy("path").agg(
         F.first("file_name").alias("file_name"),
-        F.first("physical_lines").alias("physical_lines"),
+        # Blank lines are no records, but they are lines, also at the end of a file.
+        F.max(F.col("line_no") + F.col("n_lines") - 1).alias("physical_lines"),
         F.count_if(counted).alias("records"),
-        F.count_if(counted & (F.col("record") == F.col("_header"))).alias("header_repeats"),
+        F.count_if(counted & F.col("repeats")).alias("header_repeats"),
         F.count_if(counted & F.col("complete") & (F.col("n_fields") < X.RECORD_WIDTH)).alias("short_records"),
         F.count_if(counted & F.col("complete") & (F.col("n_fields") > X.RECORD_WIDTH)).alias("wide_records"),
         F.coalesce(F.max(counted & ~F.col("complete")), F.lit(False)).alias("cut_off"),
         F.max(F.when(counted, F.col("n_lines"))).alias("max_record_lines"),
-        F.max(F.when(counted & F.col("complete"), longest)).cast("long").alias("max_field_chars"),
+        F.max(F.when(counted & F.col("complete"), F.col("longest"))).cast("long").alias("max_field_chars"),
     ).drop("path")
 
 
@@ -272,52 +248,39 @@ def export_header_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def long_field_records(spark: SparkSession, folder: str, limit: int = FIELD_SIZE_LIMIT) -> DataFrame:
     """Fields of complete records longer than ``limit`` characters."""
-    records = X.export_records(spark, folder).filter(
-        F.col("complete") & F.exists("fields", lambda v: F.length(v) > limit)
-    )
-    exploded = records.select("file_name", "line_no", F.posexplode("fields").alias("field_index", "value"))
-    return exploded.filter(F.length("value") > limit).select(
-        "file_name", "line_no", F.col("field_index").cast("int"), F.length("value").cast("long").alias("chars")
+    long = F.filter(F.transform("fields", lambda v, i: F.struct(i.alias("field_index"), F.length(v).alias("chars"))), lambda f: f["chars"] > limit)
+    records = X.parsed_records(X.raw_lines(spark, folder), {"long": long})
+    return records.select("file_name", "line_no", F.inline("long")).select(
+        "file_name", "line_no", F.col("field_index").cast("int"), F.col("chars").cast("long")
     )
 
 
 def scan_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Records per read mode against the physical line count and the multi-line read.
 
-    ``lost`` is the multi-line read's records minus the mode's; rows equal to the
+    ``lost`` is the multi-line read's records minus the mode's; rows equal to their file's
     header are left out of every mode. ``scan_partitions`` is the text scan's input
-    partition count, which all three modes share here.
+    partition count, which all three modes share here. Nothing but widths is stored of
+    the records, and lines are counted as they are read.
     """
-    header = ",".join(X.header_fields(spark, folder))
     parts = spark.read.text(folder).rdd.getNumPartitions()
-
-    def mode_count(name, scan):
-        text = F.concat_ws(",", F.transform("fields", lambda v: F.coalesce(v, F.lit(""))))
-        return scan.filter(text != header).agg(F.count(F.lit(1)).alias("records")).select(
-            F.lit(name).alias("mode"), "records"
-        )
-
-    cut = X.cut_records(X.raw_lines(spark, folder))
-    records = X.with_fields(cut)
-    complete = records.filter(F.col("complete") & (F.col("n_fields") == X.RECORD_WIDTH)).select(
-        X.empty_as_null(F.col("fields")).alias("fields")
+    raw = X.raw_lines(spark, folder)
+    headers = X.header_lines(raw)
+    whole = F.coalesce((F.col("n_fields") == X.RECORD_WIDTH) & (F.col("record") != F.col("header")), F.lit(False))
+    records = X.all_records(raw, {"whole": whole}, headers)
+    alone = raw.join(headers, "path").filter((F.col("line") != F.col("header")) & (F.size(csv_fields("line")) == X.RECORD_WIDTH))
+    per_file = records.groupBy("path").agg(
+        F.count_if(F.col("whole")).alias("multiline"), F.max(F.col("line_no") + F.col("n_lines") - 2).alias("lines")
     )
-    physical = cut.groupBy("path").agg(F.max(F.col("line_no") + F.col("n_lines") - 2).alias("lines")).agg(
-        F.sum("lines").alias("records")
-    ).select(F.lit("physical").alias("mode"), "records")
-    rows = (
-        mode_count("multiline", complete)
-        .unionByName(mode_count("line_split", X.line_split_scan(spark, folder)))
-        .unionByName(mode_count("parallel", complete))
-        .unionByName(physical)
+    counts = per_file.agg(F.sum("multiline").alias("multiline"), F.sum("lines").alias("lines")).crossJoin(
+        alone.agg(F.count(F.lit(1)).alias("line_split"))
     )
-    every = Window.partitionBy()
-    base = F.max(F.when(F.col("mode") == "multiline", F.col("records"))).over(every)
-    lines = F.max(F.when(F.col("mode") == "physical", F.col("records"))).over(every)
-    return rows.select(
-        "mode", lines.alias("physical_lines"), "records", (base - F.col("records")).alias("lost"),
+    modes = F.array(*[F.struct(F.lit(m).alias("mode"), F.coalesce(F.col(c), F.lit(0)).alias("records")) for m, c in
+                      (("multiline", "multiline"), ("line_split", "line_split"), ("parallel", "multiline"))])
+    return counts.select(F.inline(modes), "lines", "multiline").select(
+        "mode", F.col("lines").alias("physical_lines"), "records", (F.coalesce("multiline", F.lit(0)) - F.col("records")).alias("lost"),
         F.lit(parts).cast("int").alias("scan_partitions"),
-    ).filter(F.col("mode") != "physical")
+    )
 
 
 # ---- the study jobs -----------------------------------------------------------------
@@ -330,36 +293,21 @@ _STUDY_NAMES = {
 }
 
 
-def _by_header(spark: SparkSession, folder: str, scan: DataFrame, first_lines: DataFrame) -> DataFrame:
-    """The four study fields of a 23-field scan, each file's by the names of its own header.
-
-    ``first_lines`` has path and header of every file.
-    """
-    names = csv_fields("header")
-    places = first_lines.select("path", *[F.array_position(names, n).cast("int").alias(f"_{a}") for n, a in _STUDY_NAMES.items()])
-
-    def field(header_name, alias):
-        missing = F.raise_error(F.concat(F.lit(f"no column {header_name!r} in the header of "), "path"))
-        place = F.col(f"_{alias}")
-        return F.when(place > 0, F.get(F.col("fields"), place - 1)).otherwise(missing.cast("string")).alias(alias)
-
-    return scan.join(_one_per_file(spark, folder, places), "path").select(
-        "path", "file_name", "line_no", *[field(n, a) for n, a in _STUDY_NAMES.items()]
-    )
-
-
 def _study_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Study fields of the headed multi-line read."""
-    cut = X.cut_records(X.raw_lines(spark, folder))
-    headers = cut.filter(F.col("line_no") == 1).select("path", F.col("record").alias("header"))
-    return _by_header(spark, folder, X.complete_records(X.with_fields(cut)), headers)
+    """Study fields of the headed multi-line read, each file's by the names of its own header."""
+    raw = X.raw_lines(spark, folder)
+    whole = F.coalesce(F.col("n_fields") == X.RECORD_WIDTH, F.lit(False))
+    records = X.parsed_records(raw, {**X.named_fields(_STUDY_NAMES), "whole": whole}, X.header_lines(raw))
+    return records.filter("whole").select("file_name", "line_no", *_STUDY_NAMES.values())
 
 
 def _study_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Study fields of the line-by-line read."""
-    lines = X.numbered_lines(spark, folder)
-    headers = lines.filter(F.col("line_no") == 1).select("path", F.col("line").alias("header"))
-    return _by_header(spark, folder, X.lone_lines(lines), headers)
+    """Study fields of the line-by-line read. Headers come through as rows that no later
+    check keeps, so lines need no numbers and are parsed as they are read."""
+    raw = X.raw_lines(spark, folder)
+    parsed = raw.join(X.header_lines(raw), "path").withColumn("fields", csv_fields("line"))
+    named = [c.alias(name) for name, c in X.named_fields(_STUDY_NAMES).items()]
+    return parsed.filter(F.size("fields") == X.RECORD_WIDTH).select("file_name", *named)
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.csvtext import csv_fields, empty_as_null, open_after
@@ -290,12 +290,20 @@ def export_records(spark: SparkSession, folder: str, keep_header: bool = False)
 def cut_records(raw: DataFrame, out_folder: str | None = None) -> DataFrame:
     """Every record of the lines from ``raw_lines_of``, header and blank lines included.
 
+    Columns: path, file_name, line_no, n_lines, complete, blank and record. The text of
+    all records is written once; ``all_records`` stores only what is made of them.
+    """
+    return _cut(raw, {"record": F.col("record")}, out_folder=out_folder)
+
+
+def _cut(raw: DataFrame, columns: dict[str, Column], headers: DataFrame | None = None, out_folder: str | None = None) -> DataFrame:
+    """``columns`` of every record, computed in the split pass, with the record's place.
+
     The split pass runs once: its output is written to ``out_folder`` (by default a
-    fresh folder under the checkpoint folder), records cut inside their split under
-    ``part=whole`` and the pieces that cross splits under ``part=boundary``. Only the
-    boundary part, a few rows per split, is shuffled to stitch records together, and
+    fresh folder under the checkpoint folder), columns of records cut inside their split
+    under ``part=whole`` and the text of pieces that cross splits under ``part=boundary``.
+    Only the boundary part, a few rows per split, is shuffled to stitch records together, and
     the written table spares later steps from rerunning the scan after a lost executor.
-    Columns: path, file_name, line_no, n_lines, record, complete, blank.
     """
     spark = raw.sparkSession
     out = out_folder or work_folder(spark, "records")
@@ -303,19 +311,75 @@ def cut_records(raw: DataFrame, out_folder: str | None = None) -> DataFrame:
         "path", "file_name", "block", F.xxhash64("path", "block").alias("split_no"), "line",
         open_after("line", inside=False).alias("after_outside"), open_after("line", inside=True).alias("after_inside"),
     )
+
+    def with_columns(records: DataFrame) -> DataFrame:
+        if headers is not None:
+            records = records.join(headers, "path", "left")
+        parsed = records.withColumn("fields", F.when(F.col("complete"), csv_fields("record")))
+        parsed = parsed.withColumn("n_fields", F.when(F.col("complete"), F.size("fields")).cast("int"))
+        return parsed.withColumn("made", F.struct(*[c.alias(name) for name, c in columns.items()]))
+
     part = F.when(F.col("kind").isin("whole", "blank"), "whole").when(F.col("kind") == "split", "split").otherwise("boundary")
-    lines.mapInArrow(_cut_records, PIECE_SCHEMA).withColumn("part", part).write.mode(NEW_ONLY).partitionBy("part").parquet(out)
-    pieces = spark.read.schema(f"{PIECE_SCHEMA}, part string").parquet(out)
+    pieces = lines.mapInArrow(_cut_records, PIECE_SCHEMA).withColumn("part", part)
+    inside = F.col("part") == "whole"
+    pieces = with_columns(pieces.withColumns({"record": F.when(inside, F.col("text")), "complete": F.coalesce(inside & F.col("closed"), F.lit(False))}))
+    pieces = pieces.withColumn("text", F.when(inside, None).otherwise(F.col("text"))).select(*_PIECE_ARROW.names, "made", "part")
+    pieces.write.mode(NEW_ONLY).partitionBy("part").parquet(out)
+    pieces = spark.read.schema(pieces.schema).parquet(out)
     entries = _split_entries(pieces.filter(F.col("part") == "split"))
     stored = _with_splits(pieces.filter(F.col("part") != "split"), entries).filter(
         F.col("entry").isin(-1) | (F.col("entry") == F.col("entered"))
     ).withColumn("line_no", F.col("first_line") + F.col("line_no") - 1)
-    cut_inside = stored.filter(F.col("part") == "whole").select(
-        "path", "file_name", "line_no", "n_lines", F.col("text").alias("record"),
-        F.col("closed").alias("complete"), (F.col("kind") == "blank").alias("blank"),
-    )
-    crossing = _stitch(stored.filter(F.col("part") == "boundary")).withColumn("blank", F.lit(False))
-    return cut_inside.unionByName(crossing)
+    place = ["path", "file_name", "line_no", "n_lines", "complete", "blank"]
+    cut_inside = stored.filter(F.col("part") == "whole").withColumns({"complete": F.col("closed"), "blank": F.col("kind") == "blank"})
+    crossing = with_columns(_stitch(stored.filter(F.col("part") == "boundary"))).withColumn("blank", F.lit(False))
+    return cut_inside.select(*place, "made.*").unionByName(crossing.select(*place, "made.*"))
+
+
+def all_records(raw: DataFrame, columns: dict[str, Column], headers: DataFrame | None = None) -> DataFrame:
+    """path, file_name, line_no, n_lines, complete, blank and ``columns`` of every record,
+    headers and blank lines included.
+
+    ``columns`` are computed from record (the exact text), complete, fields (unquoted values)
+    and n_fields while the records are cut, so nothing else of them is ever written.
+    ``headers`` may hold one row per path with further columns for them to use.
+    """
+    return _cut(raw, columns, headers)
+
+
+def parsed_records(raw: DataFrame, columns: dict[str, Column], headers: DataFrame | None = None) -> DataFrame:
+    """``all_records`` without blank lines and without each file's header."""
+    return _cut(raw, columns, headers).filter(~F.col("blank") & (F.col("line_no") > 1)).drop("blank")
+
+
+# File headers up to this size together are broadcast to the records.
+HEADER_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def header_lines(raw: DataFrame) -> DataFrame:
+    """path, header (the first line) and names (its fields) of every file, ready to be joined
+    to its records. Reads only the first split of each file.
+    """
+    firsts = raw.filter(F.col("block") == 0).groupBy("path").agg(F.min_by("line", "rid").alias("header"))
+    firsts = firsts.withColumn("names", csv_fields("header"))
+    out = work_folder(raw.sparkSession, "headers")
+    firsts.write.mode(NEW_ONLY).parquet(out)
+    stored = raw.sparkSession.read.schema(firsts.schema).parquet(out)
+    size = stored.agg(F.sum(F.length("path") + 2 * F.length("header"))).first()[0] or 0
+    return F.broadcast(stored) if size <= HEADER_BROADCAST_BYTES else stored
+
+
+def named_fields(names: dict[str, str], required: bool = True) -> dict[str, Column]:
+    """For ``parsed_records`` with ``header_lines``: fields by the names in their own file's
+    header, as columns of new names. Empty values are null. A header that lacks a name is
+    an error if ``required``; else the field is null."""
+    def field(name: str) -> Column:
+        missing = F.raise_error(F.concat(F.lit(f"no column {name!r} in the header of "), "path"))
+        place = F.array_position("names", name).cast("int")
+        value = F.get(F.col("fields"), F.when(place > 0, place - 1).otherwise(missing.cast("int") if required else None))
+        return F.when(value != "", value)
+
+    return {alias: field(name) for name, alias in names.items()}
 
 
 def export_records_of(raw: DataFrame, keep_header: bool = False) -> DataFrame:
@@ -379,13 +443,8 @@ def line_split_scan(spark: SparkSession, folder: str, width: int = RECORD_WIDTH)
     Fast and lossy by design: records spanning lines are lost, and fragments that happen
     to have the right width come through. Columns: path, file_name, line_no, fields.
     """
-    return lone_lines(numbered_lines(spark, folder), width)
-
-
-def lone_lines(lines: DataFrame, width: int = RECORD_WIDTH) -> DataFrame:
-    """The lines of ``numbered_lines`` that ``line_split_scan`` keeps."""
-    parsed = lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).withColumn("fields", csv_fields("line"))
-    return parsed.filter(F.size("fields") == width).select(
+    lines = numbered_lines(spark, folder).filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    return lines.withColumn("fields", csv_fields("line")).filter(F.size("fields") == width).select(
         "path", "file_name", "line_no", empty_as_null(F.col("fields")).alias("fields")
     )
 
@@ -394,15 +453,13 @@ def lone_lines(lines: DataFrame, width: int = RECORD_WIDTH) -> DataFrame:
 POSITIONS = {"review_id": 3, "recommended": 8, "steam_purchase": 13, "received_for_free": 14, "playtime_at_review": 21}
 
 
-def positional_project(records: DataFrame, positions=None, min_fields: int = RECORD_WIDTH) -> DataFrame:
-    """Fields picked by position from complete records with at least ``min_fields``.
-
-    Extra fields are ignored; empty values become null.
-    """
-    positions = positions or POSITIONS
-    kept = records.filter(F.col("complete") & (F.col("n_fields") >= min_fields))
-    cols = [F.when(F.get(F.col("fields"), i) != "", F.get(F.col("fields"), i)).alias(name) for name, i in positions.items()]
-    return kept.select("path", "file_name", "line_no", "n_fields", *cols)
+def positional_project(raw: DataFrame, positions=None, min_fields: int = RECORD_WIDTH) -> DataFrame:
+    """Fields picked by position from the complete records of ``raw_lines_of`` that have at
+    least ``min_fields``. Extra fields are ignored; empty values become null."""
+    picked = {name: F.get(F.col("fields"), i) for name, i in (positions or POSITIONS).items()}
+    columns = {name: F.when(v != "", v) for name, v in picked.items()}
+    records = parsed_records(raw, {"n_fields": F.col("n_fields"), **columns})
+    return records.filter(F.col("complete") & (F.col("n_fields") >= min_fields)).drop("n_lines", "complete")
 
 
 def native_multiline_read(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratelens.functions import rate_half_up
 from ratelens.streaming.commits import read_committed, write_batch
 from ratelens.plans.exports import _typed_clean, checked_records
-from ratelens.sources.exports import export_records_of, raw_lines_of
+from ratelens.sources.exports import raw_lines_of
 
 
 def _file_stream(spark: SparkSession, watch_folder: str, files_per_batch: int) -> DataFrame:
@@ -43,7 +43,7 @@ def start_export_cells_stream(
     Feeds both ``rate_table_from_cells`` and ``retention_by_file_from_cells``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_records(export_records_of(raw_lines_of(batch)))
+        checked = checked_records(raw_lines_of(batch))
         cells = checked.groupBy("file_name", "reason", "received_for_free", "band").agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.col("rec").cast("long")).alias("pos")
         )
@@ -80,13 +80,10 @@ def start_clean_ingest_stream(
     """Appends each new file's valid records to the clean table and the rest to the
     quarantine, each batch exactly once across restarts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_records(export_records_of(raw_lines_of(batch))).cache()
-        try:
-            write_batch(_typed_clean(checked), clean_folder, batch_id)
-            rejected = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "record")
-            write_batch(rejected, quarantine_folder, batch_id)
-        finally:
-            checked.unpersist()
+        checked = checked_records(raw_lines_of(batch))
+        write_batch(_typed_clean(checked), clean_folder, batch_id)
+        rejected = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "record")
+        write_batch(rejected, quarantine_folder, batch_id)
 
     return _start(_file_stream(spark, watch_folder, files_per_batch), handle, checkpoint, once)
 

@@ -77,10 +77,10 @@ def test_edge_cases_through_each_read(spark, edge_folder, small_splits):
     split = X.line_split_scan(spark, edge_folder).select(F.col("fields")[0].alias("id")).collect()
     assert sorted(int(r.id) for r in split) == [i for i in range(1, 20) if i not in (7, 17, 18)]
 
-    checked = {int(r.record.split(",")[0]): r for r in jobs._checked(spark, edge_folder).collect()}
+    checked = dict(enumerate(jobs._checked(spark, edge_folder).orderBy("line_no").collect(), start=1))
     for i, (_, expected) in enumerate(EDGE_CASES, start=1):
         r = checked[i]
-        assert (r.reason or r.band) == expected, i
+        assert (r.reason or r.band) == expected and (r.record is None) == (r.reason is None), i
     assert checked[20].reason == "short_row"
 
 
