@@ -59,7 +59,8 @@ def within_reviewer_effect(clean: DataFrame, reviewer: str = "author_steamid") -
     decided on whole numbers, so equal fractions are equal.
     """
     both = channel_counts(clean, reviewer).filter("free_n > 0 and bought_n > 0")
-    cross = (F.col("free_pos") * F.col("bought_n")).cast("decimal(38,0)") - (F.col("bought_pos") * F.col("free_n")).cast("decimal(38,0)")
+    exact = lambda c: F.col(c).cast("decimal(18,0)")
+    cross = exact("free_pos") * exact("bought_n") - exact("bought_pos") * exact("free_n")
     diff = 100 * (F.col("free_pos") / F.col("free_n") - F.col("bought_pos") / F.col("bought_n"))
     return both.withColumns({"cross": cross, "diff": diff}).agg(
         F.count(F.lit(1)).alias("reviewers"), F.coalesce(F.sum("free_n"), F.lit(0)).alias("free_n"),

@@ -208,6 +208,36 @@ g AS (SELECT received_for_free, band, CAST(sum(rec) AS BIGINT) AS pos, CAST(coun
       FROM r WHERE band IS NOT NULL GROUP BY received_for_free, band)
 SELECT received_for_free, band, pos, n, {_rate('pos', 'n')} AS rate FROM g"""
 
+TITLE_CLUSTERED_TEST_SQL = "WITH " + _CLEAN + """,
+t AS (SELECT stratum, app_id, sum((received_for_free = 'True')::INT) AS n1, sum((received_for_free = 'False')::INT) AS n0,
+             sum(rec * (received_for_free = 'True')::INT) AS a, sum(rec * (received_for_free = 'False')::INT) AS c
+      FROM (SELECT *, 'overall' AS stratum FROM clean UNION ALL SELECT *, band AS stratum FROM clean) GROUP BY ALL),
+s AS (SELECT stratum, count(*) AS g, sum(n1) AS all1, sum(n0) AS all0, sum(a) / nullif(sum(n1), 0) AS r1, sum(c) / nullif(sum(n0), 0) AS r0
+      FROM t GROUP BY stratum),
+u AS (SELECT stratum, sum(((a - r1 * n1) / all1 - (c - r0 * n0) / all0) ** 2) AS squares FROM t JOIN s USING (stratum) GROUP BY stratum),
+e AS (SELECT stratum, CAST(g AS BIGINT) AS titles, CAST(all1 + all0 AS BIGINT) AS n, 100 * (r1 - r0) AS diff_pp,
+             CASE WHEN g > 1 THEN 100 * sqrt(g / (g - 1) * squares) END AS se_pp FROM s JOIN u USING (stratum))
+SELECT *, diff_pp - 1.96::DOUBLE * se_pp AS low_pp, diff_pp + 1.96::DOUBLE * se_pp AS high_pp FROM e"""
+
+WITHIN_REVIEWER_EFFECT_SQL = "WITH " + _CLEAN + """,
+p AS (SELECT author_steamid, count(*) FILTER (received_for_free = 'True') AS n1, count(*) FILTER (received_for_free = 'False') AS n0,
+             count(*) FILTER (received_for_free = 'True' AND rec = 1) AS a, count(*) FILTER (received_for_free = 'False' AND rec = 1) AS c
+      FROM clean GROUP BY author_steamid HAVING n1 > 0 AND n0 > 0)
+SELECT count(*) AS reviewers, CAST(coalesce(sum(n1), 0) AS BIGINT) AS free_n, CAST(coalesce(sum(n0), 0) AS BIGINT) AS bought_n,
+       avg(100 * (a / n1 - c / n0)) AS mean_diff_pp, stddev_samp(100 * (a / n1 - c / n0)) / sqrt(count(*)) AS se_pp,
+       count(*) FILTER (a * n0 > c * n1) AS free_higher, count(*) FILTER (a * n0 < c * n1) AS bought_higher,
+       count(*) FILTER (a * n0 = c * n1) AS equal FROM p"""
+
+STORE_SCORE_HISTORY_SQL = "WITH " + _CLEAN + """,
+m AS (SELECT app_id, CAST(date_trunc('month', timestamp_created) AS DATE) AS month, count(*) AS k, sum(rec) AS pos,
+             count(*) FILTER (received_for_free = 'False') AS bought_k, count(*) FILTER (received_for_free = 'False' AND rec = 1) AS bought_pos
+      FROM clean GROUP BY ALL),
+r AS (SELECT app_id, month, sum(k) OVER w AS n, sum(pos) OVER w AS pos, sum(bought_k) OVER w AS bought_n, sum(bought_pos) OVER w AS bought_pos
+      FROM m WINDOW w AS (PARTITION BY app_id ORDER BY month)),
+f AS (SELECT app_id, month, app_name, CAST(n AS BIGINT) AS n, CAST(bought_n AS BIGINT) AS bought_n, 100 * pos / n AS score,
+             100 * bought_pos / nullif(bought_n, 0) AS bought_score FROM r LEFT JOIN apps USING (app_id))
+SELECT *, score - bought_score AS lift_pp FROM f"""
+
 RATE_TABLE_BY_APP_SQL = "WITH " + _CLEAN + f""",
 g AS (SELECT app_id, received_for_free, CAST(count(*) AS BIGINT) AS n, CAST(sum(rec) AS BIGINT) AS pos
       FROM clean GROUP BY app_id, received_for_free)
@@ -397,6 +427,9 @@ SQL_BY_QUERY = {
     "exposure_band_mix": EXPOSURE_BAND_MIX_SQL,
     "exposure_purchase_overlap": EXPOSURE_PURCHASE_OVERLAP_SQL,
     "rate_table_right_closed": RATE_TABLE_RIGHT_CLOSED_SQL,
+    "title_clustered_test": TITLE_CLUSTERED_TEST_SQL,
+    "within_reviewer_effect": WITHIN_REVIEWER_EFFECT_SQL,
+    "store_score_history": STORE_SCORE_HISTORY_SQL,
     "rate_table_by_app": RATE_TABLE_BY_APP_SQL,
     "contingency_2x2": CONTINGENCY_2X2_SQL,
     "stratified_test": STRATIFIED_TEST_SQL,

@@ -8,7 +8,7 @@ a lazy DataFrame with the documented columns. Cleaning is shared through
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.operators import audit, clean, logit, rates, significance, subsets
+from ratelens.operators import audit, clean, effects, logit, propensity, rates, significance, subsets
 from ratelens.session import work_folder
 from ratelens.sources import ratetext
 from ratelens.sources.tables import read_table
@@ -200,6 +200,31 @@ def adjusted_free_effect_logit(spark: SparkSession, folder: str) -> DataFrame:
     return logit.adjusted_free_effect_logit(_clean(spark, folder))
 
 
+def title_clustered_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Free-against-bought difference with an interval that lets reviews of one title be alike."""
+    return effects.title_clustered_test(_clean(spark, folder))
+
+
+def within_reviewer_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Free copies against bought ones of the same reviewer."""
+    return effects.within_reviewer_effect(_clean(spark, folder))
+
+
+def store_score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How far free copies lift each title's store percentage, month by month."""
+    return effects.store_score_history(_clean(spark, folder), read_table(spark, folder, "apps"))
+
+
+def propensity_weighted_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Effect of a free copy among reviews weighted to be comparable."""
+    return propensity.propensity_weighted_effect(_clean(spark, folder))
+
+
+def undisclosed_free_copy_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each review resembles those of declared free copies."""
+    return propensity.undisclosed_free_copy_scores(_clean(spark, folder))
+
+
 def prefix_sensitivity(spark: SparkSession, folder: str, cutoffs=subsets.DEFAULT_CUTOFFS) -> DataFrame:
     """Overall difference on nested leading parts of the file."""
     return subsets.prefix_sensitivity(_reviews(spark, folder), cutoffs)

@@ -10,7 +10,7 @@ earlier runs stay until their owner removes them.
 import datetime
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Write mode of every library write: fail rather than replace existing data.
@@ -32,6 +32,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ratelens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a fresh folder under the checkpoint folder and reads it back, so that
+    later steps neither recompute it nor depend on the executors that made it."""
+    path = work_folder(df.sparkSession, name)
+    df.write.mode(NEW_ONLY).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run() -> str:
     """A fresh run name; names sort in time order."""
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
