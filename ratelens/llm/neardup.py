@@ -1,6 +1,6 @@
 """Near-duplicate documents by min-max hashing.
 
-Every document is the set of its two-word shingles. Each of a few hash permutations gives
+Every document is the set of its shingles, runs of a few words. Each of a few hash permutations gives
 two signature values, the smallest and the largest hash in the set, so half as many
 permutations are evaluated as with minima alone. Bands of values put similar documents
 into common buckets. Documents that meet in a bucket are compared on their full sets,
@@ -31,15 +31,19 @@ BLOCK = 1500
 # Up to this many ids of grouped documents, 8 bytes each, are broadcast.
 BROADCAST_MEMBERS = 2_000_000
 
+WIDTH = 5  # words in a shingle
+
 _SEED = 20_011
 
 
-def shingles(text: Column) -> Column:
-    """Distinct hashes of all two-word shingles; of the single word of a one-word text."""
+def shingles(text: Column, width: int) -> Column:
+    """Distinct hashes of all runs of ``width`` words; of the whole of a shorter text."""
 
     def hashed(ws: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(0), F.size(ws) - 2), lambda i: F.xxhash64(F.get(ws, i), F.get(ws, i + 1)))
-        return F.when(F.size(ws) > 1, F.array_distinct(pairs)).otherwise(F.transform(ws, lambda w: F.xxhash64(w)))
+        runs = F.transform(F.sequence(F.lit(0), F.size(ws) - width), lambda i: F.xxhash64(*[F.get(ws, i + k) for k in range(width)]))
+        return F.when(F.size(ws) >= width, F.array_distinct(runs)).when(F.size(ws) > 0, F.array(F.xxhash64(F.array_join(ws, " ")))).otherwise(
+            F.array().cast("array<long>")
+        )
 
     return bind(words(lower_ascii(text), SPACED_WORD), hashed)
 
@@ -160,9 +164,9 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _signatures(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """doc_id, n_shingles, same_a and same_b (equal for equal sets only) and bands."""
-    sets = docs.select(F.col(id_col).cast("long").alias("doc_id"), shingles(F.coalesce(text_col, F.lit(""))).alias("shingles"))
+    sets = docs.select(F.col(id_col).cast("long").alias("doc_id"), shingles(F.coalesce(text_col, F.lit("")), width).alias("shingles"))
     ordered = F.sort_array("shingles")
     named = sets.select(
         "doc_id", F.size("shingles").cast("long").alias("n_shingles"),
@@ -183,7 +187,7 @@ def _groups(texts: DataFrame) -> DataFrame:
     return members.join(shared, "bucket").select("leader", F.col("doc_id").alias("member")).distinct()
 
 
-def _links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the members of each group, compared in blocks."""
     blocks = groups.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
     led = groups.join(blocks, "leader").groupBy("member").agg(F.collect_list(F.struct("leader", "n_blocks")).alias("leaders"))
@@ -192,7 +196,7 @@ def _links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: str) -> Da
     members = broadcast_within(groups.select("member").distinct(), BROADCAST_MEMBERS)
     texts = texts.join(members, F.col("doc_id") == F.col("member"), "left_semi")
     sets = texts.join(led, F.col("doc_id") == F.col("member")).select(
-        "doc_id", "leaders", shingles(F.coalesce("text", F.lit(""))).alias("shingles")
+        "doc_id", "leaders", shingles(F.coalesce("text", F.lit("")), width).alias("shingles")
     )
     placed = sets.select("doc_id", "shingles", F.explode("leaders").alias("g")).select(
         "doc_id", "shingles", "g.*", F.pmod(F.xxhash64("doc_id"), F.col("g.n_blocks")).alias("own")
@@ -206,23 +210,23 @@ def _links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: str) -> Da
     )
 
 
-def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
-    Documents are linked if their shingle sets share at least 80% of their union;
+    Documents are linked if their sets of ``width``-word shingles share at least 80% of their union;
     component_id is the smallest id reachable over links, and kept marks the document that
     has it. Texts without words are linked with nothing. Rows that repeat an id are one
     document to the links, and each is returned. A row without an id is linked with
     nothing: its component_id is null, and it is kept.
     """
-    signed = store(_signatures(docs, id_col, text_col), "signatures")
+    signed = store(_signatures(docs, id_col, text_col, width), "signatures")
     same = ["n_shingles", "same_a", "same_b"]
     texts = signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("n")
     )
     texts = store(texts, "distinct-texts")
     groups = store(_groups(texts), "similar-groups")
-    found = components(_links(docs, groups, id_col, text_col))
+    found = components(_links(docs, groups, id_col, text_col, width))
     labels = texts.filter("n > 1").select(*same, F.col("doc_id").alias("first")).alias("t")
     joined = signed.drop("bands").join(labels, same, "left").withColumn("first", F.coalesce("first", "doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first"))
@@ -232,9 +236,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
     """One document of every component, with its columns; rows without an id all stay."""
-    kept = link_documents(docs, id_col, text_col).filter("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id"))
+    kept = link_documents(docs, id_col, text_col, width).filter("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
     one = rows.join(kept, F.col("id") == F.col("kept_id"), "left_semi").dropDuplicates(["id"])
     return one.unionByName(rows.filter("id is null")).select("row.*")

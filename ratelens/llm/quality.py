@@ -14,19 +14,21 @@ from ratelens.llm.text import SPACED_WORD, bind, store, words
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# The least spread assumed for each rate: where nearly all documents of a group agree
-# (most have no symbols at all), small deviations must not count as unusual.
+# Upper fence: this quantile of the group's documents, plus ``FENCE_WIDTH`` times its
+# distance from their median. Junk must stay rarer than the quantile leaves room for.
+HIGH = 0.85
+FENCE_WIDTH = 4.0
+
+# The least distance assumed: where most documents of a group agree (many have no symbols
+# at all), a single repeated line or sign must not count as unusual.
 LEAST_SPREAD = {
-    "symbol_rate": 0.08,
-    "shout_rate": 0.6,
-    "repeat_rate": 0.08,
-    "dup_line_rate": 0.15,
-    "word_length": 1.5,
+    "symbol_rate": 0.02,
+    "shout_rate": 0.02,
+    "repeat_rate": 0.04,
+    "dup_line_rate": 0.1,
+    "word_length": 0.2,
 }
 
-# Upper fence: third quartile plus this many interquartile ranges (or least spreads).
-FENCE_WIDTH = 3.0
-
 # Groups with fewer documents use the merged sketch of their language, and languages with
 # fewer that of the whole corpus.
 MIN_GROUP = 200
@@ -47,33 +49,37 @@ def _chars_left(text: Column, removed: str) -> Column:
     return F.length(F.regexp_replace(text, removed, "")).cast("long")
 
 
+# Texts with fewer windows sort them as plain numbers, which keeps over 50 bits of each hash.
+PACKED_WINDOWS = 4_096
+
+
 def _repeated_words(ws: Column) -> Column:
     """Number of words inside three-word windows that occur at least twice.
 
-    Each window becomes one number: its hash in the high bits, its position in the low
-    ones. Sorted, equal windows are neighbours, and no window text is moved.
+    Windows are sorted by their hash together with their place, so equal ones are
+    neighbours and no window text is moved. Long texts keep the whole hash beside the
+    place; in shorter ones both fit into one number, which sorts faster.
     """
     n = F.size(ws) - 2
     bits = F.length(F.bin(n))
-    windows = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: _left(
-            _right(F.xxhash64(F.get(ws, i), F.get(ws, i + 1), F.get(ws, i + 2)), bits), bits
-        ).bitwiseOR(i.cast("long")),
-    )
-
-    def covered(row: Column) -> Column:
-        keys, b = row["keys"], row["bits"]
-
-        def matches(x, j):
-            return F.coalesce(_right(F.get(keys, j), b) == _right(x, b), F.lit(False))
+    places = F.sequence(F.lit(0), n - 1)
+    hashed = lambda i: F.xxhash64(F.get(ws, i), F.get(ws, i + 1), F.get(ws, i + 2))
+    packed = F.transform(places, lambda i: _left(_right(hashed(i), bits), bits).bitwiseOR(i.cast("long")))
+    pairs = F.transform(places, lambda i: F.struct(hashed(i).alias("hash"), i.alias("at")))
 
+    def covered(keys: Column, hash_of, place_of) -> Column:
+        matches = lambda x, j: F.coalesce(hash_of(F.get(keys, j)) == hash_of(x), F.lit(False))
         repeated = F.filter(keys, lambda x, i: matches(x, i + 1) | matches(x, i - 1))
-        at = F.transform(repeated, lambda x: (x - _left(_right(x, b), b)).cast("int"))
+        at = F.transform(repeated, place_of)
         return F.size(F.array_distinct(F.flatten(F.transform(at, lambda p: F.array(p, p + 1, p + 2)))))
 
-    bound = F.struct(F.sort_array(windows).alias("keys"), bits.alias("bits"))
-    return F.when(n >= 2, bind(bound, covered)).otherwise(F.lit(0)).cast("long")
+    def of_packed(row: Column) -> Column:
+        b = row["bits"]
+        return covered(row["keys"], lambda x: _right(x, b), lambda x: (x - _left(_right(x, b), b)).cast("int"))
+
+    short = bind(F.struct(F.sort_array(packed).alias("keys"), bits.alias("bits")), of_packed)
+    long = bind(F.sort_array(pairs), lambda keys: covered(keys, lambda x: x["hash"], lambda x: x["at"]))
+    return F.when(n < 2, 0).when(n < PACKED_WINDOWS, short).otherwise(long).cast("long")
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -127,8 +133,8 @@ def fences(rated: DataFrame) -> DataFrame:
     def limits(df: DataFrame, prefix: str) -> DataFrame:
         cols = []
         for r, least in LEAST_SPREAD.items():
-            low, high = (F.kll_sketch_get_quantile_double(r, F.lit(q)) for q in (0.25, 0.75))
-            cols.append((high + FENCE_WIDTH * F.greatest(high - low, F.lit(least))).alias(r))
+            middle, high = (F.kll_sketch_get_quantile_double(r, F.lit(q)) for q in (0.5, HIGH))
+            cols.append((high + FENCE_WIDTH * F.greatest(high - middle, F.lit(least))).alias(r))
         keys = [k for k in ("lang", "source") if k in df.columns]
         return df.select(*keys, F.struct("n", *cols).alias(prefix))
 

@@ -47,7 +47,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates each document belongs to, and whether it represents it."""
-    return neardup.link_documents(_table(spark, folder, "documents"))
+    return neardup.link_documents(_table(spark, folder, "documents"), width=2)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,8 @@ from ratelens.llm.text import store
 from ratelens.session import work_folder
 
 BLOCK_LINES = 1000
+BATCH_BYTES = 8_000_000  # payloads handed on at once when archives are read
+BLOCKS_PER_TASK = 64
 DIRECTORY = "first_key string, last_key string, archive string, index string, start long, length long"
 CAPTURES = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -144,27 +146,38 @@ def _open(uri: str):
 
 def _block(index, start: int, length: int) -> list[str]:
     index.seek(start)
-    return gzip.decompress(index.read(length)).decode().splitlines()
+    # Keys may hold other characters that end a line elsewhere.
+    return gzip.decompress(index.read(length)).decode().split("\n")[:-1]
 
 
 def _read(batches):
     names = [c.split()[0] for c in CAPTURES.split(", ")]
     kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+    batch_of = lambda found: pa.RecordBatch.from_arrays([pa.array([f[n] for f in found], k) for n, k in zip(names, kinds)], names=names)
     for batch in batches:
         for row in batch.to_pylist():
-            found = []
+            found, size = [], 0
             with _open(row["archive"]) as archive, _open(row["index"]) as index:
                 for line in _block(index, row["start"], row["length"]):
                     start, length = map(int, line.rsplit(" ", 2)[1:])
                     archive.seek(start)
                     found.append(parse_record(archive.read(length)))
-            yield pa.RecordBatch.from_arrays([pa.array([f[n] for f in found], k) for n, k in zip(names, kinds)], names=names)
+                    size += len(found[-1]["payload"] or b"")
+                    if size >= BATCH_BYTES:
+                        yield batch_of(found)
+                        found, size = [], 0
+            yield batch_of(found)
 
 
 def read_archives(directory: DataFrame) -> DataFrame:
-    """Every capture that the directory lists, one range read per record."""
-    spread = directory.repartition(F.col("index"), F.col("start"))
-    return spread.mapInArrow(_read, CAPTURES)
+    """Every capture that the directory lists, one range read per record.
+
+    The directory is tiny beside the archives it stands for, so its blocks are dealt to a
+    number of tasks that grows with theirs.
+    """
+    blocks = directory.count()
+    tasks = min(blocks, max(int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks // BLOCKS_PER_TASK))
+    return directory.repartition(max(tasks, 1), "index", "start").mapInArrow(_read, CAPTURES)
 
 
 def lookup(spark: SparkSession, directory: DataFrame, url: str) -> list[dict]:

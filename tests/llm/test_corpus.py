@@ -39,11 +39,11 @@ def texts():
     return list(enumerate(out))
 
 
-def _components(texts):
+def _components(texts, width):
     sets = {}
     for i, t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER))
-        sets[i] = set(zip(w, w[1:])) if len(w) > 1 else set(w)
+        sets[i] = {tuple(w[k:k + width]) for k in range(len(w) - width + 1)} if len(w) >= width else {tuple(w)} - {()}
     label = {i: i for i in sets}
     changed = True
     while changed:
@@ -55,13 +55,14 @@ def _components(texts):
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
-def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch):
-    expected = _components(texts)
+@pytest.mark.parametrize("width", [2, 5])
+def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch, width):
+    expected = _components(texts, width)
     docs = _docs(spark, texts)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.link_documents(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.link_documents(docs, width=width).collect()}
     assert got == expected
     monkeypatch.setattr(neardup, "BLOCK", 5)  # the copies now meet in several blocks
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.link_documents(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.link_documents(docs, width=width).collect()}
     assert got == expected
 
 
@@ -69,7 +70,7 @@ def test_one_document_of_each_group_stays_with_its_columns(spark, texts):
     docs = _docs(spark, texts[:40]).union(_docs(spark, texts[:1])).union(_docs(spark, [(None, "no id")]))
     kept = neardup.one_of_each(docs)
     assert kept.columns == docs.columns
-    leaders = {i for i, (_, c) in _components(texts[:40]).items() if i == c}
+    leaders = {i for i, (_, c) in _components(texts[:40], neardup.WIDTH).items() if i == c}
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(leaders)
     assert kept.filter("doc_id is null").count() == 1
 
@@ -92,6 +93,34 @@ def test_benchmark_phrases_match_a_scan(spark, texts):
         assert (found[i].n_words, found[i].n_hit, found[i]["items"]) == (len(w), len(hit), sorted(names)), i
 
 
+def test_repeated_words_are_exact_at_any_length(spark, monkeypatch):
+    rng = random.Random(4)
+    words = [_words(rng, rng.randrange(40), 3) for _ in range(60)]
+    covered = []
+    for w in words:
+        runs = [tuple(w[k:k + 3]) for k in range(len(w) - 2)]
+        covered.append(len({k + d for k, r in enumerate(runs) if runs.count(r) > 1 for d in range(3)}))
+    docs = _docs(spark, [(i, " ".join(w)) for i, w in enumerate(words)])
+    for packed in (0, quality.PACKED_WINDOWS):
+        monkeypatch.setattr(quality, "PACKED_WINDOWS", packed)
+        got = {r.i: r.n_repeat_words for r in quality.text_statistics(docs).select(F.col("row.doc_id").alias("i"), "n_repeat_words").collect()}
+        assert [got[i] for i in range(60)] == covered
+    # Very many different words, and one run of three that comes twice.
+    numbers = F.array_join(F.sequence(F.col("id"), F.lit(400_000)).cast("array<string>"), " ")
+    long = spark.range(1).select(F.concat(numbers, F.lit(" 5 6 7")).alias("text"))
+    assert quality.text_statistics(long).first().n_repeat_words == 6
+
+
+def test_fences_follow_the_habits_of_each_source(spark):
+    rng = random.Random(8)
+    text = lambda signs: " ".join(_words(rng, 60) + ["#"] * signs)
+    docs = [(i, text(i % 30), "en", "code") for i in range(300)] + [(i, text(0), "en", "prose") for i in range(300, 600)]
+    same = text(20)
+    docs += [(1_000, same, "en", "code"), (1_001, same, "en", "prose")]
+    rows = quality.judge(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string"), keep=("doc_id",)).collect()
+    assert {r.row.doc_id for r in rows if not r.kept} == {1_001}
+
+
 def test_moved_words_are_near_matches(spark):
     phrase = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
     moved = phrase.replace("beta gamma", "gamma beta")
@@ -259,15 +288,23 @@ def test_identity_terms_do_not_move_the_score(spark):
 
 
 def test_pages_survive_the_archive(spark):
-    pages = [(3, "http://a.example.com/x", "<p>é\r\n\r\n</p>"), (1, "https://b.org", "same"), (2, None, "same"), (4, "http://a.example.com/x", None), (5, "u v", "")]
+    pages = [(6, "http://a.org/\x85\u2028", "line ends"), (3, "http://a.example.com/x", "<p>é\r\n\r\n</p>"), (1, "https://b.org", "same"), (2, None, "same"), (4, "http://a.example.com/x", None), (5, "u v", "")]
     directory = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))
     got = {r.page_id: r for r in warc.read_archives(directory).collect()}
-    assert bytes(got[3].payload).decode() == pages[0][2] and got[3].record_type == "response"
+    assert bytes(got[3].payload).decode() == pages[1][2] and got[6].url == pages[0][1] and got[3].record_type == "response"
     assert (got[2].record_type, got[2].refers_to, got[2].payload_bytes) == ("revisit", 1, 4)
     assert got[2].payload_digest == got[1].payload_digest and got[5].refers_to == 4
     assert sorted(r["page_id"] for r in warc.lookup(spark, directory, "http://a.example.com/x")) == [3, 4]
 
 
+def test_archives_are_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "BATCH_BYTES", 50)
+    pages = spark.range(9_000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://a.org/"), F.col("id")).alias("url"), F.col("id").cast("string").alias("html"))
+    read = warc.read_archives(warc.write_archives(pages)).withColumn("task", F.spark_partition_id())
+    found = read.groupBy("task").agg(F.count("*").alias("n"), F.sum("page_id").alias("ids")).collect()
+    assert len(found) > 1 and sum(r.n for r in found) == 9_000 and sum(r.ids for r in found) == 9_000 * 8_999 // 2
+
+
 def test_pages_without_an_id_are_archived(spark):
     pages = [(None, "http://a.org/1", "one"), (None, "http://a.org/1", "one"), (None, None, "two"), (7, "http://a.org/2", "two")]
     directory = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))
