@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 REMEMBERED_LENGTH = 48
 REMEMBERED = 500_000
 
-# Texts handed on at once hold about this many characters.
-BATCH_CHARS = 8_000_000
+# Texts encoded at once hold about this many bytes.
+BATCH_BYTES = 1_000_000
 
 _BLANK = "▁"  # stands for a blank inside the model
 _SPAN = 1 << 24  # more than there are symbols
@@ -149,75 +149,72 @@ class PieceEncoder:
         """Ids of each text, without ids for its begin or end."""
         split = _WORD.findall if self._words_apart else self._cut
         texts = [split(self.model.normalize(t)) for t in texts]
-        words = {w for w in set().union(*texts) if len(w) <= REMEMBERED_LENGTH}
-        new = words - self._known.keys()
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known.clear()
+        words, known = set().union(*texts), self._known
+        long = {w for w in words if len(w) > REMEMBERED_LENGTH}
+        words -= long
+        new = words - known.keys()
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
             new = words
         if new:
             self._learn(list(new))
-        known = self._known
-        return [np.frombuffer(b"".join([known[w] if w in known else self._long(w) for w in ws]), np.int32) for ws in texts]
-
-    def _long(self, word: str) -> bytes:
-        return b"".join(self._merge(part) for part in self._cut(word))
+        known.update((w, b"".join(map(self._merge, self._cut(w)))) for w in long)
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, ws)), np.int32) for ws in texts]
+        for w in long:
+            del known[w]
+        return ids
 
 
 # Python workers serve many tasks; the words one has seen help the next.
 _encoder = lru_cache(maxsize=1)(PieceEncoder)
 
 
-def _in_portions(lengths):
-    """Ranges of consecutive rows that hold ``BATCH_CHARS`` together, or a single longer one."""
-    start, held, lengths = 0, 0, lengths.to_pylist()
-    for i, n in enumerate(lengths):
-        if held and held + n > BATCH_CHARS:
+def _portions(texts: pa.StringArray):
+    """Ranges of consecutive texts that hold ``BATCH_BYTES`` together, or a single longer one."""
+    start, held = 0, 0
+    for i, n in enumerate(pc.binary_length(texts).to_pylist()):
+        if held and held + n > BATCH_BYTES:
             yield start, i
             start, held = i, 0
         held += n
-    if start < len(lengths):
-        yield start, len(lengths)
+    if start < len(texts):
+        yield start, len(texts)
 
 
-def _encode(batches, path: str):
+def _encode(batches, path: str, decode: bool):
     encoder = _encoder(path)
     for batch in batches:
-        texts = batch.column("text")
-        for start, stop in _in_portions(pc.binary_length(texts)):
-            ids = encoder.encode(texts.slice(start, stop - start).to_pylist())
+        for start, stop in _portions(batch.column("text")):
+            part = batch.slice(start, stop - start)
+            ids = encoder.encode(part.column("text").to_pylist())
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, stop - start), lists], names=["doc_id", "ids"])
+            columns = {"doc_id": part.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))}
+            if decode:
+                columns["decoded"] = pa.array([encoder.model.decode(i.tolist()) for i in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
 
-def _decode(batches, path: str):
-    model = _encoder(path).model
-    for batch in batches:
-        lists = batch.column("ids")
-        for start, stop in _in_portions(pc.list_value_length(lists)):
-            texts = [model.decode(ids.values.to_pylist()) for ids in lists.slice(start, stop - start)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(start, stop - start), lists.slice(start, stop - start), pa.array(texts, pa.string())],
-                names=["doc_id", "ids", "text"],
-            )
-
-
-def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """doc_id and ids (array<int>) of every row; null and empty texts have no ids.
 
-    Repeated rows and null ids stay as they are. Texts are never cut. ``model_path`` must
-    be readable on every executor.
+    With ``decode`` also the text that the ids stand for (``decoded``), which is the input
+    wherever the model's normalization leaves that as it is. Repeated rows and null ids
+    stay as they are. Texts are never cut. ``model_path`` must be readable on every executor.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInArrow(partial(_encode, path=model_path), "doc_id long, ids array<int>")
+    return rows.mapInArrow(partial(_encode, path=model_path, decode=decode), "doc_id long, ids array<int>" + ", decoded string" * decode)
 
 
-def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
-    """doc_id, ids and text of every row of ``encode_texts``.
+def _decode(batches, path: str):
+    model = _encoder(path).model
+    for batch in batches:
+        texts = [model.decode(ids or []) for ids in batch.column("ids").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
-    The text equals the encoded one wherever the model's normalization leaves it as it is.
-    """
-    return encoded.select("doc_id", "ids").mapInArrow(partial(_decode, path=model_path), "doc_id long, ids array<int>, text string")
+
+def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
+    """doc_id and text of rows with doc_id and ids; null ids make an empty text."""
+    return encoded.select("doc_id", "ids").mapInArrow(partial(_decode, path=model_path), "doc_id long, text string")
 
 
 def _differing(batches, path: str):

@@ -110,11 +110,10 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's sentencepiece ids and of the text they decode to."""
-    encoded = pieces.encode_texts(_table(spark, folder, "documents"), _piece_model())
-    return pieces.decode_ids(encoded, _piece_model()).select(
+    return pieces.encode_texts(_table(spark, folder, "documents"), _piece_model(), decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

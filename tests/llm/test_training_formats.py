@@ -37,10 +37,12 @@ def test_pieces_equal_the_library(spark, texts, model):
 
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     docs = _docs(spark, texts)
-    got = pieces.decode_ids(pieces.encode_texts(docs, model), model).collect()
+    got = pieces.encode_texts(docs, model, decode=True).collect()
     expected = [(i, library.encode(t or "")) for i, t in texts]
     assert sorted(((r.doc_id, r.ids) for r in got), key=str) == sorted(expected, key=str)
-    assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted([(i, library.decode(ids)) for i, ids in expected], key=str)
+    decoded = sorted([(i, library.decode(ids)) for i, ids in expected], key=str)
+    assert sorted(((r.doc_id, r.decoded) for r in got), key=str) == decoded
+    assert sorted(map(tuple, pieces.decode_ids(pieces.encode_texts(docs, model), model).collect()), key=str) == decoded
     assert pieces.differing_texts(docs, model).count() == 0
 
 
