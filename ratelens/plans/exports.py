@@ -302,10 +302,11 @@ def _study_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _study_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Study fields of the line-by-line read. Headers come through as rows that no later
-    check keeps, so lines need no numbers and are parsed as they are read."""
+    """Study fields of the line-by-line read. Headers are known by their text, so lines need
+    no numbers and are parsed as they are read."""
     raw = X.raw_lines(spark, folder)
-    parsed = raw.join(X.header_lines(raw), "path").withColumn("fields", csv_fields("line"))
+    data = raw.join(X.header_lines(raw), "path").filter(F.col("line") != F.col("header"))
+    parsed = data.withColumn("fields", csv_fields("line"))
     named = [c.alias(name) for name, c in X.named_fields(_STUDY_NAMES).items()]
     return parsed.filter(F.size("fields") == X.RECORD_WIDTH).select("file_name", *named)
 

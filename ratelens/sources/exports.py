@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.csvtext import csv_fields, empty_as_null, open_after
-from ratelens.session import NEW_ONLY, work_folder
+from ratelens.session import NEW_ONLY, stored, work_folder
 
 # Split tables up to this size are broadcast to the line scan; beyond it the join
 # shuffles. The size is measured on the table: its paths and names plus six numbers per
@@ -104,13 +104,13 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     out = work_folder(spark, "lines")
     raw = raw_lines(spark, folder)
     raw.write.mode(NEW_ONLY).parquet(out)
-    stored = spark.read.schema(raw.schema).parquet(out)
-    per_split = stored.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid"))
+    lines = spark.read.schema(raw.schema).parquet(out)
+    per_split = lines.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid"))
     splits = per_split.select(
         "path", "block", "first_rid", (F.coalesce(F.sum("n").over(_lines_before()), F.lit(0)) + 1).alias("first_line")
     )
     line_no = F.col("first_line") + F.col("rid") - F.col("first_rid")
-    return _with_splits(stored, splits).select("path", "file_name", line_no.alias("line_no"), "line")
+    return _with_splits(lines, splits).select("path", "file_name", line_no.alias("line_no"), "line")
 
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,12 +327,14 @@ def _cut(raw: DataFrame, columns: dict[str, Column], headers: DataFrame | None =
     pieces.write.mode(NEW_ONLY).partitionBy("part").parquet(out)
     pieces = spark.read.schema(pieces.schema).parquet(out)
     entries = _split_entries(pieces.filter(F.col("part") == "split"))
-    stored = _with_splits(pieces.filter(F.col("part") != "split"), entries).filter(
+    entered = _with_splits(pieces.filter(F.col("part") != "split"), entries).filter(
         F.col("entry").isin(-1) | (F.col("entry") == F.col("entered"))
     ).withColumn("line_no", F.col("first_line") + F.col("line_no") - 1)
     place = ["path", "file_name", "line_no", "n_lines", "complete", "blank"]
-    cut_inside = stored.filter(F.col("part") == "whole").withColumns({"complete": F.col("closed"), "blank": F.col("kind") == "blank"})
-    crossing = with_columns(_stitch(stored.filter(F.col("part") == "boundary"))).withColumn("blank", F.lit(False))
+    cut_inside = entered.filter(F.col("part") == "whole").withColumns({"complete": F.col("closed"), "blank": F.col("kind") == "blank"})
+    crossing = with_columns(_stitch(entered.filter(F.col("part") == "boundary"))).withColumn("blank", F.lit(False))
+    # Written too, so that later steps neither stitch nor parse these few records again.
+    crossing = stored(crossing.select(*place, "made"), "crossing-records")
     return cut_inside.select(*place, "made.*").unionByName(crossing.select(*place, "made.*"))
 
 
@@ -362,11 +364,9 @@ def header_lines(raw: DataFrame) -> DataFrame:
     """
     firsts = raw.filter(F.col("block") == 0).groupBy("path").agg(F.min_by("line", "rid").alias("header"))
     firsts = firsts.withColumn("names", csv_fields("header"))
-    out = work_folder(raw.sparkSession, "headers")
-    firsts.write.mode(NEW_ONLY).parquet(out)
-    stored = raw.sparkSession.read.schema(firsts.schema).parquet(out)
-    size = stored.agg(F.sum(F.length("path") + 2 * F.length("header"))).first()[0] or 0
-    return F.broadcast(stored) if size <= HEADER_BROADCAST_BYTES else stored
+    headers = stored(firsts, "headers")
+    size = headers.agg(F.sum(F.length("path") + 2 * F.length("header"))).first()[0] or 0
+    return F.broadcast(headers) if size <= HEADER_BROADCAST_BYTES else headers
 
 
 def named_fields(names: dict[str, str], required: bool = True) -> dict[str, Column]:
