@@ -1,8 +1,9 @@
 """Personal data: fixed formats, and identifiers found by the company they keep.
 
-E-mail addresses, IP addresses, card and phone numbers follow fixed formats. These seeds
-teach the rest: the words before them become patterns, patterns and the identifiers they
-introduce form a graph, and scores pass back and forth between the two. A pattern is
+E-mail addresses, IP addresses, card and phone numbers follow fixed formats, and secrets are
+long random-looking values given to names like ``token`` or ``api_key``. These seeds teach
+the rest: the words before them become patterns, patterns and the identifiers they introduce
+form a graph, and scores pass back and forth between the two. A pattern is
 trusted as far as its identifiers are, so one that mostly introduces known personal data
 also vouches for unseen identifiers in other formats after the same words.
 """
@@ -23,11 +24,21 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
+# Values of at least 20 characters, assigned to a name that ends like one of these.
+SECRET_NAMES = "token|secret|password|passwd|pwd|key|auth|credentials?|bearer"
+SECRET = (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})"
+    rf"(?<=(?i:{SECRET_NAMES})[\"']?[\x20\t]{{0,3}}[:=]{{1,2}}[\x20\t]{{0,3}}[\"']?)[A-Za-z0-9+/_-]++={{0,2}}"
+)
+# Random characters switch from digits to letters again and again; few names do.
+RANDOM_LOOKING = r"(?:[0-9]++[+/_-]*+[A-Za-z][^0-9]*+){2}"
+
 # Anything with a digit or an at sign between blanks may be an identifier.
 MENTION = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 
 # The last two words of a text, or its only one.
 LAST_WORDS = r"(?<![^\x20\x09-\x0D])((?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++)?[^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+\z"
+AROUND_WORD = r"^\P{L}+(?=\p{L})|(?<=\p{L})\P{L}+$"  # punctuation, no part of the wording
 IDENTIFIER = "0"  # stands for earlier identifiers in a context; plain words have no digits
 LONG_WORD = 80  # characters; longer words are replaced by their digest in contexts
 
@@ -55,6 +66,7 @@ def _valid(kind: Column, value: Column) -> Column:
         .when(kind == "ip", value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"))
         .when(kind == "card", F.when(F.length(digits).between(14, 19), _luhn(digits)).otherwise(F.lit(False)))
         .when(kind == "phone", F.length(digits).between(10, 15))
+        .when(kind == "secret", value.rlike(RANDOM_LOOKING))
         .otherwise(F.lit(True))
     )
 
@@ -81,6 +93,7 @@ def _context(so_far: WindowSpec) -> Column:
     Identifiers in a row before it count as one word, so those of a list share a context.
     """
     plain = F.filter(F.split(F.lower("context"), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    plain = F.transform(plain, lambda w: F.regexp_replace(w, AROUND_WORD, ""))
     plain = F.transform(plain, lambda w: F.when(F.length(w) > LONG_WORD, F.md5(w)).otherwise(w))
     latest = F.last(F.get(plain, F.size(plain) - 1), ignorenulls=True).over(so_far)
     first = F.count("value").over(so_far) == 1
@@ -92,7 +105,7 @@ def _context(so_far: WindowSpec) -> Column:
 def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """A row for each match of each format, and one without a kind for texts without any.
 
-    Columns: row_id, doc_id, kind (a format, or ``id`` for anything like an identifier),
+    Columns: row_id, doc_id, kind (a format, ``secret``, or ``id`` for anything like an identifier),
     value, context (the two words before an ``id``), start and stop in code points.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -101,6 +114,7 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     digit = text.rlike("[0-9]")
     found += [F.when(digit, _matches(text, k, FORMATS[k])).otherwise(none) for k in ("ip", "card")]
     found.append(F.when(text.contains("+"), _matches(text, "phone", FORMATS["phone"])).otherwise(none))
+    found.append(F.when(digit, _matches(text, "secret", SECRET)).otherwise(none))
     found.append(F.when(digit | text.contains("@"), _matches(text, "id", MENTION)).otherwise(none))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     listed = rows.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.concat(*found).alias("m"))
@@ -137,17 +151,17 @@ def pattern_scores(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """row_id, doc_id and spans of every document.
 
-    ``spans`` lists start, rank (of the kind), kind, stop and base (found by its format,
-    not by its context) in order of place. Null and empty texts have none; every input row
-    gives one row, whatever its id.
+    ``spans`` lists start, rank (of the kind), kind, stop and base (in one of ``FORMATS``) in
+    order of place. Secrets and what only its context tells are not base. Null and empty
+    texts have none; every input row gives one row, whatever its id.
     """
     spans = store(find_spans(docs, id_col, text_col), "identifier-spans")
-    base = spans.filter(F.col("kind") != "id").filter(_valid(F.col("kind"), F.col("value")))
-    base = base.select("row_id", "doc_id", "kind", "start", "stop", F.lit(True).alias("base"))
+    known = spans.filter(F.col("kind") != "id").filter(_valid(F.col("kind"), F.col("value")))
+    known = known.select("row_id", "doc_id", "kind", "start", "stop", (F.col("kind") != "secret").alias("base"))
 
-    # An identifier is a seed if a fixed format covers part of it. Later parts of a number
+    # An identifier is a seed if a known span covers part of it. Later parts of a number
     # with blanks are left out: the words before the number introduce its first part only.
-    taken = base.select("row_id", F.col("start").alias("b"), F.col("stop").alias("e"))
+    taken = known.select("row_id", F.col("start").alias("b"), F.col("stop").alias("e"))
     ids = spans.filter(F.col("kind") == "id")
     overlap = (F.col("b") < F.col("stop")) & (F.col("e") > F.col("start"))
     seeds = ids.join(taken, "row_id").filter(overlap).groupBy("row_id", "start").agg(
@@ -165,10 +179,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "row_id", "doc_id", F.lit("id").alias("kind"), "start", "stop", F.lit(False).alias("base")
     )
 
-    order = F.array_position(F.array(*[F.lit(k) for k in (*FORMATS, "id")]), F.col("kind"))
+    order = F.array_position(F.array(*[F.lit(k) for k in (*FORMATS, "secret", "id")]), F.col("kind"))
     span = F.when(F.col("kind").isNotNull(), F.struct("start", order.alias("rank"), "kind", "stop", "base"))
     every = spans.select("row_id", "doc_id").distinct()
-    every = every.select("row_id", "doc_id", *[F.lit(None).cast(t).alias(c) for c, t in base.dtypes[2:]])
-    return base.unionByName(learned).unionByName(every).groupBy("row_id", "doc_id").agg(
+    every = every.select("row_id", "doc_id", *[F.lit(None).cast(t).alias(c) for c, t in known.dtypes[2:]])
+    return known.unionByName(learned).unionByName(every).groupBy("row_id", "doc_id").agg(
         F.array_sort(F.collect_list(span)).alias("spans")
     )

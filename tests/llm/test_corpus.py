@@ -173,13 +173,30 @@ def test_shard_table_is_even_and_stable():
 def test_personal_data_by_format_and_by_context(spark):
     # All persons and numbers are made up for the test.
     seeds = [(i, f"please mail user{i}@example.com now") for i in range(12)]
-    odd = [(50, None), (51, ""), (52, "reach please mail bob_77 now"), (53, "ip 10.0.0.300 or 10.0.0.3, +1 (555) 010-9999"), (54, "4111 1111 1111 1111")]
+    odd = [(50, None), (51, ""), (52, "reach please mail bob_77 now"), (53, "ip 10.0.0.300 or 10.0.0.3, +1 (555) 010-9999"), (54, "4111 1111 1111 1111"), (55, "Please, mail: bob_78")]
     rows = {r.doc_id: [(s.kind, s.start, s.stop) for s in r.spans] for r in pii.find_personal_data(_docs(spark, seeds + odd)).collect()}
     assert rows[3] == [("email", 12, 29)]
     assert rows[50] == rows[51] == []
     assert rows[52] == [("id", 18, 24)]
     assert rows[53] == [("ip", 17, 25), ("phone", 27, 44)]
     assert rows[54] == [("card", 0, 19)]
+    assert rows[55] == [("id", 14, 20)]
+
+
+def test_secrets_are_seeds_of_their_own(spark):
+    # All tokens are made up for the test.
+    rng = random.Random(6)
+    made_up = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    known = [(i, f'let token = "{made_up(40)}" end') for i in range(12)]
+    probes = [
+        (50, 'my token = "pa55-word" end'), (51, f"API_KEY={made_up(32)}"), (52, f"commit {made_up(40)}"), (53, "page = 1234"),
+        (54, "token = 12345678901234567890123"), (55, "key = some/long/path/to/version2/file"), (56, "a token of 3 parts"),
+    ]
+    rows = {r.doc_id: [(s.kind, s.start, s.stop, s.base) for s in r.spans] for r in pii.find_personal_data(_docs(spark, known + probes)).collect()}
+    assert all(rows[i] == [("secret", 13, 53, False)] for i in range(12))
+    assert rows[50] == [("id", 11, 22, False)] and rows[54] == [("id", 8, 31, False)]
+    assert rows[51] == [("secret", 8, 40, False)]
+    assert rows[52] == rows[53] == rows[55] == rows[56] == []
 
 
 def test_license_rules_and_suppression(spark):
