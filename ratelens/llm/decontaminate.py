@@ -58,10 +58,10 @@ def postings(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col
 def rarest_terms(phrases: DataFrame, index: DataFrame) -> DataFrame:
     """phrase_id, width, term, offset and rank (1, 2) of the two terms of each phrase that
     occur least often in the index. Phrases with a term that never occurs are left out."""
-    frequency = index.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    frequency = store(index.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "term-frequencies")
     spread = phrases.select("phrase_id", F.size("terms").alias("width"), F.posexplode("terms").alias("offset", "term"))
     by_phrase = Window.partitionBy("phrase_id")
-    counted = spread.join(frequency, "term", "left").withColumns({
+    counted = spread.join(broadcast_within(frequency, BROADCAST_TERMS), "term", "left").withColumns({
         "least": F.min(F.coalesce("n", F.lit(0))).over(by_phrase),
         "rank": F.row_number().over(by_phrase.orderBy("n", "offset")),
     })
@@ -109,8 +109,9 @@ def find_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     """What every document shares with the benchmark ``items``.
 
     Returns ``row`` (the input row), n_words, n_hit (words inside exact phrases), items
-    (ids, as strings, of the items with exact phrases, sorted) and n_near (phrases found
-    with their words moved by up to ``slop``). Null texts have no words; rows that repeat
+    (ids, as strings, of the items with exact phrases, sorted) and near: where phrases stand
+    with their words moved by up to ``slop`` or others between them, as start (from 1),
+    n (words of the phrase) and items, in order of place. Null texts have no words; rows that repeat
     an id are compared on their own texts; items without an id count as hits but cannot be
     named. Without items or documents nothing is found.
     """
@@ -135,14 +136,21 @@ def find_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     exact = F.filter("matches", lambda m: m["exact"])
     hit = F.array_distinct(F.flatten(F.transform(exact, lambda m: F.sequence(m["start"], m["start"] + m["n"] - 1))))
     named = F.array_sort(F.array_distinct(F.flatten(F.transform(exact, lambda m: m["items"]))))
+    moved = F.filter("matches", lambda m: ~m["exact"])
+    near = F.array_sort(F.transform(moved, lambda m: F.struct(m["start"].alias("start"), m["n"].alias("n"), m["items"].alias("items"))))
     return found.select(
         "row", "n_words",
         F.when(F.col("matches").isNull(), 0).otherwise(F.size(hit)).cast("long").alias("n_hit"),
         F.coalesce(named, none).alias("items"),
-        F.coalesce(F.size(F.filter("matches", lambda m: ~m["exact"])), F.lit(0)).cast("long").alias("n_near"),
+        F.coalesce(near, F.array().cast("array<struct<start:bigint,n:int,items:array<string>>>")).alias("near"),
     )
 
 
-def without_overlaps(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The documents that hold no exact phrase of any item, with their columns."""
-    return find_overlaps(docs, items, **options).filter("n_hit = 0").select("row.*")
+def without_overlaps(docs: DataFrame, items: DataFrame, width: int = PHRASE_WORDS, **options) -> DataFrame:
+    """The documents that hold no phrase of any item, with their columns.
+
+    A phrase of full ``width`` also counts if its words are moved or have others between
+    them; in shorter items that would be chance.
+    """
+    found = find_overlaps(docs, items, width=width, **options)
+    return found.filter((F.col("n_hit") == 0) & ~F.exists("near", lambda m: m["n"] == width)).select("row.*")

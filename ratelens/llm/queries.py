@@ -27,7 +27,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     found = decontaminate.find_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select(
         F.col("row.doc_id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near",
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near").cast("long").alias("n_near"),
     )
 
 

@@ -121,12 +121,21 @@ def test_fences_follow_the_habits_of_each_source(spark):
     assert {r.row.doc_id for r in rows if not r.kept} == {1_001}
 
 
-def test_moved_words_are_near_matches(spark):
-    phrase = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
-    moved = phrase.replace("beta gamma", "gamma beta")
-    bench = spark.createDataFrame([(1, phrase)], "item_id long, text string")
-    row = decontaminate.find_overlaps(_docs(spark, [(1, moved)]), bench).first()
-    assert row.n_hit == 0 and row.n_near >= 1
+def test_moved_and_widened_phrases_are_near_matches(spark):
+    passage = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon"
+    ws = passage.split()
+    bench = spark.createDataFrame([(1, passage), (2, "red green blue")], "item_id long, text string")
+    texts = {
+        1: "so " + " ".join(ws[:10]).replace("beta gamma", "gamma beta"), 2: " ".join(ws[:6] + ["plus"] + ws[6:16] + ["plus"] + ws[16:]),
+        3: " ".join(ws[:9]), 4: " ".join(reversed(ws)), 5: "red blue green", 6: None, 7: "red green blue", 8: "",
+    }
+    docs = _docs(spark, list(texts.items()))
+    rows = {r.row.doc_id: r for r in decontaminate.find_overlaps(docs, bench).collect()}
+    assert rows[1].n_hit == 0 and (2, 10, ["1"]) in [tuple(m) for m in rows[1].near]
+    assert rows[2].near and [m.n for m in rows[5].near] and rows[7].n_hit == 3
+    assert rows[3].near == rows[4].near == rows[6].near == rows[8].near == []
+    kept = decontaminate.without_overlaps(docs, bench)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4, 5, 6, 8}
 
 
 def test_quality_statistics_and_verdict(spark, texts):
