@@ -114,7 +114,8 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     digit = text.rlike("[0-9]")
     found += [F.when(digit, _matches(text, k, FORMATS[k])).otherwise(none) for k in ("ip", "card")]
     found.append(F.when(text.contains("+"), _matches(text, "phone", FORMATS["phone"])).otherwise(none))
-    found.append(F.when(digit, _matches(text, "secret", SECRET)).otherwise(none))
+    assigned = text.contains("=") | text.contains(":")
+    found.append(F.when(assigned & digit, _matches(text, "secret", SECRET)).otherwise(none))
     found.append(F.when(digit | text.contains("@"), _matches(text, "id", MENTION)).otherwise(none))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     listed = rows.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.concat(*found).alias("m"))
