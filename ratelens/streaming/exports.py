@@ -19,10 +19,17 @@ from ratelens.plans.exports import _typed_clean, checked_records
 from ratelens.sources.exports import raw_lines_of
 
 
-def _file_stream(spark: SparkSession, watch_folder: str, files_per_batch: int) -> DataFrame:
+# Files that wait together are taken in batches of up to this size, as every batch has fixed
+# costs of some seconds. A larger file is a batch of its own.
+BATCH_BYTES = 10 * 1024 ** 3
+
+
+def _file_stream(spark: SparkSession, watch_folder: str, files_per_batch: int | None) -> DataFrame:
+    """Lines of arriving files; batches are limited by ``BATCH_BYTES`` if not by a number of files."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.format("text").option("lineSep", "\n")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .load(watch_folder)
         .select("*", "_metadata")
     )

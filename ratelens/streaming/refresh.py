@@ -20,7 +20,7 @@ SET_ASIDE = "file_name string, line_no long, reason string, record string"
 
 
 def start_refresh_stream(spark: SparkSession, watch_folder: str, checkpoint: str, versions_folder: str, set_aside_folder: str,
-                         files_per_batch: int = 1, once: bool = True) -> StreamingQuery:
+                         files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
     """Appends the versions that newly arrived export files bring to ``versions_folder``, and
     every other record, with its exact text and what is wrong with it, to ``set_aside_folder``."""
     def handle(batch: DataFrame, batch_id: int) -> None:

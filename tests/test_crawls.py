@@ -1,15 +1,17 @@
 """Exports of different layouts and the versions they bring, on small made-up files."""
 
 import os
+import shutil
 import tempfile
 from datetime import datetime
 
 import pytest
 
-from ratelens.operators.versions import latest_versions, stored_seconds, verdict_changes
+from ratelens.operators.versions import RECORDS, latest_versions, stored_seconds, verdict_changes
 from ratelens.plans import crawls
 from ratelens.sources.exports import RECORD_WIDTH
 from ratelens.streaming import refresh
+from ratelens.streaming.commits import read_committed
 
 FIELDS = list(crawls.FIELDS)
 FILLERS = [f"x{i}" for i in range(RECORD_WIDTH - 1 - len(FIELDS))]
@@ -83,6 +85,16 @@ def test_refreshed_table_does_not_depend_on_the_order_of_files(spark, folders, r
     assert [tuple(r) for r in changes] == [("False", "1_under1h", 1, 1, 0, -100.0)]
 
 
+def test_waiting_files_are_refreshed_in_one_batch(spark, folders):
+    watched, base = tempfile.mkdtemp(prefix="watched-", dir="/tmp"), tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
+    for folder in folders:
+        for name in os.listdir(folder):
+            shutil.copyfile(f"{folder}/{name}", f"{watched}/{name}")
+    refresh.start_refresh_stream(spark, watched, f"{base}/checkpoint", f"{base}/versions", f"{base}/aside").awaitTermination()
+    versions = read_committed(spark, f"{base}/versions", RECORDS).select("batch_id", "file_name", "line_no").collect()
+    assert sorted(tuple(r) for r in versions) == [(0, "a.csv", 2), (0, "a.csv", 4)] + [(0, "b.csv", n) for n in (2, 3, 5, 6)]
+
+
 def test_stored_seconds_know_no_time_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
