@@ -43,7 +43,7 @@ def _start(stream: DataFrame, handler, checkpoint: str, once: bool) -> Streaming
 
 def start_export_cells_stream(
     spark: SparkSession, watch_folder: str, checkpoint: str, state_folder: str,
-    files_per_batch: int = 1, once: bool = True,
+    files_per_batch: int | None = None, once: bool = True,
 ) -> StreamingQuery:
     """Per batch of new export files, the rate job's cells by file, reason, exposure and band.
 
@@ -82,7 +82,7 @@ def retention_by_file_from_cells(spark: SparkSession, state_folder: str) -> Data
 
 def start_clean_ingest_stream(
     spark: SparkSession, watch_folder: str, checkpoint: str, clean_folder: str, quarantine_folder: str,
-    files_per_batch: int = 1, once: bool = True,
+    files_per_batch: int | None = None, once: bool = True,
 ) -> StreamingQuery:
     """Appends each new file's valid records to the clean table and the rest to the
     quarantine, each batch exactly once across restarts."""

@@ -42,6 +42,17 @@ def test_export_streams_count_every_file_once(spark):
         jobs.clean_review_table_build(spark, source, out + "/clean", out + "/quarantine"))
 
 
+def test_waiting_exports_are_taken_in_one_batch(spark):
+    rng = random.Random(4)
+    base = tempfile.mkdtemp(prefix="waiting-", dir="/tmp")
+    watch, clean, quarantine = (os.path.join(base, name) for name in ("watch", "clean", "quarantine"))
+    write_files(watch, {f"reviews_{i:05d}.csv": random_export(rng, 20, i * 1000, cut_off=(i == 1)) for i in range(3)})
+    export_streams.start_clean_ingest_stream(spark, watch, base + "/ckpt", clean, quarantine).awaitTermination()
+    assert [name for name in os.listdir(base + "/ckpt/commits") if name.isdigit()] == ["0"]
+    assert _rows(export_streams.read_clean_table(spark, clean)) == _rows(
+        jobs.clean_review_table_build(spark, watch, base + "/batch/clean", base + "/batch/quarantine"))
+
+
 def test_review_streams_fold_late_rows_into_their_groups(spark):
     base = tempfile.mkdtemp(prefix="review-stream-", dir="/tmp")
     watch = os.path.join(base, "watch")
